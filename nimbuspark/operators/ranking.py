@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbuspark.session import checkpoint_root
+
 
 def tie_break_order(df: DataFrame, used: list[str]) -> list[Column]:
     """All columns of ``df`` not in ``used``, ascending with NULLs last."""
@@ -37,3 +39,27 @@ def keep_first(df: DataFrame, keys: list[str], order: list[Column],
     window = Window.partitionBy(*keys).orderBy(*order, *tie_break_order(df, used))
     ranked = df.withColumn(rank_column, F.row_number().over(window)).where(F.col(rank_column) == 1)
     return ranked if keep_rank else ranked.drop(rank_column)
+
+
+def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Number the rows of ``df`` 1, 2, ... in ``order`` (which must be total),
+    without moving all rows into one partition.
+
+    A global sort range-partitions the rows, so partition ``p`` holds a
+    contiguous run of the order.  The sorted rows are checkpointed (to the
+    shared checkpoint folder) so that both uses below see the same
+    partitions.  Each row is numbered within its partition, and the sizes of
+    the preceding partitions (one small row per partition, broadcast) give
+    the offset.
+    """
+    part = "_part"
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn(part, F.spark_partition_id()).checkpoint(eager=True)
+    local = sorted_df.withColumn("_local", F.row_number().over(
+        Window.partitionBy(part).orderBy(*order)))
+    sizes = sorted_df.groupBy(part).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        part, (F.sum("_size").over(Window.orderBy(part)) - F.col("_size")).alias("_offset"))
+    return (local.join(F.broadcast(offsets), part)
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop(part, "_local", "_offset"))
