@@ -13,8 +13,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from nimbuspark.operators.change import change_from_previous
-from nimbuspark.plans import accuracy, feed_analysis, indices, loads, quality, scd
+from nimbuspark.plans import accuracy, facts, feed_analysis, indices, loads, quality, scd
 from nimbuspark.plans.dimensions import build_dimensions, dim_date as _dim_date
 from nimbuspark.plans.facts import hourly_fact_rows
 from nimbuspark.plans.staging import LoadSettings, build_staging
@@ -118,14 +117,7 @@ def fact_weather_day_preview(spark, feed_dir, n: int = 10):
 def intraday_change_local_midnight(spark, feed_dir):
     """Hour-to-hour temperature change of staged hourly measurements,
     restarting at local midnight."""
-    rows = build_staging(Feed(spark, feed_dir))["history_hour_staging"].where(
-        F.col("time_valid_utc").isNotNull() & F.col("time_valid_lcl").isNotNull()).withColumn(
-        "local_date", F.col("time_valid_lcl").cast("date"))
-    changed = change_from_previous(rows, "temperature_air_2m_f",
-                                   ["postal_code", "country", "city_name", "local_date"],
-                                   [F.col("time_valid_utc")], "temperature_change")
-    return changed.select("postal_code", "country", "city_name", "time_valid_utc", "local_date",
-                          "temperature_air_2m_f", "temperature_change")
+    return facts.intraday_change_local_midnight(build_staging(Feed(spark, feed_dir))["history_hour_staging"])
 
 
 # --- accuracy and indices on the star schema --------------------------------

@@ -80,3 +80,50 @@ def forecast_bias(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("pair_count"), F.avg("error").alias("bias"),
                      F.avg("abs_error").alias("mean_abs_error"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+def _pairs_sql() -> str:
+    from nimbuspark.plans.facts import DAILY_FACT_ROWS_SQL
+    return f"""
+WITH per_day AS (
+  SELECT country, postal_code, d,
+    CAST(SUM(CASE WHEN data_type = 'forecast' THEN temperature_air_f END) AS DOUBLE)
+      / NULLIF(COUNT(CASE WHEN data_type = 'forecast' THEN temperature_air_f END), 0) AS f,
+    CAST(SUM(CASE WHEN data_type = 'measurement' THEN temperature_air_f END) AS DOUBLE)
+      / NULLIF(COUNT(CASE WHEN data_type = 'measurement' THEN temperature_air_f END), 0) AS m,
+    CAST(SUM(CASE WHEN data_type = 'measurement' THEN precipitation_in END) AS DOUBLE)
+      / NULLIF(COUNT(CASE WHEN data_type = 'measurement' THEN precipitation_in END), 0) AS p
+  FROM ({DAILY_FACT_ROWS_SQL}) GROUP BY country, postal_code, d
+)
+SELECT country, postal_code, d, f, m, f - m AS error, abs(f - m) AS abs_error, p > 0 AS is_wet
+FROM per_day WHERE f IS NOT NULL AND m IS NOT NULL
+"""
+
+
+PAIRS_SQL = _pairs_sql()
+
+FORECAST_BIAS_SQL = f"""
+SELECT COUNT(*) AS pair_count, AVG(error) AS bias, AVG(abs_error) AS mean_abs_error
+FROM ({PAIRS_SQL})
+"""
+
+FORECAST_VS_ACTUAL_DAILY_SQL = f"""
+SELECT d AS date, COUNT(*) AS pair_count, AVG(f) AS forecast_temperature_f,
+       AVG(m) AS measured_temperature_f, AVG(error) AS mean_error, AVG(abs_error) AS mean_abs_error
+FROM ({PAIRS_SQL}) GROUP BY d
+"""
+
+ERROR_BY_PRECIPITATION_SQL = f"""
+SELECT is_wet, COUNT(*) AS pair_count, AVG(error) AS mean_error, AVG(abs_error) AS mean_abs_error
+FROM ({PAIRS_SQL}) WHERE is_wet IS NOT NULL GROUP BY is_wet
+"""
+
+ERROR_BY_PRECIPITATION_LOCATION_SQL = f"""
+SELECT country, postal_code, is_wet, COUNT(*) AS pair_count, AVG(error) AS mean_error,
+       AVG(abs_error) AS mean_abs_error
+FROM ({PAIRS_SQL}) WHERE is_wet IS NOT NULL GROUP BY country, postal_code, is_wet
+"""

@@ -91,3 +91,66 @@ def build_dimensions(spark: SparkSession, staging: dict[str, DataFrame]) -> dict
         "dim_data_type": dim_data_type(spark),
         "dim_granularity": dim_granularity(spark),
     }
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+def key_sql(namespace: str, *columns: str) -> str:
+    """SQL of :func:`nimbuspark.functions.surrogate_key`."""
+    parts = [f"'{namespace}'"] + [
+        f"CASE WHEN {c} IS NULL THEN 'N' ELSE CAST(length(CAST({c} AS VARCHAR)) AS VARCHAR) || ':' "
+        f"|| CAST({c} AS VARCHAR) END" for c in columns]
+    return f"md5(concat_ws('|', {', '.join(parts)}))"
+
+
+def _staging_sql(name: str) -> str:
+    from nimbuspark.plans.staging import STAGING_SQL
+    return STAGING_SQL[name]
+
+
+DIM_LOCATION_SQL = f"""
+SELECT {key_sql('location', 'country', 'postal_code')} AS location_id, postal_code, city_name, country
+FROM ({_staging_sql('postal_codes_staging')})
+"""
+
+DATE_ROWS_SQL = """
+SELECT strftime(d, '%Y%m%d') AS date_id, d AS date, CAST(year(d) AS INTEGER) AS year,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(dayofyear(d) AS INTEGER) AS day_of_year, CAST(quarter(d) AS INTEGER) AS quarter
+"""
+
+DIM_DATE_SQL = f"""
+{DATE_ROWS_SQL}
+FROM (SELECT date_valid_std AS d FROM ({_staging_sql('history_day_staging')})
+      UNION SELECT date_valid_std FROM ({_staging_sql('forecast_history_day_staging')}))
+"""
+
+TIME_ROWS_SQL = """
+SELECT strftime(t, '%H%M%S') AS time_id, strftime(t, '%H:%M:%S') AS time_utc,
+       CAST(hour(t) AS INTEGER) AS hour, CAST(minute(t) AS INTEGER) AS minute,
+       CAST(second(t) AS INTEGER) AS second, CASE WHEN hour(t) < 12 THEN 'am' ELSE 'pm' END AS am_pm
+"""
+
+DIM_TIME_SQL = f"""
+SELECT DISTINCT * FROM ({TIME_ROWS_SQL}
+FROM (SELECT time_valid_utc AS t FROM ({_staging_sql('history_hour_staging')})
+      UNION ALL SELECT time_valid_utc FROM ({_staging_sql('forecast_history_hour_staging')}))
+WHERE t IS NOT NULL)
+"""
+
+DIM_TIME_ALL_HOURS_SQL = f"""
+{TIME_ROWS_SQL}
+FROM (SELECT TIMESTAMP '2000-01-01 00:00:00' + INTERVAL (h) HOUR AS t FROM range(24) r(h))
+"""
+
+DIM_DATA_TYPE_SQL = f"""
+SELECT {key_sql('data_type', 'data_type')} AS data_type_id, data_type
+FROM (VALUES ('forecast'), ('measurement')) v(data_type)
+"""
+
+DIM_GRANULARITY_SQL = f"""
+SELECT {key_sql('granularity', 'granularity')} AS granularity_id, granularity
+FROM (VALUES ('day'), ('hour')) v(granularity)
+"""

@@ -140,3 +140,107 @@ def fact_weather_hour_view(stored: DataFrame, dims: dict[str, DataFrame]) -> Dat
         "fact_weather_hour_id", "country", "postal_code", "city_name", "date_id", "time_id",
         "data_type", "time_valid_lcl", "time_init_utc", *HOURLY_MEASURE_NAMES,
         "hour_temperature_change")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+def _sql():
+    from nimbuspark.plans.dimensions import DIM_DATE_SQL, key_sql
+    from nimbuspark.plans.staging import STAGING_SQL
+    return STAGING_SQL, DIM_DATE_SQL, key_sql
+
+
+def _daily_rows_sql() -> str:
+    staging, _, key_sql = _sql()
+    measures = ", ".join(f"{src} AS {dst}" for src, dst in DAILY_FACT_MEASURES.items())
+    return f"""
+SELECT {key_sql('fact_weather_day', 'country', 'postal_code', 'city_name', 'data_type', 'd')}
+         AS fact_weather_day_id,
+       country, postal_code, city_name, strftime(d, '%Y%m%d') AS date_id, d, data_type,
+       time_init_utc, {", ".join(DAILY_MEASURE_NAMES)},
+       temperature_air_f - lag(temperature_air_f) OVER (
+         PARTITION BY postal_code, country, data_type ORDER BY d, city_name NULLS LAST)
+         AS day_temperature_change
+FROM (
+  SELECT country, postal_code, city_name, date_valid_std AS d, time_init_utc,
+         'forecast' AS data_type, {measures}
+  FROM ({staging['forecast_history_day_staging']})
+  UNION ALL
+  SELECT country, postal_code, city_name, date_valid_std, CAST(NULL AS TIMESTAMP),
+         'measurement', {measures}
+  FROM ({staging['history_day_staging']})
+) WHERE d IS NOT NULL
+"""
+
+
+def _hourly_rows_sql() -> str:
+    staging, dim_date_sql, key_sql = _sql()
+    measures = ", ".join(f"{src} AS {dst}" for src, dst in HOURLY_FACT_MEASURES.items())
+    return f"""
+SELECT {key_sql('fact_weather_hour', 'country', 'postal_code', 'city_name', 'data_type',
+                'time_valid_utc')} AS fact_weather_hour_id,
+       country, postal_code, city_name, strftime(time_valid_utc, '%Y%m%d') AS date_id,
+       strftime(time_valid_utc, '%H%M%S') AS time_id, data_type, time_valid_utc, time_valid_lcl,
+       time_init_utc, {", ".join(HOURLY_MEASURE_NAMES)},
+       temperature_air_f - lag(temperature_air_f) OVER (
+         PARTITION BY postal_code, country, data_type, CAST(time_valid_utc AS DATE)
+         ORDER BY time_valid_utc, city_name NULLS LAST) AS hour_temperature_change
+FROM (
+  SELECT country, postal_code, city_name, time_valid_utc, time_valid_lcl,
+         CAST(NULL AS TIMESTAMP) AS time_init_utc, 'measurement' AS data_type, {measures}
+  FROM ({staging['history_hour_staging']})
+  UNION ALL
+  SELECT country, postal_code, city_name, time_valid_utc, time_valid_lcl, time_init_utc,
+         'forecast', {measures}
+  FROM ({staging['forecast_history_hour_staging']})
+) WHERE time_valid_utc IS NOT NULL
+  AND CAST(time_valid_utc AS DATE) IN (SELECT date FROM ({dim_date_sql}) WHERE date IS NOT NULL)
+"""
+
+
+DAILY_FACT_ROWS_SQL = _daily_rows_sql()
+HOURLY_FACT_ROWS_SQL = _hourly_rows_sql()
+
+FACT_WEATHER_DAY_SQL = f"""
+SELECT fact_weather_day_id, country, postal_code, city_name, date_id, data_type, time_init_utc,
+       {", ".join(DAILY_MEASURE_NAMES)}, day_temperature_change
+FROM ({DAILY_FACT_ROWS_SQL})
+"""
+
+FACT_WEATHER_HOUR_SQL = f"""
+SELECT fact_weather_hour_id, country, postal_code, city_name, date_id, time_id, data_type,
+       time_valid_lcl, time_init_utc, {", ".join(HOURLY_MEASURE_NAMES)}, hour_temperature_change
+FROM ({HOURLY_FACT_ROWS_SQL})
+"""
+
+
+def intraday_change_local_midnight(history_hour_staging: DataFrame) -> DataFrame:
+    """Hour-to-hour temperature change of staged hourly measurements, with
+    series restarting at *local* midnight (date of ``time_valid_lcl``)
+    instead of UTC midnight."""
+    rows = (history_hour_staging
+            .where(F.col("time_valid_utc").isNotNull() & F.col("time_valid_lcl").isNotNull())
+            .withColumn("local_date", F.col("time_valid_lcl").cast("date")))
+    changed = change_from_previous(rows, "temperature_air_2m_f",
+                                   [*LOCATION, "city_name", "local_date"], [F.col("time_valid_utc")],
+                                   "temperature_change")
+    return changed.select("postal_code", "country", "city_name", "time_valid_utc", "local_date",
+                          "temperature_air_2m_f", "temperature_change")
+
+
+def _intraday_sql() -> str:
+    staging, _, _ = _sql()
+    return f"""
+SELECT postal_code, country, city_name, time_valid_utc, CAST(time_valid_lcl AS DATE) AS local_date,
+       temperature_air_2m_f,
+       temperature_air_2m_f - lag(temperature_air_2m_f) OVER (
+         PARTITION BY postal_code, country, city_name, CAST(time_valid_lcl AS DATE)
+         ORDER BY time_valid_utc) AS temperature_change
+FROM ({staging['history_hour_staging']})
+WHERE time_valid_utc IS NOT NULL AND time_valid_lcl IS NOT NULL
+"""
+
+
+INTRADAY_CHANGE_LOCAL_MIDNIGHT_SQL = _intraday_sql()

@@ -339,3 +339,243 @@ def hourly_conflicting_readings(history_hour: DataFrame) -> DataFrame:
     return per_hour.where(F.col("values") >= 2).select(
         "postal_code", "country", "time_valid_utc", "row_count", "distinct_rows",
         "min_temperature_f", "max_temperature_f")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+def _mean_sql(c: str) -> str:
+    return f"CAST(SUM({c}) AS DOUBLE) / NULLIF(COUNT({c}), 0)"
+
+
+MEASURED_DAILY_SQL = f"""
+SELECT postal_code, country, date_valid_std, {_mean_sql(TEMP)} AS t, {_mean_sql(PRECIP)} AS p,
+       {_mean_sql(SNOW)} AS s
+FROM (SELECT DISTINCT * FROM history_day WHERE postal_code IS NOT NULL AND country IS NOT NULL)
+GROUP BY postal_code, country, date_valid_std
+"""
+
+MEASURED_IN_PERIOD_SQL = f"""
+SELECT * FROM ({MEASURED_DAILY_SQL})
+WHERE date_valid_std >= DATE '{DEFAULT_PERIOD[0]}' AND date_valid_std < DATE '{DEFAULT_PERIOD[1]}'
+"""
+
+FORECASTS_SQL = f"""
+SELECT *, CAST(date_valid_std - CAST(time_init_utc AS DATE) AS INTEGER) AS lead_days
+FROM (SELECT DISTINCT * FROM forecast_history_day
+      WHERE postal_code IS NOT NULL AND country IS NOT NULL AND date_valid_std IS NOT NULL
+        AND time_init_utc IS NOT NULL AND {TEMP} IS NOT NULL)
+WHERE date_valid_std - CAST(time_init_utc AS DATE) >= 0
+"""
+
+PAIRS_SQL = f"""
+SELECT f.postal_code, f.country, f.date_valid_std, f.time_init_utc, f.lead_days,
+       CAST(f.{TEMP} AS DOUBLE) AS forecast, m.t AS measured, CAST(f.{TEMP} AS DOUBLE) - m.t AS error
+FROM ({FORECASTS_SQL}) f
+JOIN ({MEASURED_DAILY_SQL}) m
+  ON f.postal_code = m.postal_code AND f.country = m.country AND f.date_valid_std = m.date_valid_std
+WHERE m.t IS NOT NULL
+"""
+
+FORECAST_ERROR_BY_LEAD_DAYS_SQL = f"""
+SELECT lead_days, COUNT(*) AS pair_count, AVG(error) AS mean_error, AVG(abs(error)) AS mean_abs_error,
+       sqrt(AVG(error * error)) AS rmse
+FROM ({PAIRS_SQL}) GROUP BY lead_days
+"""
+
+FORECAST_ERROR_BY_COUNTRY_MONTH_SQL = f"""
+SELECT country, CAST(year(date_valid_std) AS INTEGER) AS year,
+       CAST(month(date_valid_std) AS INTEGER) AS month, COUNT(*) AS pair_count,
+       AVG(error) AS mean_error, AVG(abs(error)) AS mean_abs_error
+FROM ({PAIRS_SQL}) GROUP BY ALL
+"""
+
+FORECAST_ERROR_DAILY_ALL_LOCATIONS_SQL = f"""
+SELECT postal_code, country, date_valid_std, time_init_utc AS issued_at,
+       forecast AS forecast_temperature_f, measured AS measured_temperature_f, error
+FROM (SELECT *, row_number() OVER (PARTITION BY postal_code, country, date_valid_std
+                                   ORDER BY time_init_utc, forecast) AS rn
+      FROM ({PAIRS_SQL}))
+WHERE rn = 1
+"""
+
+LOCATION_FORECAST_SKILL_SQL = f"""
+SELECT postal_code, country, pair_count, mean_error, mean_abs_error,
+       row_number() OVER (ORDER BY mean_abs_error, country, postal_code) AS skill_rank
+FROM (SELECT postal_code, country, COUNT(*) AS pair_count, AVG(error) AS mean_error,
+             AVG(abs(error)) AS mean_abs_error
+      FROM ({FORECAST_ERROR_DAILY_ALL_LOCATIONS_SQL}) GROUP BY postal_code, country)
+"""
+
+FORECAST_REVISION_SPREAD_SQL = f"""
+SELECT postal_code, country, date_valid_std, COUNT(DISTINCT time_init_utc) AS issue_count,
+       MIN(time_init_utc) AS first_issue, MAX(time_init_utc) AS last_issue,
+       MIN({TEMP}) AS min_forecast_f, MAX({TEMP}) AS max_forecast_f,
+       MAX({TEMP}) - MIN({TEMP}) AS spread,
+       arg_min({TEMP}, (-epoch_us(time_init_utc), {TEMP})) - arg_min({TEMP}, (epoch_us(time_init_utc), {TEMP}))
+         AS revision
+FROM ({FORECASTS_SQL}) GROUP BY postal_code, country, date_valid_std
+"""
+
+TOP_K_WETTEST_LOCATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, country, postal_code) AS INTEGER) AS rank,
+       postal_code, country, total AS total_precipitation_in, wet_days
+FROM (SELECT postal_code, country, SUM(p) AS total, COUNT(CASE WHEN p > 0 THEN 1 END) AS wet_days
+      FROM ({MEASURED_IN_PERIOD_SQL}) WHERE p IS NOT NULL GROUP BY postal_code, country)
+ORDER BY total DESC, country, postal_code LIMIT 10
+"""
+
+WET_DAY_COUNTS_BY_LOCATION_SQL = f"""
+SELECT postal_code, country, COUNT(*) AS measured_days, COUNT(CASE WHEN p > 0 THEN 1 END) AS wet_days,
+       COUNT(CASE WHEN p = 0 THEN 1 END) AS dry_days, COUNT(CASE WHEN s > 0 THEN 1 END) AS snow_days,
+       SUM(p) AS total_precipitation_in
+FROM ({MEASURED_IN_PERIOD_SQL}) WHERE p IS NOT NULL GROUP BY postal_code, country
+"""
+
+FREEZE_RAIN_RISK_DAYS_SQL = f"""
+SELECT country, date_valid_std, COUNT(*) AS measured_locations,
+       COUNT(CASE WHEN t <= 32 AND (p > 0 OR s > 0) THEN 1 END) AS risk_locations
+FROM ({MEASURED_DAILY_SQL})
+WHERE t IS NOT NULL AND p IS NOT NULL AND s IS NOT NULL AND date_valid_std IS NOT NULL
+GROUP BY country, date_valid_std
+"""
+
+EXTREME_TEMPERATURE_DAYS_SQL = f"""
+SELECT country, COUNT(*) AS location_days, COUNT(CASE WHEN t < 32 THEN 1 END) AS cold_days,
+       COUNT(CASE WHEN t > 95 THEN 1 END) AS hot_days
+FROM ({MEASURED_IN_PERIOD_SQL}) WHERE t IS NOT NULL GROUP BY country
+"""
+
+COUNTRY_DAILY_CLIMATE_SQL = f"""
+SELECT country, date_valid_std, COUNT(*) AS location_count, AVG(t) AS mean_temperature_f,
+       AVG(p) AS mean_precipitation_in
+FROM ({MEASURED_DAILY_SQL}) WHERE t IS NOT NULL AND date_valid_std IS NOT NULL
+GROUP BY country, date_valid_std
+"""
+
+MEASUREMENT_COVERAGE_GAPS_SQL = f"""
+WITH present AS (
+  SELECT DISTINCT postal_code, country, date_valid_std AS d FROM history_day
+  WHERE postal_code IS NOT NULL AND country IS NOT NULL
+    AND date_valid_std >= DATE '{DEFAULT_PERIOD[0]}' AND date_valid_std < DATE '{DEFAULT_PERIOD[1]}'
+), gaps AS (
+  SELECT *, d - coalesce(lag(d) OVER (PARTITION BY postal_code, country ORDER BY d),
+                         DATE '{DEFAULT_PERIOD[0]}' - 1) - 1 AS gap FROM present
+)
+SELECT postal_code, country, COUNT(*) AS days_present,
+       {(DEFAULT_PERIOD[1] - DEFAULT_PERIOD[0]).days} - COUNT(*) AS days_missing,
+       MIN(d) AS first_date, MAX(d) AS last_date,
+       CAST(greatest(MAX(gap), DATE '{DEFAULT_PERIOD[1]}' - 1 - MAX(d)) AS BIGINT) AS longest_gap_days
+FROM gaps GROUP BY postal_code, country
+"""
+
+MEASURED_HOURLY_SQL = f"""
+SELECT postal_code, country, time_valid_utc, {_mean_sql(HOUR_TEMP)} AS t,
+       {_mean_sql('precipitation_in')} AS p
+FROM (SELECT DISTINCT * FROM history_hour
+      WHERE postal_code IS NOT NULL AND country IS NOT NULL AND time_valid_utc IS NOT NULL)
+GROUP BY postal_code, country, time_valid_utc
+"""
+
+LOCATION_DAILY_SUMMARY_FROM_HOURLY_SQL = f"""
+SELECT postal_code, country, CAST(time_valid_utc AS DATE) AS date_utc, COUNT(t) AS hour_count,
+       MIN(t) AS min_temperature_f, MAX(t) AS max_temperature_f, AVG(t) AS mean_temperature_f,
+       SUM(p) AS total_precipitation_in
+FROM ({MEASURED_HOURLY_SQL}) GROUP BY ALL HAVING COUNT(t) > 0
+"""
+
+DAILY_HOURLY_TEMPERATURE_CONSISTENCY_SQL = f"""
+SELECT d.postal_code, d.country, d.date_valid_std, d.t AS daily_temperature_f,
+       h.mean_temperature_f AS hourly_mean_temperature_f, h.hour_count,
+       d.t - h.mean_temperature_f AS difference
+FROM ({MEASURED_DAILY_SQL}) d
+JOIN ({LOCATION_DAILY_SUMMARY_FROM_HOURLY_SQL}) h
+  ON d.postal_code = h.postal_code AND d.country = h.country AND d.date_valid_std = h.date_utc
+WHERE d.t IS NOT NULL
+"""
+
+DAILY_TEMPERATURE_CHANGE_ALL_LOCATIONS_SQL = f"""
+SELECT postal_code, country, date_valid_std, t AS temperature_f,
+       lag(date_valid_std) OVER w AS previous_date, t - lag(t) OVER w AS change,
+       CAST(date_valid_std - lag(date_valid_std) OVER w AS INTEGER) AS days_since_previous
+FROM ({MEASURED_DAILY_SQL}) WHERE t IS NOT NULL AND date_valid_std IS NOT NULL
+WINDOW w AS (PARTITION BY postal_code, country ORDER BY date_valid_std)
+"""
+
+TEMPERATURE_CHANGE_EXTREMES_SQL = f"""
+SELECT postal_code, country, date_valid_std, previous_date, change, days_since_previous
+FROM (SELECT *, row_number() OVER (PARTITION BY postal_code, country
+                                   ORDER BY abs(change) DESC, date_valid_std) AS rn
+      FROM ({DAILY_TEMPERATURE_CHANGE_ALL_LOCATIONS_SQL}) WHERE change IS NOT NULL)
+WHERE rn = 1
+"""
+
+HOURLY_FORECAST_ERROR_BY_LEAD_HOURS_SQL = f"""
+WITH f AS (
+  SELECT *, CAST(floor((epoch_us(time_valid_utc) - epoch_us(time_init_utc)) / 3600000000.0) AS BIGINT)
+         AS lead_hours
+  FROM (SELECT DISTINCT * FROM forecast_history_hour
+        WHERE postal_code IS NOT NULL AND country IS NOT NULL AND time_valid_utc IS NOT NULL
+          AND time_init_utc IS NOT NULL AND {HOUR_TEMP} IS NOT NULL)
+)
+SELECT CAST(f.lead_hours AS INTEGER) AS lead_hours, COUNT(*) AS pair_count,
+       AVG(CAST(f.{HOUR_TEMP} AS DOUBLE) - m.t) AS mean_error,
+       AVG(abs(CAST(f.{HOUR_TEMP} AS DOUBLE) - m.t)) AS mean_abs_error
+FROM f JOIN ({MEASURED_HOURLY_SQL}) m
+  ON f.postal_code = m.postal_code AND f.country = m.country AND f.time_valid_utc = m.time_valid_utc
+WHERE m.t IS NOT NULL AND f.lead_hours BETWEEN 0 AND 168
+GROUP BY f.lead_hours
+"""
+
+CURRENT_FORECAST_HORIZON_SQL = """
+WITH r AS (SELECT * FROM forecast_day WHERE postal_code IS NOT NULL AND country IS NOT NULL
+           AND time_init_utc IS NOT NULL AND date_valid_std IS NOT NULL),
+l AS (SELECT postal_code, country, MAX(time_init_utc) AS latest_issue FROM r GROUP BY ALL)
+SELECT l.postal_code, l.country, l.latest_issue, MIN(r.date_valid_std) AS first_valid_date,
+       MAX(r.date_valid_std) AS last_valid_date, COUNT(DISTINCT r.date_valid_std) AS valid_days
+FROM l JOIN r ON r.postal_code = l.postal_code AND r.country = l.country
+             AND r.time_init_utc = l.latest_issue
+GROUP BY ALL
+"""
+
+CURRENT_FORECAST_LATEST_HOUR_SQL = f"""
+SELECT postal_code, country, time_valid_utc, time_init_utc AS issued_at,
+       CAST(floor((epoch_us(time_valid_utc) - epoch_us(time_init_utc)) / 3600000000.0) AS BIGINT)
+         AS lead_hours, {", ".join(HOURLY_MEASURES)}
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY postal_code, country, time_valid_utc
+        ORDER BY time_init_utc DESC, city_name ASC NULLS LAST, time_valid_lcl ASC NULLS LAST,
+                 {", ".join(m + " ASC NULLS LAST" for m in HOURLY_MEASURES)}) AS rn
+      FROM forecast_hour WHERE postal_code IS NOT NULL AND country IS NOT NULL
+        AND time_valid_utc IS NOT NULL AND time_init_utc IS NOT NULL)
+WHERE rn = 1
+"""
+
+HOURLY_CONFLICTING_READINGS_SQL = f"""
+SELECT postal_code, country, time_valid_utc, COUNT(*) AS row_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM history_hour x
+          WHERE x.postal_code = h.postal_code AND x.country = h.country
+            AND x.time_valid_utc = h.time_valid_utc)) AS distinct_rows,
+       MIN({HOUR_TEMP}) AS min_temperature_f, MAX({HOUR_TEMP}) AS max_temperature_f
+FROM history_hour h
+WHERE postal_code IS NOT NULL AND country IS NOT NULL AND time_valid_utc IS NOT NULL
+GROUP BY postal_code, country, time_valid_utc
+HAVING COUNT(DISTINCT {HOUR_TEMP}) + MAX(CASE WHEN {HOUR_TEMP} IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+FORECAST_TEMPERATURE_CORRECTION_FIT_SQL = f"""
+WITH e AS ({FORECAST_ERROR_DAILY_ALL_LOCATIONS_SQL}),
+fit AS (
+  SELECT country, COUNT(*) AS pair_count,
+         regr_intercept(measured_temperature_f, forecast_temperature_f) AS intercept,
+         regr_slope(measured_temperature_f, forecast_temperature_f) AS slope
+  FROM e GROUP BY country HAVING COUNT(*) >= 2 AND var_pop(forecast_temperature_f) > 0
+)
+SELECT fit.country, fit.pair_count, fit.intercept, fit.slope,
+       sqrt(AVG((e.forecast_temperature_f - e.measured_temperature_f) ^ 2)) AS rmse_before,
+       sqrt(AVG((fit.intercept + fit.slope * e.forecast_temperature_f - e.measured_temperature_f) ^ 2))
+         AS rmse_after
+FROM fit JOIN e ON e.country = fit.country
+GROUP BY fit.country, fit.pair_count, fit.intercept, fit.slope
+"""

@@ -110,3 +110,80 @@ def country_hour_profile(hourly_fact: DataFrame, countries: DataFrame, local: bo
         F.avg(F.col("temperature_air_f").cast("double")).alias("mean_temperature_f"),
         F.avg(F.col("humidity_pct").cast("double")).alias("mean_humidity_pct"),
         F.count(F.lit(1)).alias("reading_count"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+_T = "CAST(temperature_air_f AS DOUBLE)"
+_H = "CAST(humidity_pct AS DOUBLE)"
+_V = "CAST(wind_speed_mph AS DOUBLE)"
+_C = "CAST(cloud_cover_pct AS DOUBLE)"
+_P = "CAST(precipitation_in AS DOUBLE)"
+_S = "CAST(snowfall_in AS DOUBLE)"
+
+PENALTY_SQL = {
+    "productivity": (f"0.8 * abs({_T} - 70) + 0.3 * abs({_H} - 50) + greatest({_V} - 10, 0)",
+                     "temperature_air_f IS NOT NULL AND humidity_pct IS NOT NULL "
+                     "AND wind_speed_mph IS NOT NULL"),
+    "transport_safety": (f"least(50 * {_P}, 40) + greatest({_V} - 15, 0) + 0.05 * {_C} + "
+                         f"25 * (CASE WHEN {_T} <= 32 AND ({_P} > 0 OR {_S} > 0) THEN 1 ELSE 0 END)",
+                         "temperature_air_f IS NOT NULL AND wind_speed_mph IS NOT NULL AND "
+                         "cloud_cover_pct IS NOT NULL AND precipitation_in IS NOT NULL AND "
+                         "snowfall_in IS NOT NULL"),
+    "footfall": (f"0.6 * abs({_T} - 72) + 0.15 * {_C} + least(40 * {_P}, 30) + "
+                 f"15 * (CASE WHEN {_T} < 32 OR {_T} > 95 THEN 1 ELSE 0 END)",
+                 "temperature_air_f IS NOT NULL AND cloud_cover_pct IS NOT NULL AND "
+                 "precipitation_in IS NOT NULL"),
+}
+
+
+def _scored_sql(index: str) -> str:
+    from nimbuspark.plans.facts import DAILY_FACT_ROWS_SQL
+    penalty, known = PENALTY_SQL[index]
+    return f"""
+SELECT *, least(100.0, greatest(0.0, 100.0 - ({penalty}))) AS score
+FROM ({DAILY_FACT_ROWS_SQL}) WHERE data_type = 'measurement' AND {known}
+"""
+
+
+def country_index_sql(index: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY idx DESC, country) AS INTEGER) AS rank, country,
+       idx AS "index", day_count
+FROM (SELECT country, AVG(score) AS idx, COUNT(*) AS day_count FROM ({_scored_sql(index)})
+      GROUP BY country)
+"""
+
+
+PRODUCTIVITY_INDEX_SQL = country_index_sql("productivity")
+TRANSPORT_SAFETY_INDEX_SQL = country_index_sql("transport_safety")
+FOOTFALL_INDEX_SQL = country_index_sql("footfall")
+
+PRODUCTIVITY_INDEX_BY_MONTH_SQL = f"""
+SELECT year, month, country, idx AS "index", day_count,
+       CAST(row_number() OVER (PARTITION BY year, month ORDER BY idx DESC, country) AS INTEGER) AS rank
+FROM (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, country,
+             AVG(score) AS idx, COUNT(*) AS day_count
+      FROM ({_scored_sql('productivity')}) GROUP BY ALL)
+"""
+
+
+def country_hour_profile_sql(local: bool) -> str:
+    from nimbuspark.plans.facts import HOURLY_FACT_ROWS_SQL
+    hour = "hour(time_valid_lcl)" if local else "hour(time_valid_utc)"
+    extra = "AND time_valid_lcl IS NOT NULL" if local else ""
+    return f"""
+SELECT country, CAST({hour} AS INTEGER) AS hour,
+       AVG(CAST(temperature_air_f AS DOUBLE)) AS mean_temperature_f,
+       AVG(CAST(humidity_pct AS DOUBLE)) AS mean_humidity_pct, COUNT(*) AS reading_count
+FROM ({HOURLY_FACT_ROWS_SQL})
+WHERE data_type = 'measurement' {extra}
+  AND country IN (SELECT country FROM ({PRODUCTIVITY_INDEX_SQL}) WHERE rank <= 4)
+GROUP BY ALL
+"""
+
+
+COUNTRY_HOUR_PROFILE_SQL = country_hour_profile_sql(False)
+COUNTRY_HOUR_PROFILE_LOCAL_SQL = country_hour_profile_sql(True)

@@ -167,3 +167,29 @@ def all_hours_time_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:
     feed = Feed(spark, feed_dir)
     feed.check(["history_hour", "forecast_history_hour"])
     return dim_time_all_hours(spark)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the loads.
+# ---------------------------------------------------------------------------
+
+def _counts_sql(tables: dict[str, str]) -> str:
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})"
+                               for name, sql in tables.items())
+
+
+def _load_sql():
+    from nimbuspark.plans import dimensions, facts, staging
+    star = {
+        "dim_location": dimensions.DIM_LOCATION_SQL,
+        "dim_date": dimensions.DIM_DATE_SQL,
+        "dim_time": dimensions.DIM_TIME_SQL,
+        "dim_data_type": dimensions.DIM_DATA_TYPE_SQL,
+        "dim_granularity": dimensions.DIM_GRANULARITY_SQL,
+        "fact_weather_day": facts.FACT_WEATHER_DAY_SQL,
+        "fact_weather_hour": facts.FACT_WEATHER_HOUR_SQL,
+    }
+    return _counts_sql(staging.STAGING_SQL), _counts_sql(star), _counts_sql({**staging.STAGING_SQL, **star})
+
+
+STAGING_ROW_COUNTS_SQL, STAR_SCHEMA_LOAD_SQL, WAREHOUSE_FULL_LOAD_SQL = _load_sql()

@@ -124,3 +124,90 @@ def shared_postal_codes(postal_codes: DataFrame) -> DataFrame:
                                                F.sort_array(F.collect_list("country")).alias("countries"))
     return grouped.where(F.col("country_count") >= 2)
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+def _profile_tables():
+    from nimbuspark.schemas import FEED_COLUMNS, FEED_TABLES, LOCATION_SNAPSHOT
+    return FEED_COLUMNS, FEED_TABLES + [LOCATION_SNAPSHOT]
+
+
+def _null_profile_sql() -> str:
+    columns, tables = _profile_tables()
+    parts = []
+    for t in tables:
+        for c in columns[t]:
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, COUNT(*) AS row_count, "
+                         f"COUNT(*) - COUNT({c}) AS null_count FROM {t}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _duplicate_profile_sql() -> str:
+    columns, tables = _profile_tables()
+    parts = []
+    for t in tables:
+        key = ", ".join(natural_key(t))
+        parts.append(f"""
+SELECT '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT {key} FROM {t})) AS key_groups,
+       (SELECT COUNT(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {t}) GROUP BY ALL
+                               HAVING COUNT(*) >= 2)) AS conflicting_groups""")
+    return "\nUNION ALL ".join(parts)
+
+
+def _row_validation_sql() -> str:
+    from nimbuspark.schemas import READING_TABLES
+    parts = []
+    for t in READING_TABLES:
+        valid = VALID_TIME[t]
+        issue = ""
+        if t in FORECAST_TABLES:
+            after = (f"CAST(time_init_utc AS DATE) > {valid}" if t in DAILY_TABLES
+                     else f"time_init_utc > {valid}")
+            issue = (f"WHEN time_init_utc IS NULL THEN 'missing_issue_time' "
+                     f"WHEN {after} THEN 'issued_after_valid' ")
+        parts.append(f"""
+SELECT '{t}' AS table_name, reason, COUNT(*) AS row_count FROM (
+  SELECT CASE WHEN postal_code IS NULL OR country IS NULL THEN 'missing_location'
+              WHEN NOT EXISTS (SELECT 1 FROM postal_codes p WHERE p.postal_code = r.postal_code
+                                 AND p.country = r.country) THEN 'unknown_location'
+              WHEN {valid} IS NULL THEN 'missing_valid_time'
+              {issue}ELSE 'clean' END AS reason
+  FROM {t} r) GROUP BY reason""")
+    return "\nUNION ALL ".join(parts)
+
+
+SOURCE_NULL_PROFILE_SQL = _null_profile_sql()
+SOURCE_DUPLICATE_PROFILE_SQL = _duplicate_profile_sql()
+SOURCE_ROW_VALIDATION_SQL = _row_validation_sql()
+
+CITY_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT postal_code, country, city_name FROM postal_codes
+  UNION ALL SELECT postal_code, country, city_name FROM forecast_day
+  UNION ALL SELECT postal_code, country, city_name FROM forecast_history_day
+  UNION ALL SELECT postal_code, country, city_name FROM history_day
+  UNION ALL SELECT postal_code, country, city_name FROM history_hour
+  UNION ALL SELECT postal_code, country, city_name FROM forecast_hour
+  UNION ALL SELECT postal_code, country, city_name FROM forecast_history_hour
+)
+SELECT postal_code, country, COUNT(DISTINCT city_name) AS spelling_count,
+       COUNT(DISTINCT lower(trim(nfc_normalize(city_name), ' ' || chr(9) || chr(10) || chr(13))))
+         AS name_count,
+       COUNT(*) AS row_count
+FROM s WHERE postal_code IS NOT NULL AND country IS NOT NULL AND city_name IS NOT NULL
+GROUP BY postal_code, country HAVING COUNT(DISTINCT city_name) >= 2
+"""
+
+SHARED_POSTAL_CODES_SQL = """
+SELECT postal_code, COUNT(DISTINCT country) AS country_count, list_sort(list(DISTINCT country)) AS countries
+FROM postal_codes WHERE postal_code IS NOT NULL AND country IS NOT NULL
+GROUP BY postal_code HAVING COUNT(DISTINCT country) >= 2
+"""
+
+POSTAL_CODES_DISTINCT_SQL = "SELECT DISTINCT postal_code, city_name, country FROM postal_codes"

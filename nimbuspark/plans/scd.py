@@ -13,6 +13,8 @@ anti join for type 0.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +68,47 @@ def scd0_append(current: DataFrame, incoming: DataFrame, key: str = "date") -> D
     fresh = incoming.join(cur_keys, F.col(key).eqNullSafe(F.col("_k")), "left_anti")
     return (current.withColumn("is_new", F.lit(False))
             .unionByName(fresh.withColumn("is_new", F.lit(True))))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), written independently to test the plans.
+# ---------------------------------------------------------------------------
+
+def _location_merge_sql() -> str:
+    from nimbuspark.plans.dimensions import key_sql
+    return f"""
+WITH cur AS (SELECT postal_code, country, MIN(city_name) AS city_name FROM postal_codes
+             WHERE country IS NOT NULL GROUP BY ALL),
+inc AS (SELECT postal_code, country, MIN(city_name) AS city_name FROM postal_codes_refresh
+        WHERE country IS NOT NULL GROUP BY ALL)
+SELECT {key_sql('location', 'country', 'postal_code')} AS location_id, postal_code, city_name, country,
+       action
+FROM (
+  SELECT coalesce(c.postal_code, i.postal_code) AS postal_code, coalesce(c.country, i.country) AS country,
+         CASE WHEN i.country IS NOT NULL THEN i.city_name ELSE c.city_name END AS city_name,
+         CASE WHEN c.country IS NULL THEN 'inserted'
+              WHEN i.country IS NOT NULL AND c.city_name IS DISTINCT FROM i.city_name THEN 'updated'
+              ELSE 'unchanged' END AS action
+  FROM cur c FULL OUTER JOIN inc i ON c.postal_code = i.postal_code AND c.country = i.country)
+"""
+
+
+def _date_append_sql() -> str:
+    from nimbuspark.plans.dimensions import DATE_ROWS_SQL, DIM_DATE_SQL
+    from nimbuspark.plans.staging import reading_staging_sql
+    later = (dt.date(2025, 12, 1), dt.date(2026, 2, 1))
+    hd = reading_staging_sql("history_day", "date_valid_std", "", "date_valid_std", later)
+    fhd = reading_staging_sql("forecast_history_day", "date_valid_std", "time_init_utc ASC NULLS LAST",
+                              "time_init_utc", later)
+    return f"""
+WITH cur AS ({DIM_DATE_SQL}),
+inc AS ({DATE_ROWS_SQL} FROM (SELECT date_valid_std AS d FROM ({hd})
+                              UNION SELECT date_valid_std FROM ({fhd})))
+SELECT *, false AS is_new FROM cur
+UNION ALL
+SELECT *, true FROM inc WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.date IS NOT DISTINCT FROM inc.date)
+"""
+
+
+LOCATION_SCD1_MERGE_SQL = _location_merge_sql()
+DIM_DATE_SCD0_APPEND_SQL = _date_append_sql()
