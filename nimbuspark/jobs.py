@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from nimbuspark.plans import accuracy, facts, feed_analysis, indices, loads, quality, scd
+from nimbuspark.plans import accuracy, approximate, facts, feed_analysis, indices, loads, quality, scd
 from nimbuspark.plans.dimensions import build_dimensions, dim_date as _dim_date
 from nimbuspark.plans.facts import hourly_fact_rows
 from nimbuspark.plans.staging import LoadSettings, build_staging
@@ -21,6 +21,12 @@ from nimbuspark.schemas import FEED_TABLES, LOCATION_SNAPSHOT, READING_TABLES
 from nimbuspark.sources.feed import Feed, describe_sources, union_all
 from nimbuspark.sources.store import TableStore
 from nimbuspark.session import warehouse_root
+from nimbuspark.streaming.upserts import (
+    stream_forecast_day_earliest,
+    stream_forecast_history_hour_latest,
+    stream_history_hour_dedupe,
+    stream_hourly_measurement_counts,
+)
 
 # --- loads -----------------------------------------------------------------
 
@@ -352,3 +358,18 @@ def dim_date_scd0_append(spark, feed_dir, target=None,
     second.write("dim_date", stored.drop("is_new"))
     second.publish()
     return stored
+
+
+# --- approximate aggregates ------------------------------------------------------
+
+def approx_forecast_error_quantiles(spark, feed_dir):
+    return approximate.approx_error_quantiles(feed_analysis.forecast_measurement_pairs(
+        _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
+
+
+def approx_distinct_locations_by_country(spark, feed_dir):
+    return approximate.approx_distinct_locations_by_country(_t(spark, feed_dir, "forecast_history_hour"))
+
+
+def approx_hourly_temperature_median(spark, feed_dir):
+    return approximate.approx_hourly_temperature_median(_t(spark, feed_dir, "history_hour"))

@@ -4,6 +4,7 @@ their table names.  Each statement lives beside the plan it tests; this
 module only names them by job."""
 
 from nimbuspark.plans import accuracy, dimensions, facts, feed_analysis, indices, loads, quality, scd, staging
+from nimbuspark.streaming import upserts
 
 ORACLE_SQL = {
     **staging.STAGING_SQL,
@@ -59,4 +60,8 @@ ORACLE_SQL = {
     "shared_postal_codes": quality.SHARED_POSTAL_CODES_SQL,
     "location_scd1_merge": scd.LOCATION_SCD1_MERGE_SQL,
     "dim_date_scd0_append": scd.DIM_DATE_SCD0_APPEND_SQL,
+    "stream_forecast_history_hour_latest": upserts.STREAM_FORECAST_HISTORY_HOUR_LATEST_SQL,
+    "stream_history_hour_dedupe": upserts.STREAM_HISTORY_HOUR_DEDUPE_SQL,
+    "stream_forecast_day_earliest": staging.STAGING_SQL["forecast_day_staging"],
+    "stream_hourly_measurement_counts": upserts.STREAM_HOURLY_MEASUREMENT_COUNTS_SQL,
 }
