@@ -19,7 +19,9 @@ def _within_rank(values, estimate, q, tol=0.01):
     assert lo <= hi, f"{estimate} is not a value of the group"
     target = q * n
     closest = min(max(target, lo), hi)
-    return abs(closest - target) <= tol * n
+    # Ranks are whole numbers, so a target such as 19.5 is at least half a
+    # rank from every value; allow that on top of the 1% of the group.
+    return abs(closest - target) <= tol * n + 0.5
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
