@@ -58,7 +58,7 @@ def daily_fact_rows(forecast_history_day_staging: DataFrame,
 
 
 def hourly_fact_rows(history_hour_staging: DataFrame, forecast_history_hour_staging: DataFrame,
-                     dim_date: DataFrame) -> DataFrame:
+                     dim_date: DataFrame, date_rows: int | None = None) -> DataFrame:
     """Hourly fact rows with natural keys and the change.
 
     Only rows whose UTC date is in ``dim_date`` are kept; that dimension is
@@ -71,7 +71,8 @@ def hourly_fact_rows(history_hour_staging: DataFrame, forecast_history_hour_stag
                                     HOURLY_FACT_MEASURES))
                .where(F.col("time_valid_utc").isNotNull())
                .withColumn("date", F.col("time_valid_utc").cast("date")))
-    known_dates = sized_broadcast(dim_date.select("date").where(F.col("date").isNotNull()))
+    known_dates = sized_broadcast(dim_date.select("date").where(F.col("date").isNotNull()),
+                                  known_rows=date_rows)
     kept = stacked.join(known_dates, "date", "left_semi")
     with_change = change_from_previous(
         kept, "temperature_air_f", LOCATION + ["data_type", "date"],
@@ -85,32 +86,47 @@ def hourly_fact_rows(history_hour_staging: DataFrame, forecast_history_hour_stag
         "time_init_utc", *HOURLY_MEASURE_NAMES, "hour_temperature_change")
 
 
-def _resolve(rows: DataFrame, dims: dict[str, DataFrame], granularity: str) -> DataFrame:
-    location = sized_broadcast(dims["dim_location"].select("location_id", *LOCATION))
-    data_type = sized_broadcast(dims["dim_data_type"])
-    grain = sized_broadcast(dims["dim_granularity"].where(F.col("granularity") == granularity)
-                            .select("granularity_id"))
+def _dim(dims: dict[str, DataFrame], name: str, dim_rows: dict[str, int] | None, *columns) -> DataFrame:
+    """A dimension (optionally narrowed to ``columns``), marked for broadcast
+    after a size check; ``dim_rows`` gives counts already known."""
+    df = dims[name].select(*columns) if columns else dims[name]
+    return sized_broadcast(df, known_rows=(dim_rows or {}).get(name))
+
+
+def _label_dim(dims: dict[str, DataFrame], name: str) -> DataFrame:
+    # The label dimensions hold two literal rows each: bounded by construction.
+    return F.broadcast(dims[name])
+
+
+def _resolve(rows: DataFrame, dims: dict[str, DataFrame], granularity: str,
+             dim_rows: dict[str, int] | None) -> DataFrame:
+    location = _dim(dims, "dim_location", dim_rows, "location_id", *LOCATION)
+    data_type = _label_dim(dims, "dim_data_type")
+    grain = _label_dim(dims, "dim_granularity").where(F.col("granularity") == granularity).select(
+        "granularity_id")
     return (rows.join(location, LOCATION)
             .join(data_type, "data_type")
             .crossJoin(grain))
 
 
-def fact_weather_day_table(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_weather_day_table(rows: DataFrame, dims: dict[str, DataFrame],
+                           dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Stored layout of the daily fact: dimension keys, the reading's city
     spelling, issue time, nine measures and the change."""
-    dates = sized_broadcast(dims["dim_date"].select("date_id", F.col("date").alias("_date")))
-    resolved = _resolve(rows.drop("date_id"), dims, "day").join(dates, F.col("date") == F.col("_date"))
+    dates = _dim(dims, "dim_date", dim_rows, "date_id", F.col("date").alias("_date"))
+    resolved = _resolve(rows.drop("date_id"), dims, "day", dim_rows).join(dates, F.col("date") == F.col("_date"))
     return resolved.select("fact_weather_day_id", "location_id", "city_name", "date_id",
                            "data_type_id", "granularity_id", "time_init_utc", *DAILY_MEASURE_NAMES,
                            "day_temperature_change")
 
 
-def fact_weather_hour_table(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_weather_hour_table(rows: DataFrame, dims: dict[str, DataFrame],
+                            dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Stored layout of the hourly fact: dimension keys, the reading's city
     spelling, local time, issue time, nine measures and the change."""
-    dates = sized_broadcast(dims["dim_date"].select(F.col("date_id").alias("_date_id")))
-    times = sized_broadcast(dims["dim_time"].select(F.col("time_id").alias("_time_id"), "time_utc"))
-    resolved = (_resolve(rows, dims, "hour")
+    dates = _dim(dims, "dim_date", dim_rows, F.col("date_id").alias("_date_id"))
+    times = _dim(dims, "dim_time", dim_rows, F.col("time_id").alias("_time_id"), "time_utc")
+    resolved = (_resolve(rows, dims, "hour", dim_rows)
                 .join(dates, F.col("date_id") == F.col("_date_id"))
                 .join(times, time_of_day("time_valid_utc") == F.col("time_utc")))
     return resolved.select("fact_weather_hour_id", "location_id", "city_name", "data_type_id",
@@ -119,24 +135,25 @@ def fact_weather_hour_table(rows: DataFrame, dims: dict[str, DataFrame]) -> Data
                            "hour_temperature_change")
 
 
-def _named(stored: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    location = sized_broadcast(dims["dim_location"].select("location_id", *LOCATION))
-    data_type = sized_broadcast(dims["dim_data_type"])
-    return stored.join(location, "location_id").join(data_type, "data_type_id")
+def _named(stored: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None) -> DataFrame:
+    location = _dim(dims, "dim_location", dim_rows, "location_id", *LOCATION)
+    return stored.join(location, "location_id").join(_label_dim(dims, "dim_data_type"), "data_type_id")
 
 
-def fact_weather_day_view(stored: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_weather_day_view(stored: DataFrame, dims: dict[str, DataFrame],
+                          dim_rows: dict[str, int] | None = None) -> DataFrame:
     """The stored daily fact with natural keys in place of location and data
     type ids."""
-    return _named(stored, dims).select(
+    return _named(stored, dims, dim_rows).select(
         "fact_weather_day_id", "country", "postal_code", "city_name", "date_id", "data_type",
         "time_init_utc", *DAILY_MEASURE_NAMES, "day_temperature_change")
 
 
-def fact_weather_hour_view(stored: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def fact_weather_hour_view(stored: DataFrame, dims: dict[str, DataFrame],
+                           dim_rows: dict[str, int] | None = None) -> DataFrame:
     """The stored hourly fact with natural keys in place of location and data
     type ids."""
-    return _named(stored, dims).select(
+    return _named(stored, dims, dim_rows).select(
         "fact_weather_hour_id", "country", "postal_code", "city_name", "date_id", "time_id",
         "data_type", "time_valid_lcl", "time_init_utc", *HOURLY_MEASURE_NAMES,
         "hour_temperature_change")

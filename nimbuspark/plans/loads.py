@@ -44,25 +44,25 @@ def write_staging(build: Build, feed: Feed, settings: LoadSettings = DEFAULTS) -
     """
     locations = build.write("postal_codes_staging",
                             postal_codes_staging(feed["postal_codes"], settings.excluded))
-    plans = build_staging(feed, settings, locations=locations)
-    stored = {"postal_codes_staging": locations}
-    for name in STAGING_TABLES[1:]:
-        stored[name] = build.write(name, plans[name])
-    return stored
+    plans = build_staging(feed, settings, locations=locations,
+                          location_rows=build.rows("postal_codes_staging"))
+    readings = build.write_all({name: plans[name] for name in STAGING_TABLES[1:]})
+    return {"postal_codes_staging": locations, **readings}
 
 
 def write_star(build: Build, spark: SparkSession, staging: dict[str, DataFrame]
                ) -> dict[str, DataFrame]:
     """Write the five dimensions, then the two facts keyed to the stored
     dimensions."""
-    dims = {name: build.write(name, df) for name, df in build_dimensions(spark, staging).items()}
+    dims = build.write_all(build_dimensions(spark, staging))
+    dim_rows = {name: build.rows(name) for name in dims}
     day_rows = daily_fact_rows(staging["forecast_history_day_staging"], staging["history_day_staging"])
-    hour_rows = hourly_fact_rows(staging["history_hour_staging"],
-                                 staging["forecast_history_hour_staging"], dims["dim_date"])
-    facts = {
-        "fact_weather_day": build.write("fact_weather_day", fact_weather_day_table(day_rows, dims)),
-        "fact_weather_hour": build.write("fact_weather_hour", fact_weather_hour_table(hour_rows, dims)),
-    }
+    hour_rows = hourly_fact_rows(staging["history_hour_staging"], staging["forecast_history_hour_staging"],
+                                 dims["dim_date"], dim_rows["dim_date"])
+    facts = build.write_all({
+        "fact_weather_day": fact_weather_day_table(day_rows, dims, dim_rows),
+        "fact_weather_hour": fact_weather_hour_table(hour_rows, dims, dim_rows),
+    })
     return {**dims, **facts}
 
 
@@ -147,18 +147,19 @@ def fact_table(spark: SparkSession, feed_dir: str, name: str, target: str | None
     feed = Feed(spark, feed_dir)
     build = _store(spark, target).begin_build()
     staging = build_staging(feed, settings)
-    dims = {n: build.write(n, df) for n, df in build_dimensions(spark, staging).items()}
+    dims = build.write_all(build_dimensions(spark, staging))
+    dim_rows = {n: build.rows(n) for n in dims}
     if name == "fact_weather_day":
         rows = daily_fact_rows(staging["forecast_history_day_staging"], staging["history_day_staging"])
-        stored = build.write(name, fact_weather_day_table(rows, dims))
+        stored = build.write(name, fact_weather_day_table(rows, dims, dim_rows))
         view = fact_weather_day_view
     else:
-        rows = hourly_fact_rows(staging["history_hour_staging"],
-                                staging["forecast_history_hour_staging"], dims["dim_date"])
-        stored = build.write(name, fact_weather_hour_table(rows, dims))
+        rows = hourly_fact_rows(staging["history_hour_staging"], staging["forecast_history_hour_staging"],
+                                dims["dim_date"], dim_rows["dim_date"])
+        stored = build.write(name, fact_weather_hour_table(rows, dims, dim_rows))
         view = fact_weather_hour_view
     build.publish()
-    return view(stored, dims)
+    return view(stored, dims, dim_rows)
 
 
 def all_hours_time_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbuspark.operators.lookups import restrict_to_locations
+from nimbuspark.operators.lookups import location_keys, restrict_to_locations
 from nimbuspark.operators.ranking import keep_first
 from nimbuspark.schemas import FEED_COLUMNS
 
@@ -86,59 +86,61 @@ def _issue_order(direction: str) -> list[Column]:
     raise ValueError(f"issue direction must be 'earliest' or 'latest', not {direction!r}")
 
 
-def stage_forecast(df: DataFrame, locations: DataFrame, valid: str, direction: str,
+def stage_forecast(df: DataFrame, keys: DataFrame, valid: str, direction: str,
                    period: tuple[dt.date, dt.date] | None) -> DataFrame:
-    """Forecasts at the staged locations, one issue per city, country and
-    valid time; ``period`` (on the issue time) is applied before ranking."""
+    """Forecasts at the staged locations (``keys``, see
+    :func:`~nimbuspark.operators.lookups.location_keys`), one issue per city,
+    country and valid time; ``period`` (on the issue time) is applied before
+    ranking."""
     if period is not None:
         df = filter_period(df, "time_init_utc", period)
-    df = restrict_to_locations(df, locations)
+    df = restrict_to_locations(df, keys)
     return keep_first(df, ["city_name", "country", valid], _issue_order(direction),
                       ["time_init_utc"])
 
 
-def stage_measurement(df: DataFrame, locations: DataFrame, valid: str,
+def stage_measurement(df: DataFrame, keys: DataFrame, valid: str,
                       period: tuple[dt.date, dt.date]) -> DataFrame:
-    """Measurements at the staged locations in ``period`` (on the valid time),
-    one per city, country and valid time."""
-    df = restrict_to_locations(filter_period(df, valid, period), locations)
+    """Measurements at the staged locations (``keys``) in ``period`` (on the
+    valid time), one per city, country and valid time."""
+    df = restrict_to_locations(filter_period(df, valid, period), keys)
     return keep_first(df, ["city_name", "country", valid], [])
 
 
 def forecast_day_staging(forecast_day: DataFrame, locations: DataFrame) -> DataFrame:
     """Current daily forecasts: earliest issue per valid date, no period."""
-    return stage_forecast(forecast_day, locations, "date_valid_std", "earliest", None)
+    return stage_forecast(forecast_day, location_keys(locations), "date_valid_std", "earliest", None)
 
 
 def forecast_hour_staging(forecast_hour: DataFrame, locations: DataFrame) -> DataFrame:
     """Current hourly forecasts: earliest issue per valid hour, no period."""
-    return stage_forecast(forecast_hour, locations, "time_valid_utc", "earliest", None)
+    return stage_forecast(forecast_hour, location_keys(locations), "time_valid_utc", "earliest", None)
 
 
 def forecast_history_day_staging(forecast_history_day: DataFrame, locations: DataFrame,
                                  settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Past daily forecasts issued in the period: earliest issue per valid date."""
-    return stage_forecast(forecast_history_day, locations, "date_valid_std",
+    return stage_forecast(forecast_history_day, location_keys(locations), "date_valid_std",
                           settings.daily_forecast_issue, settings.period)
 
 
 def forecast_history_hour_staging(forecast_history_hour: DataFrame, locations: DataFrame,
                                   settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Past hourly forecasts issued in the period: latest issue per valid hour."""
-    return stage_forecast(forecast_history_hour, locations, "time_valid_utc",
+    return stage_forecast(forecast_history_hour, location_keys(locations), "time_valid_utc",
                           settings.hourly_forecast_issue, settings.period)
 
 
 def history_day_staging(history_day: DataFrame, locations: DataFrame,
                         settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Daily measurements valid in the period: one per date."""
-    return stage_measurement(history_day, locations, "date_valid_std", settings.period)
+    return stage_measurement(history_day, location_keys(locations), "date_valid_std", settings.period)
 
 
 def history_hour_staging(history_hour: DataFrame, locations: DataFrame,
                          settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Hourly measurements valid in the period: one per UTC hour."""
-    return stage_measurement(history_hour, locations, "time_valid_utc", settings.period)
+    return stage_measurement(history_hour, location_keys(locations), "time_valid_utc", settings.period)
 
 
 STAGING_TABLES = [
@@ -152,25 +154,30 @@ STAGING_TABLES = [
 ]
 
 
-def build_staging(feed, settings: LoadSettings = DEFAULTS, locations: DataFrame | None = None
-                  ) -> dict[str, DataFrame]:
+def build_staging(feed, settings: LoadSettings = DEFAULTS, locations: DataFrame | None = None,
+                  location_rows: int | None = None) -> dict[str, DataFrame]:
     """All seven staging tables as lazy plans over ``feed``.
 
     ``locations`` is the (stored) ``postal_codes_staging`` to restrict
-    readings to; by default it is computed from the feed.
+    readings to, with its row count when known; by default it is computed
+    from the feed.  The broadcast decision for it is made once.
     """
     if locations is None:
         locations = postal_codes_staging(feed["postal_codes"], settings.excluded)
+    keys = location_keys(locations, location_rows)
+    period = settings.period
     return {
         "postal_codes_staging": locations,
-        "forecast_day_staging": forecast_day_staging(feed["forecast_day"], locations),
-        "forecast_history_day_staging": forecast_history_day_staging(
-            feed["forecast_history_day"], locations, settings),
-        "history_day_staging": history_day_staging(feed["history_day"], locations, settings),
-        "history_hour_staging": history_hour_staging(feed["history_hour"], locations, settings),
-        "forecast_hour_staging": forecast_hour_staging(feed["forecast_hour"], locations),
-        "forecast_history_hour_staging": forecast_history_hour_staging(
-            feed["forecast_history_hour"], locations, settings),
+        "forecast_day_staging": stage_forecast(feed["forecast_day"], keys, "date_valid_std",
+                                               "earliest", None),
+        "forecast_history_day_staging": stage_forecast(
+            feed["forecast_history_day"], keys, "date_valid_std", settings.daily_forecast_issue, period),
+        "history_day_staging": stage_measurement(feed["history_day"], keys, "date_valid_std", period),
+        "history_hour_staging": stage_measurement(feed["history_hour"], keys, "time_valid_utc", period),
+        "forecast_hour_staging": stage_forecast(feed["forecast_hour"], keys, "time_valid_utc",
+                                                "earliest", None),
+        "forecast_history_hour_staging": stage_forecast(
+            feed["forecast_history_hour"], keys, "time_valid_utc", settings.hourly_forecast_issue, period),
     }
 
 

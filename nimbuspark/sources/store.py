@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nimbuspark.session import join_path
@@ -73,15 +74,31 @@ class Build:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as table ``name`` of this build and return it read back.
 
-        Reading back cuts the lineage, so later steps start from the stored
-        rows instead of recomputing them.
+        The row count is observed while writing (in the write's final stage,
+        whose task results Spark applies once even when tasks are retried),
+        so counting costs no extra job.  Reading back cuts the lineage, so
+        later steps start from the stored rows instead of recomputing them.
         """
         path = self.store.table_path(name, self.build_id)
-        df.write.mode("overwrite").parquet(path)
-        stored = self.store.spark.read.parquet(path)
-        self.counts[name] = stored.count()
+        observed = Observation(f"rows_{name}")
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.counts[name] = int(observed.get["rows"])
+        return self.store.spark.read.parquet(path)
+
+    def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables, up to ``parallel`` write jobs at a time,
+        and return them read back (in the order given)."""
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            stored = {name: f.result() for name, f in futures.items()}
+        self.counts = {**{n: self.counts[n] for n in self.counts if n not in tables},
+                       **{n: self.counts[n] for n in tables}}
         return stored
 
+    def rows(self, name: str) -> int:
+        """Row count of a table written in this build."""
+        return self.counts[name]
+
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.store.table_path(name, self.build_id))
 
