@@ -61,10 +61,17 @@ def am_pm(hour) -> Column:
 
 
 def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ`` value,
-    independent of the session time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    """Microseconds since 1970-01-01 00:00 of a ``TIMESTAMP_NTZ`` value.
+
+    Built from the value's own date and clock fields in exact integer
+    arithmetic, so no session time zone (and no daylight-saving gap) can
+    shift it.
+    """
+    ts = _col(ts)
+    days = F.unix_date(ts.cast("date")).cast("bigint")
+    micros_of_second = (F.extract(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000) + micros_of_second)
 
 
 def whole_hours_between(start, end) -> Column:
