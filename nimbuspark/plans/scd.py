@@ -47,18 +47,26 @@ def scd1_merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
     the city name changed (NULL-safe), ``inserted`` for new locations,
     ``unchanged`` otherwise.  Existing members keep their ``location_id``.
     """
-    cur = current.select("location_id", *LOCATION, F.col("city_name").alias("cur_city"),
+    cur = current.select("location_id", F.col("postal_code").alias("cur_pc"),
+                         F.col("country").alias("cur_country"), F.col("city_name").alias("cur_city"),
                          F.lit(True).alias("in_cur"))
-    inc = incoming.select(*LOCATION, F.col("city_name").alias("inc_city"), F.lit(True).alias("in_inc"))
-    both = cur.join(inc, LOCATION, "full_outer")
+    inc = incoming.select(F.col("postal_code").alias("inc_pc"), F.col("country").alias("inc_country"),
+                          F.col("city_name").alias("inc_city"), F.lit(True).alias("in_inc"))
+    # A NULL postal code is a location too: match it NULL-safely.
+    same = F.col("cur_pc").eqNullSafe(F.col("inc_pc")) & (F.col("cur_country") == F.col("inc_country"))
+    both = cur.join(inc, same, "full_outer")
     in_cur, in_inc = F.col("in_cur").isNotNull(), F.col("in_inc").isNotNull()
     action = (F.when(in_cur & in_inc & ~F.col("cur_city").eqNullSafe(F.col("inc_city")), "updated")
               .when(~in_cur, "inserted").otherwise("unchanged"))
-    return both.select(
-        F.when(in_cur, F.col("location_id")).otherwise(new_location_key()).alias("location_id"),
-        "postal_code",
+    merged = both.select(
+        "location_id", "in_cur",
+        F.when(in_cur, F.col("cur_pc")).otherwise(F.col("inc_pc")).alias("postal_code"),
         F.when(in_inc, F.col("inc_city")).otherwise(F.col("cur_city")).alias("city_name"),
-        "country", action.alias("action"))
+        F.when(in_cur, F.col("cur_country")).otherwise(F.col("inc_country")).alias("country"),
+        action.alias("action"))
+    return merged.select(
+        F.when(F.col("in_cur").isNotNull(), F.col("location_id")).otherwise(new_location_key())
+        .alias("location_id"), "postal_code", "city_name", "country", "action")
 
 
 def scd0_append(current: DataFrame, incoming: DataFrame, key: str = "date") -> DataFrame:
@@ -89,7 +97,8 @@ FROM (
          CASE WHEN c.country IS NULL THEN 'inserted'
               WHEN i.country IS NOT NULL AND c.city_name IS DISTINCT FROM i.city_name THEN 'updated'
               ELSE 'unchanged' END AS action
-  FROM cur c FULL OUTER JOIN inc i ON c.postal_code = i.postal_code AND c.country = i.country)
+  FROM cur c FULL OUTER JOIN inc i
+    ON c.postal_code IS NOT DISTINCT FROM i.postal_code AND c.country = i.country)
 """
 
 
