@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from nimbuspark.plans import accuracy, approximate, facts, feed_analysis, indices, loads, quality, scd
-from nimbuspark.plans.dimensions import build_dimensions, dim_date as _dim_date
+from nimbuspark.plans.dimensions import build_dimension, dim_date as _dim_date
 from nimbuspark.plans.facts import hourly_fact_rows
 from nimbuspark.plans.staging import LoadSettings, build_staging
 from nimbuspark.schemas import FEED_TABLES, LOCATION_SNAPSHOT, READING_TABLES
@@ -348,7 +348,7 @@ def dim_date_scd0_append(spark, feed_dir, target=None,
     feed = Feed(spark, feed_dir)
     store = TableStore(spark, target or warehouse_root(spark))
     first = store.begin_build()
-    current = first.write("dim_date", build_dimensions(spark, build_staging(feed))["dim_date"])
+    current = first.write("dim_date", build_dimension(spark, build_staging(feed), "dim_date"))
     first.publish()
     later = build_staging(feed, LoadSettings(period=later_period))
     incoming = _dim_date(later["history_day_staging"], later["forecast_history_day_staging"])

@@ -82,15 +82,27 @@ def dim_granularity(spark: SparkSession) -> DataFrame:
     return _label_dimension(spark, "granularity", GRANULARITIES)
 
 
-def build_dimensions(spark: SparkSession, staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_dimension(spark: SparkSession, staging, name: str) -> DataFrame:
+    """One dimension as a lazy plan over the staging tables."""
+    if name == "dim_location":
+        return dim_location(staging["postal_codes_staging"])
+    if name == "dim_date":
+        return dim_date(staging["history_day_staging"], staging["forecast_history_day_staging"])
+    if name == "dim_time":
+        return dim_time(staging["history_hour_staging"], staging["forecast_history_hour_staging"])
+    if name == "dim_data_type":
+        return dim_data_type(spark)
+    if name == "dim_granularity":
+        return dim_granularity(spark)
+    raise KeyError(name)
+
+
+DIMENSIONS = ["dim_location", "dim_date", "dim_time", "dim_data_type", "dim_granularity"]
+
+
+def build_dimensions(spark: SparkSession, staging) -> dict[str, DataFrame]:
     """All five dimensions as lazy plans over the staging tables."""
-    return {
-        "dim_location": dim_location(staging["postal_codes_staging"]),
-        "dim_date": dim_date(staging["history_day_staging"], staging["forecast_history_day_staging"]),
-        "dim_time": dim_time(staging["history_hour_staging"], staging["forecast_history_hour_staging"]),
-        "dim_data_type": dim_data_type(spark),
-        "dim_granularity": dim_granularity(spark),
-    }
+    return {name: build_dimension(spark, staging, name) for name in DIMENSIONS}
 
 
 # ---------------------------------------------------------------------------

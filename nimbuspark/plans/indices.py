@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbuspark.operators.ranking import global_rank
 
 def _d(name: str) -> Column:
     return F.col(name).cast("double")
@@ -68,12 +67,25 @@ def scored_rows(fact: DataFrame, index: str) -> DataFrame:
     return rows.withColumn("score", score)
 
 
+def _per_country(fact: DataFrame, index: str) -> DataFrame:
+    return scored_rows(fact, index).groupBy("country").agg(
+        F.avg("score").alias("index"), F.count(F.lit(1)).alias("day_count"))
+
+
+def _best_first() -> list[Column]:
+    return [F.col("index").desc(), F.col("country").asc_nulls_last()]
+
+
 def country_index(fact: DataFrame, index: str) -> DataFrame:
     """``rank, country, index, day_count``: countries by mean score, best
-    first, ties by country."""
-    per_country = scored_rows(fact, index).groupBy("country").agg(
-        F.avg("score").alias("index"), F.count(F.lit(1)).alias("day_count"))
-    ranked = global_rank(per_country, [F.col("index").desc(), F.col("country").asc_nulls_last()])
+    first, ties by country.
+
+    The ranking window runs after the aggregation, over one row per country:
+    country codes are two letters, so it never sees more than 26 * 26 rows,
+    however large the feed.
+    """
+    ranked = _per_country(fact, index).withColumn(
+        "rank", F.row_number().over(Window.orderBy(*_best_first())))
     return ranked.select("rank", "country", "index", "day_count")
 
 
@@ -91,8 +103,8 @@ def country_index_by_month(fact: DataFrame, index: str) -> DataFrame:
 
 def top_countries(fact: DataFrame, index: str, k: int) -> DataFrame:
     """The ``k`` best countries of ``index`` (a top-k report: ``k`` rows at
-    most)."""
-    return country_index(fact, index).where(F.col("rank") <= k).select("country")
+    most, taken per partition and merged)."""
+    return _per_country(fact, index).orderBy(*_best_first()).limit(k).select("country")
 
 
 def country_hour_profile(hourly_fact: DataFrame, countries: DataFrame, local: bool = False

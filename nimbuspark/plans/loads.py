@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nimbuspark.plans.dimensions import build_dimensions, dim_time_all_hours
+from nimbuspark.plans.dimensions import build_dimension, build_dimensions, dim_time_all_hours
 from nimbuspark.plans.facts import (
     daily_fact_rows,
     fact_weather_day_table,
@@ -137,7 +137,7 @@ def dimension_table(spark: SparkSession, feed_dir: str, name: str, target: str |
                     settings: LoadSettings = DEFAULTS) -> DataFrame:
     """Build one dimension from the staging plans, store it and return it."""
     staging = build_staging(Feed(spark, feed_dir), settings)
-    return store_tables(spark, target, {name: build_dimensions(spark, staging)[name]})[name]
+    return store_tables(spark, target, {name: build_dimension(spark, staging, name)})[name]
 
 
 def fact_table(spark: SparkSession, feed_dir: str, name: str, target: str | None = None,

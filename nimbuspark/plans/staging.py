@@ -18,6 +18,7 @@ earliest within the period.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -154,31 +155,73 @@ STAGING_TABLES = [
 ]
 
 
+class StagingPlans(Mapping):
+    """The seven staging tables as lazy plans over a feed, each built on
+    first use (building a plan costs driver-side analysis even before it
+    runs, so jobs that need two tables should not pay for seven)."""
+
+    def __init__(self, feed, settings: LoadSettings, locations: DataFrame | None,
+                 location_rows: int | None):
+        self.feed = feed
+        self.settings = settings
+        self._locations = locations
+        self._location_rows = location_rows
+        self._keys: DataFrame | None = None
+        self._plans: dict[str, DataFrame] = {}
+
+    def __iter__(self):
+        return iter(STAGING_TABLES)
+
+    def __len__(self):
+        return len(STAGING_TABLES)
+
+    def _location_table(self) -> DataFrame:
+        if self._locations is None:
+            self._locations = postal_codes_staging(self.feed["postal_codes"], self.settings.excluded)
+        return self._locations
+
+    def keys(self) -> DataFrame:
+        """Location keys for the semi joins; the broadcast decision is made once."""
+        if self._keys is None:
+            self._keys = location_keys(self._location_table(), self._location_rows)
+        return self._keys
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._plans:
+            self._plans[name] = self._build(name)
+        return self._plans[name]
+
+    def _build(self, name: str) -> DataFrame:
+        feed, s, period = self.feed, self.settings, self.settings.period
+        if name == "postal_codes_staging":
+            return self._location_table()
+        if name == "forecast_day_staging":
+            return stage_forecast(feed["forecast_day"], self.keys(), "date_valid_std", "earliest", None)
+        if name == "forecast_history_day_staging":
+            return stage_forecast(feed["forecast_history_day"], self.keys(), "date_valid_std",
+                                  s.daily_forecast_issue, period)
+        if name == "history_day_staging":
+            return stage_measurement(feed["history_day"], self.keys(), "date_valid_std", period)
+        if name == "history_hour_staging":
+            return stage_measurement(feed["history_hour"], self.keys(), "time_valid_utc", period)
+        if name == "forecast_hour_staging":
+            return stage_forecast(feed["forecast_hour"], self.keys(), "time_valid_utc", "earliest", None)
+        if name == "forecast_history_hour_staging":
+            return stage_forecast(feed["forecast_history_hour"], self.keys(), "time_valid_utc",
+                                  s.hourly_forecast_issue, period)
+        raise KeyError(name)
+
+
 def build_staging(feed, settings: LoadSettings = DEFAULTS, locations: DataFrame | None = None,
-                  location_rows: int | None = None) -> dict[str, DataFrame]:
-    """All seven staging tables as lazy plans over ``feed``.
+                  location_rows: int | None = None) -> StagingPlans:
+    """All seven staging tables as lazy plans over ``feed`` (a mapping from
+    feed table name to DataFrame).
 
     ``locations`` is the (stored) ``postal_codes_staging`` to restrict
     readings to, with its row count when known; by default it is computed
-    from the feed.  The broadcast decision for it is made once.
+    from the feed.
     """
-    if locations is None:
-        locations = postal_codes_staging(feed["postal_codes"], settings.excluded)
-    keys = location_keys(locations, location_rows)
-    period = settings.period
-    return {
-        "postal_codes_staging": locations,
-        "forecast_day_staging": stage_forecast(feed["forecast_day"], keys, "date_valid_std",
-                                               "earliest", None),
-        "forecast_history_day_staging": stage_forecast(
-            feed["forecast_history_day"], keys, "date_valid_std", settings.daily_forecast_issue, period),
-        "history_day_staging": stage_measurement(feed["history_day"], keys, "date_valid_std", period),
-        "history_hour_staging": stage_measurement(feed["history_hour"], keys, "time_valid_utc", period),
-        "forecast_hour_staging": stage_forecast(feed["forecast_hour"], keys, "time_valid_utc",
-                                                "earliest", None),
-        "forecast_history_hour_staging": stage_forecast(
-            feed["forecast_history_hour"], keys, "time_valid_utc", settings.hourly_forecast_issue, period),
-    }
+    return StagingPlans(feed, settings, locations, location_rows)
 
 
 # ---------------------------------------------------------------------------
