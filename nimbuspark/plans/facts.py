@@ -102,11 +102,12 @@ def _resolve(rows: DataFrame, dims: dict[str, DataFrame], granularity: str,
              dim_rows: dict[str, int] | None) -> DataFrame:
     location = _dim(dims, "dim_location", dim_rows, "location_id", *LOCATION)
     data_type = _label_dim(dims, "dim_data_type")
-    grain = _label_dim(dims, "dim_granularity").where(F.col("granularity") == granularity).select(
-        "granularity_id")
+    grain = _label_dim(dims, "dim_granularity")
+    # Every row of a fact has the same granularity: join on that label.
     return (rows.join(location, LOCATION)
             .join(data_type, "data_type")
-            .crossJoin(grain))
+            .withColumn("granularity", F.lit(granularity))
+            .join(grain, "granularity"))
 
 
 def fact_weather_day_table(rows: DataFrame, dims: dict[str, DataFrame],
