@@ -297,18 +297,22 @@ def source_duplicate_profile(spark, feed_dir):
 
 
 def source_row_validation(spark, feed_dir, target=None):
-    """Split each reading table into clean and quarantined rows, store both
-    (quarantined rows with table name and reason), and count rows per table
-    and reason from the stored tables."""
+    """Split each reading table into clean and quarantined rows and count
+    rows per table and reason.
+
+    Each table is written once, partitioned by ``reason``: the
+    ``reason=clean`` partition holds the loadable rows unchanged, the other
+    partitions the quarantined rows; every row also carries its table name.
+    Counts come from the stored tables.
+    """
     feed = Feed(spark, feed_dir)
     build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    checked = {f"{name}_checked": quality.validate_rows(name, feed[name], feed["postal_codes"])
+               .withColumn("table_name", F.lit(name)) for name in READING_TABLES}
     counts = []
-    for name in READING_TABLES:
-        checked = quality.validate_rows(name, feed[name], feed["postal_codes"])
-        stored = build.write(f"{name}_checked", checked.withColumn("table_name", F.lit(name)))
-        build.write(f"{name}_clean", stored.where(F.col("reason") == "clean").drop("reason", "table_name"))
-        build.write(f"{name}_quarantine", stored.where(F.col("reason") != "clean"))
-        counts.append(stored.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("row_count")))
+    for name, df in checked.items():
+        build.write(name, df, partition_by=["reason"])
+        counts.append(build.read(name).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("row_count")))
     build.publish()
     return union_all(counts)
 

@@ -71,7 +71,7 @@ class Build:
         self.build_id = build_id
         self.counts: dict[str, int] = {}
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as table ``name`` of this build and return it read back.
 
         The row count is observed while writing (in the write's final stage,
@@ -81,7 +81,10 @@ class Build:
         """
         path = self.store.table_path(name, self.build_id)
         observed = Observation(f"rows_{name}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         self.counts[name] = int(observed.get["rows"])
         return self.store.spark.read.parquet(path)
 
@@ -102,6 +105,9 @@ class Build:
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.store.table_path(name, self.build_id))
 
+    def path(self, name: str) -> str:
+        return self.store.table_path(name, self.build_id)
+
     def publish(self) -> DataFrame:
         """Make every table of this build the current one, in one step, and
         return ``(table_name, row_count)`` of the published tables."""
