@@ -207,6 +207,16 @@ def hourly_forecast_error_by_lead_hours(spark, feed_dir):
         _t(spark, feed_dir, "forecast_history_hour"), _t(spark, feed_dir, "history_hour"))
 
 
+def hourly_forecast_bias_by_local_hour(spark, feed_dir):
+    return feed_analysis.hourly_forecast_bias_by_local_hour(
+        _t(spark, feed_dir, "forecast_history_hour"), _t(spark, feed_dir, "history_hour"))
+
+
+def forecast_error_by_country_lead_days(spark, feed_dir):
+    return feed_analysis.forecast_error_by_country_lead_days(feed_analysis.forecast_measurement_pairs(
+        _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
+
+
 def forecast_revision_spread(spark, feed_dir):
     return feed_analysis.forecast_revision_spread(_t(spark, feed_dir, "forecast_history_day"))
 

@@ -282,8 +282,11 @@ def temperature_change_extremes(changes: DataFrame) -> DataFrame:
                        "b.days_since_previous")
 
 
-def hourly_forecast_error_by_lead_hours(forecast_history_hour: DataFrame, history_hour: DataFrame,
-                                        max_lead_hours: int = 168) -> DataFrame:
+def hourly_forecast_pairs(forecast_history_hour: DataFrame, history_hour: DataFrame,
+                          max_lead_hours: int = 168) -> DataFrame:
+    """Every distinct hourly forecast issued 0 to ``max_lead_hours`` whole
+    hours ahead whose location and hour have a measured temperature, with
+    ``lead_hours``, the forecast's local time and ``error``."""
     measured = (measured_hourly(history_hour, (HOUR_TEMP,)).where(F.col(HOUR_TEMP).isNotNull())
                 .select(*LOCATION, "time_valid_utc", F.col(HOUR_TEMP).alias("measured")))
     forecasts = (_located(forecast_history_hour)
@@ -292,13 +295,34 @@ def hourly_forecast_error_by_lead_hours(forecast_history_hour: DataFrame, histor
                  .distinct()
                  .withColumn("lead_hours", whole_hours_between("time_init_utc", "time_valid_utc"))
                  .where(F.col("lead_hours").between(0, max_lead_hours))
-                 .select(*LOCATION, "time_valid_utc", "lead_hours",
+                 .select(*LOCATION, "time_valid_utc", "time_valid_lcl", "lead_hours",
                          F.col(HOUR_TEMP).cast("double").alias("forecast")))
-    pairs = forecasts.join(measured, [*LOCATION, "time_valid_utc"]).withColumn(
+    return forecasts.join(measured, [*LOCATION, "time_valid_utc"]).withColumn(
         "error", F.col("forecast") - F.col("measured"))
+
+
+def hourly_forecast_error_by_lead_hours(forecast_history_hour: DataFrame, history_hour: DataFrame,
+                                        max_lead_hours: int = 168) -> DataFrame:
+    pairs = hourly_forecast_pairs(forecast_history_hour, history_hour, max_lead_hours)
     return pairs.groupBy(F.col("lead_hours").cast("int").alias("lead_hours")).agg(*_accuracy())
 
 
+def hourly_forecast_bias_by_local_hour(forecast_history_hour: DataFrame, history_hour: DataFrame
+                                       ) -> DataFrame:
+    """Signed and absolute hourly forecast error by local hour of day of the
+    valid time: a diurnal bias shows as a mean error that moves with the
+    hour."""
+    pairs = hourly_forecast_pairs(forecast_history_hour, history_hour).where(
+        F.col("time_valid_lcl").isNotNull())
+    return pairs.groupBy(F.hour("time_valid_lcl").alias("local_hour")).agg(*_accuracy())
+
+
+def forecast_error_by_country_lead_days(pairs: DataFrame) -> DataFrame:
+    """Daily forecast accuracy per country and lead time in days: where
+    forecasts degrade fastest with lead time."""
+    return pairs.groupBy("country", F.col("lead_days").cast("int").alias("lead_days")).agg(*_accuracy())
+
+
 def current_forecast_horizon(forecast_day: DataFrame) -> DataFrame:
     """Per location: its newest current daily forecast issue and the valid
     dates that issue covers."""
@@ -511,6 +535,32 @@ FROM (SELECT *, row_number() OVER (PARTITION BY postal_code, country
 WHERE rn = 1
 """
 
+HOURLY_PAIRS_SQL = f"""
+WITH f AS (
+  SELECT *, CAST(floor((epoch_us(time_valid_utc) - epoch_us(time_init_utc)) / 3600000000.0) AS BIGINT)
+         AS lead_hours
+  FROM (SELECT DISTINCT * FROM forecast_history_hour
+        WHERE postal_code IS NOT NULL AND country IS NOT NULL AND time_valid_utc IS NOT NULL
+          AND time_init_utc IS NOT NULL AND {HOUR_TEMP} IS NOT NULL)
+)
+SELECT f.*, CAST(f.{HOUR_TEMP} AS DOUBLE) - m.t AS error
+FROM f JOIN ({MEASURED_HOURLY_SQL}) m
+  ON f.postal_code = m.postal_code AND f.country = m.country AND f.time_valid_utc = m.time_valid_utc
+WHERE m.t IS NOT NULL AND f.lead_hours BETWEEN 0 AND 168
+"""
+
+HOURLY_FORECAST_BIAS_BY_LOCAL_HOUR_SQL = f"""
+SELECT CAST(hour(time_valid_lcl) AS INTEGER) AS local_hour, COUNT(*) AS pair_count,
+       AVG(error) AS mean_error, AVG(abs(error)) AS mean_abs_error
+FROM ({HOURLY_PAIRS_SQL}) WHERE time_valid_lcl IS NOT NULL GROUP BY ALL
+"""
+
+FORECAST_ERROR_BY_COUNTRY_LEAD_DAYS_SQL = f"""
+SELECT country, lead_days, COUNT(*) AS pair_count, AVG(error) AS mean_error,
+       AVG(abs(error)) AS mean_abs_error
+FROM ({PAIRS_SQL}) GROUP BY country, lead_days
+"""
+
 HOURLY_FORECAST_ERROR_BY_LEAD_HOURS_SQL = f"""
 WITH f AS (
   SELECT *, CAST(floor((epoch_us(time_valid_utc) - epoch_us(time_init_utc)) / 3600000000.0) AS BIGINT)
