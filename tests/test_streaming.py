@@ -74,7 +74,16 @@ def test_counts_stream_resumes_without_double_counting(spark, tmp_path):
     # First run sees half of the files, then stops.
     for f in files[:2]:
         os.link(os.path.join(staged, "history_hour.parquet", f), landing / f)
-    upserts.stream_hourly_measurement_counts(spark, str(feed), **kwargs).collect()
+    first = upserts.stream_hourly_measurement_counts(spark, str(feed), **kwargs).collect()
+    # Fold the changes so far into a base; the current rows stay the same.
+    table, _ = upserts.stream_paths(spark, "hourly_measurement_counts",
+                                    upserts.table_glob(str(feed), "history_hour"), kwargs["target"], None)
+    schema = upserts.hourly_counts_state(
+        spark.read.parquet(os.path.join(staged, "history_hour.parquet"))).schema
+    assert upserts.compact(spark, table, ["country", "date_utc", "postal_code"], schema) is not None
+    compacted = upserts.hourly_counts(upserts.current_rows(spark, table, ["country", "date_utc",
+                                                                          "postal_code"], schema))
+    assert sorted(map(tuple, compacted.collect()), key=str) == sorted(map(tuple, first), key=str)
     # The rest arrives; the restarted stream resumes from its checkpoint.
     for f in files[2:]:
         os.link(os.path.join(staged, "history_hour.parquet", f), landing / f)
