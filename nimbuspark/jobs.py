@@ -85,22 +85,27 @@ def postal_codes_distinct(spark, feed_dir):
 # --- star schema -----------------------------------------------------------
 
 def dim_location(spark, feed_dir, target=None):
+    """Location dimension: a key for each staged location, stored."""
     return loads.dimension_table(spark, feed_dir, "dim_location", target)
 
 
 def dim_date(spark, feed_dir, target=None):
+    """Date dimension from the staged daily readings, stored."""
     return loads.dimension_table(spark, feed_dir, "dim_date", target)
 
 
 def dim_time(spark, feed_dir, target=None):
+    """UTC time-of-day dimension from the staged hourly readings, stored."""
     return loads.dimension_table(spark, feed_dir, "dim_time", target)
 
 
 def dim_data_type(spark, feed_dir, target=None):
+    """The two-member forecast/measurement dimension, stored."""
     return loads.dimension_table(spark, feed_dir, "dim_data_type", target)
 
 
 def dim_granularity(spark, feed_dir, target=None):
+    """The two-member day/hour dimension, stored."""
     return loads.dimension_table(spark, feed_dir, "dim_granularity", target)
 
 
@@ -108,10 +113,12 @@ dim_time_all_hours = loads.all_hours_time_dimension
 
 
 def fact_weather_day(spark, feed_dir, target=None):
+    """Daily fact, stored with dimension keys; returned with natural keys."""
     return loads.fact_table(spark, feed_dir, "fact_weather_day", target)
 
 
 def fact_weather_hour(spark, feed_dir, target=None):
+    """Hourly fact, stored with dimension keys; returned with natural keys."""
     return loads.fact_table(spark, feed_dir, "fact_weather_hour", target)
 
 
@@ -133,34 +140,42 @@ def _pairs(spark, feed_dir):
 
 
 def forecast_bias(spark, feed_dir):
+    """Overall mean signed and absolute error of daily temperature forecasts."""
     return accuracy.forecast_bias(_pairs(spark, feed_dir))
 
 
 def forecast_vs_actual_daily(spark, feed_dir):
+    """Per date: mean forecast and measured temperature and their errors."""
     return accuracy.forecast_vs_actual(_pairs(spark, feed_dir))
 
 
 def error_by_precipitation(spark, feed_dir):
+    """Forecast error on wet against dry days over all staged locations."""
     return accuracy.error_by_precipitation(_pairs(spark, feed_dir))
 
 
 def error_by_precipitation_location(spark, feed_dir):
+    """Forecast error and day counts per location on wet and dry days."""
     return accuracy.error_by_precipitation_location(_pairs(spark, feed_dir))
 
 
 def productivity_index(spark, feed_dir):
+    """Countries ranked by the work-productivity index."""
     return indices.country_index(accuracy.daily_fact(spark, feed_dir), "productivity")
 
 
 def transport_safety_index(spark, feed_dir):
+    """Countries ranked by the transport-safety index."""
     return indices.country_index(accuracy.daily_fact(spark, feed_dir), "transport_safety")
 
 
 def footfall_index(spark, feed_dir):
+    """Countries ranked by the retail-footfall index."""
     return indices.country_index(accuracy.daily_fact(spark, feed_dir), "footfall")
 
 
 def productivity_index_by_month(spark, feed_dir):
+    """Countries ranked by the productivity index within each month."""
     return indices.country_index_by_month(accuracy.daily_fact(spark, feed_dir), "productivity")
 
 
@@ -172,11 +187,13 @@ def _hourly_fact(spark, feed_dir):
 
 
 def country_hour_profile(spark, feed_dir, k: int = 4):
+    """Mean hourly temperature and humidity by UTC hour for the k best productivity countries."""
     top = indices.top_countries(accuracy.daily_fact(spark, feed_dir), "productivity", k)
     return indices.country_hour_profile(_hourly_fact(spark, feed_dir), top)
 
 
 def country_hour_profile_local(spark, feed_dir, k: int = 4):
+    """As country_hour_profile, by local hour of day."""
     top = indices.top_countries(accuracy.daily_fact(spark, feed_dir), "productivity", k)
     return indices.country_hour_profile(_hourly_fact(spark, feed_dir), top, local=True)
 
@@ -188,40 +205,48 @@ def _t(spark, feed_dir, name):
 
 
 def forecast_error_daily_all_locations(spark, feed_dir):
+    """Earliest daily forecast against the measurement, every location and date."""
     return feed_analysis.earliest_forecast_errors(_t(spark, feed_dir, "forecast_history_day"),
                                                   _t(spark, feed_dir, "history_day"))
 
 
 def forecast_error_by_lead_days(spark, feed_dir):
+    """Daily forecast accuracy by lead time in days, all locations."""
     return feed_analysis.forecast_error_by_lead_days(feed_analysis.forecast_measurement_pairs(
         _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
 
 
 def forecast_error_by_country_month(spark, feed_dir):
+    """Daily forecast bias and absolute error per country and month."""
     return feed_analysis.forecast_error_by_country_month(feed_analysis.forecast_measurement_pairs(
         _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
 
 
 def hourly_forecast_error_by_lead_hours(spark, feed_dir):
+    """Hourly forecast accuracy by lead time in hours, all locations."""
     return feed_analysis.hourly_forecast_error_by_lead_hours(
         _t(spark, feed_dir, "forecast_history_hour"), _t(spark, feed_dir, "history_hour"))
 
 
 def hourly_forecast_bias_by_local_hour(spark, feed_dir):
+    """Hourly forecast error by local hour of the valid time (diurnal bias)."""
     return feed_analysis.hourly_forecast_bias_by_local_hour(
         _t(spark, feed_dir, "forecast_history_hour"), _t(spark, feed_dir, "history_hour"))
 
 
 def forecast_error_by_country_lead_days(spark, feed_dir):
+    """Daily forecast accuracy per country and lead day."""
     return feed_analysis.forecast_error_by_country_lead_days(feed_analysis.forecast_measurement_pairs(
         _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
 
 
 def forecast_revision_spread(spark, feed_dir):
+    """How much each daily forecast moved between its first and last issue."""
     return feed_analysis.forecast_revision_spread(_t(spark, feed_dir, "forecast_history_day"))
 
 
 def location_forecast_skill(spark, feed_dir):
+    """Every location ranked by the mean absolute error of its earliest forecasts."""
     return feed_analysis.location_forecast_skill(forecast_error_daily_all_locations(spark, feed_dir))
 
 
@@ -237,71 +262,87 @@ def forecast_temperature_correction_fit(spark, feed_dir, target=None):
 
 
 def top_k_wettest_locations(spark, feed_dir, k: int = 10):
+    """The k locations with the most measured precipitation in the period."""
     return feed_analysis.top_k_wettest_locations(_t(spark, feed_dir, "history_day"), k)
 
 
 def wet_day_counts_by_location(spark, feed_dir):
+    """Wet, dry and snowy measured days per location in the period."""
     return feed_analysis.wet_day_counts_by_location(_t(spark, feed_dir, "history_day"))
 
 
 def freeze_rain_risk_days(spark, feed_dir):
+    """Per country and day, the locations at risk of icing."""
     return feed_analysis.freeze_rain_risk_days(_t(spark, feed_dir, "history_day"))
 
 
 def extreme_temperature_days(spark, feed_dir):
+    """Per country, location-days below freezing or above 95 F in the period."""
     return feed_analysis.extreme_temperature_days(_t(spark, feed_dir, "history_day"))
 
 
 def measurement_coverage_gaps(spark, feed_dir):
+    """Completeness of each location's daily series and its longest gap."""
     return feed_analysis.measurement_coverage_gaps(_t(spark, feed_dir, "history_day"))
 
 
 def location_daily_summary_from_hourly(spark, feed_dir):
+    """Daily figures per location and UTC date from hourly measurements."""
     return feed_analysis.hourly_daily_summary(_t(spark, feed_dir, "history_hour"))
 
 
 def daily_hourly_temperature_consistency(spark, feed_dir):
+    """Daily measured temperature against the mean of the hourly ones."""
     return feed_analysis.daily_hourly_temperature_consistency(
         _t(spark, feed_dir, "history_day"), _t(spark, feed_dir, "history_hour"))
 
 
 def country_daily_climate(spark, feed_dir):
+    """Per country and day: reporting locations, mean temperature and precipitation."""
     return feed_analysis.country_daily_climate(_t(spark, feed_dir, "history_day"))
 
 
 def daily_temperature_change_all_locations(spark, feed_dir):
+    """Day-over-day change of measured temperature, every location."""
     return feed_analysis.daily_temperature_change(_t(spark, feed_dir, "history_day"))
 
 
 def temperature_change_extremes(spark, feed_dir):
+    """Each location's largest day-over-day temperature swing."""
     return feed_analysis.temperature_change_extremes(
         daily_temperature_change_all_locations(spark, feed_dir))
 
 
 def current_forecast_horizon(spark, feed_dir):
+    """Each location's newest current daily forecast issue and its reach."""
     return feed_analysis.current_forecast_horizon(_t(spark, feed_dir, "forecast_day"))
 
 
 def current_forecast_latest_hour(spark, feed_dir):
+    """The newest current hourly forecast per location and valid hour."""
     return feed_analysis.current_forecast_latest_hour(_t(spark, feed_dir, "forecast_hour"))
 
 
 def hourly_conflicting_readings(spark, feed_dir):
+    """Location-hours whose hourly measurements disagree."""
     return feed_analysis.hourly_conflicting_readings(_t(spark, feed_dir, "history_hour"))
 
 
 # --- feed quality -----------------------------------------------------------
 
 def source_schema_describe(spark, feed_dir):
+    """Columns and types of each feed table, from the Parquet schemas."""
     return describe_sources(spark, Feed(spark, feed_dir), FEED_TABLES)
 
 
 def source_null_profile(spark, feed_dir):
+    """NULL counts of every column of every feed table, with row counts."""
     feed = Feed(spark, feed_dir)
     return union_all([quality.null_profile(n, feed[n]) for n in FEED_TABLES + [LOCATION_SNAPSHOT]])
 
 
 def source_duplicate_profile(spark, feed_dir):
+    """Repeated rows and conflicting natural keys of each feed table."""
     feed = Feed(spark, feed_dir)
     return union_all([quality.duplicate_profile(n, feed[n]) for n in FEED_TABLES + [LOCATION_SNAPSHOT]])
 
@@ -328,11 +369,13 @@ def source_row_validation(spark, feed_dir, target=None):
 
 
 def city_name_variants(spark, feed_dir):
+    """Locations whose city name is spelled several ways across the feed."""
     feed = Feed(spark, feed_dir)
     return quality.city_name_variants({n: feed[n] for n in ["postal_codes", *READING_TABLES]})
 
 
 def shared_postal_codes(spark, feed_dir):
+    """Postal codes used in more than one country."""
     return quality.shared_postal_codes(_t(spark, feed_dir, "postal_codes"))
 
 
@@ -377,13 +420,16 @@ def dim_date_scd0_append(spark, feed_dir, target=None,
 # --- approximate aggregates ------------------------------------------------------
 
 def approx_forecast_error_quantiles(spark, feed_dir):
+    """Approximate 10th, 50th and 90th error percentiles per lead day."""
     return approximate.approx_error_quantiles(feed_analysis.forecast_measurement_pairs(
         _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
 
 
 def approx_distinct_locations_by_country(spark, feed_dir):
+    """Approximate distinct postal codes per country in the hourly forecasts."""
     return approximate.approx_distinct_locations_by_country(_t(spark, feed_dir, "forecast_history_hour"))
 
 
 def approx_hourly_temperature_median(spark, feed_dir):
+    """Approximate median hourly temperature per country and UTC hour."""
     return approximate.approx_hourly_temperature_median(_t(spark, feed_dir, "history_hour"))
