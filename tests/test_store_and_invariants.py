@@ -103,3 +103,16 @@ def test_fact_lookups_do_not_shuffle_the_fact(spark, target):
     df = jobs.fact_weather_hour(spark, data_dir("sf0.001"), target)
     text = _plan(df)
     assert "SortMergeJoin" not in text
+
+
+def test_lookup_beyond_row_limit_stays_a_shuffle_join(spark):
+    from nimbuspark.operators.lookups import restrict_to_locations, sized_broadcast
+    readings = spark.createDataFrame(
+        [("1", "PL", 1), ("1", "EG", 2), ("2", "PL", 3), (None, "PL", 4)], "postal_code string, country string, v int")
+    locations = spark.createDataFrame([("1", "PL"), ("2", "PL"), ("3", "PL")], "postal_code string, country string")
+    small = restrict_to_locations(readings, sized_broadcast(locations, row_limit=10))
+    large = restrict_to_locations(readings, sized_broadcast(locations, row_limit=2))
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+    assert hinted(small) and not hinted(large)
+    assert sorted(r["v"] for r in small.collect()) == sorted(r["v"] for r in large.collect()) == [1, 3]
