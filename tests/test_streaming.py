@@ -92,3 +92,17 @@ def test_counts_stream_resumes_without_double_counting(spark, tmp_path):
     # A run with nothing new changes nothing.
     again = upserts.stream_hourly_measurement_counts(spark, str(feed), **kwargs)
     assert_same(rows_of(again), sql_rows(src, COUNTS_SQL))
+
+
+def test_upsert_compacts_during_the_stream(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _split_feed(spark, data_dir("odd"), feed, "forecast_history_hour", 5)
+    rows = upserts.read_feed_stream(spark, feed, "forecast_history_hour", max_files_per_trigger=1)
+    best = upserts.latest_hourly_forecasts(rows)
+    keys = ["postal_code", "country", "time_valid_utc"]
+    table = str(tmp_path / "table")
+    upserts.run_to_end(upserts.start_upsert(best, keys, table, str(tmp_path / "ck"), compact_every=2))
+    assert os.path.isdir(os.path.join(table, "base", "upto=3"))
+    got = upserts.current_rows(spark, table, keys, best.schema)
+    want = sql_rows(data_dir("odd"), upserts.STREAM_FORECAST_HISTORY_HOUR_LATEST_SQL)
+    assert_same(rows_of(got), want)
