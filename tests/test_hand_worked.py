@@ -166,3 +166,56 @@ def test_surrogate_key_separates_nulls_and_text(spark):
     neg = spark.createDataFrame([(T(2025, 1, 1, 10, 30), T(2025, 1, 1, 10))], "s timestamp_ntz, t timestamp_ntz")
     assert neg.select(whole_hours_between("s", "t")).collect()[0][0] == -1
 
+
+
+def test_two_spellings_make_two_series_rows(spark):
+    loc = table(spark, "postal_codes", [ALFA])
+    hd = table(spark, "history_day", [
+        {**ALFA, "date_valid_std": D(2025, 10, 1), "avg_temperature_air_2m_f": 50.0},
+        {**ALFA, "city_name": "ALFA", "date_valid_std": D(2025, 10, 1), "avg_temperature_air_2m_f": 52.0},
+        {**ALFA, "date_valid_std": D(2025, 10, 2), "avg_temperature_air_2m_f": 51.0}])
+    plans = staging.build_staging({"postal_codes": loc, "history_day": hd,
+                                   "forecast_history_day": table(spark, "forecast_history_day", [])})
+    fact = facts.daily_fact_rows(plans["forecast_history_day_staging"], plans["history_day_staging"])
+    got = sorted((r["date_id"], r["city_name"], r["day_temperature_change"]) for r in fact.collect())
+    # Ordered by date, then city name: 'ALFA' sorts before 'Alfa' in binary order.
+    assert got == [("20251001", "ALFA", None), ("20251001", "Alfa", Decimal("-2.0")),
+                   ("20251002", "Alfa", Decimal("1.0"))]
+
+
+def test_null_valid_date_gives_one_empty_date_member(spark):
+    loc = table(spark, "postal_codes", [ALFA])
+    hd = table(spark, "history_day", [
+        {**ALFA, "date_valid_std": None}, {**ALFA, "date_valid_std": D(2025, 10, 1)}])
+    fhd = table(spark, "forecast_history_day", [
+        {**ALFA, "date_valid_std": None, "time_init_utc": T(2025, 10, 1)}])
+    plans = staging.build_staging({"postal_codes": loc, "history_day": hd, "forecast_history_day": fhd})
+    # The measurement with no date is outside the period; the forecast is kept.
+    dates = dimensions.dim_date(plans["history_day_staging"], plans["forecast_history_day_staging"])
+    rows = sorted((tuple(r) for r in dates.collect()), key=str)
+    assert (None,) * 7 in rows and len(rows) == 2
+    fact = facts.daily_fact_rows(plans["forecast_history_day_staging"], plans["history_day_staging"])
+    assert fact.count() == 1
+
+
+def test_missing_issue_time_ranks_last(spark):
+    loc = table(spark, "postal_codes", [ALFA])
+    fd = table(spark, "forecast_day", [
+        {**ALFA, "date_valid_std": D(2026, 1, 20), "time_init_utc": None, "avg_temperature_air_2m_f": 1.0},
+        {**ALFA, "date_valid_std": D(2026, 1, 20), "time_init_utc": T(2026, 1, 12), "avg_temperature_air_2m_f": 2.0},
+        {**ALFA, "date_valid_std": D(2026, 1, 21), "time_init_utc": None, "avg_temperature_air_2m_f": 3.0}])
+    plans = staging.build_staging({"postal_codes": loc, "forecast_day": fd})
+    got = sorted((r["date_valid_std"], r["avg_temperature_air_2m_f"], r["rn"])
+                 for r in plans["forecast_day_staging"].collect())
+    assert got == [(D(2026, 1, 20), Decimal("2.0"), 1), (D(2026, 1, 21), Decimal("3.0"), 1)]
+
+
+def test_time_dimension_drops_fractions_of_seconds(spark):
+    loc = table(spark, "postal_codes", [ALFA])
+    hh = table(spark, "history_hour", [
+        {**ALFA, "time_valid_utc": T(2025, 10, 1, 9, 5, 7, 999000)},
+        {**ALFA, "time_valid_utc": T(2025, 10, 2, 9, 5, 7)}])
+    plans = staging.build_staging({"postal_codes": loc, "history_hour": hh,
+                                   "forecast_history_hour": table(spark, "forecast_history_hour", [])})
+    times = dimensions.dim_time(plans["history_hour_staging"], plans["forecast_history_hour_staging"])
+    assert [tuple(r) for r in times.collect()] == [("090507", "09:05:07", 9, 5, 7, "am")]
