@@ -172,12 +172,16 @@ def top_k_wettest_locations(history_day: DataFrame, k: int = 10, period=DEFAULT_
 
 
 def wet_day_counts_by_location(history_day: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
+    """Per location with measured precipitation in the period: measured,
+    wet and dry days (by precipitation P), snowy days (snowfall above 0, on
+    any date of the period) and total precipitation."""
     p, s = F.col(PRECIP), F.col(SNOW)
-    m = measured_in_period(history_day, period).where(p.isNotNull())
-    return m.groupBy("postal_code", "country").agg(
-        F.count(F.lit(1)).alias("measured_days"), F.count(F.when(p > 0, 1)).alias("wet_days"),
+    m = measured_in_period(history_day, period)
+    counts = m.groupBy("postal_code", "country").agg(
+        F.count(p).alias("measured_days"), F.count(F.when(p > 0, 1)).alias("wet_days"),
         F.count(F.when(p == 0, 1)).alias("dry_days"), F.count(F.when(s > 0, 1)).alias("snow_days"),
         F.sum(p).alias("total_precipitation_in"))
+    return counts.where(F.col("measured_days") > 0)
 
 
 def freeze_rain_risk_days(history_day: DataFrame) -> DataFrame:
@@ -451,10 +455,10 @@ ORDER BY total DESC, country, postal_code LIMIT 10
 """
 
 WET_DAY_COUNTS_BY_LOCATION_SQL = f"""
-SELECT postal_code, country, COUNT(*) AS measured_days, COUNT(CASE WHEN p > 0 THEN 1 END) AS wet_days,
+SELECT postal_code, country, COUNT(p) AS measured_days, COUNT(CASE WHEN p > 0 THEN 1 END) AS wet_days,
        COUNT(CASE WHEN p = 0 THEN 1 END) AS dry_days, COUNT(CASE WHEN s > 0 THEN 1 END) AS snow_days,
        SUM(p) AS total_precipitation_in
-FROM ({MEASURED_IN_PERIOD_SQL}) WHERE p IS NOT NULL GROUP BY postal_code, country
+FROM ({MEASURED_IN_PERIOD_SQL}) GROUP BY postal_code, country HAVING COUNT(p) > 0
 """
 
 FREEZE_RAIN_RISK_DAYS_SQL = f"""
