@@ -202,11 +202,15 @@ def extreme_temperature_days(history_day: DataFrame, period=DEFAULT_PERIOD) -> D
 
 
 def country_daily_climate(history_day: DataFrame) -> DataFrame:
-    m = measured_daily(history_day, (TEMP, PRECIP)).where(
-        F.col("date_valid_std").isNotNull() & F.col(TEMP).isNotNull())
-    return m.groupBy("country", "date_valid_std").agg(
-        F.count(F.lit(1)).alias("location_count"), F.avg(TEMP).alias("mean_temperature_f"),
-        F.avg(PRECIP).alias("mean_precipitation_in"))
+    """Per country and date with a measured temperature: locations with one,
+    their mean temperature, and the mean precipitation of the locations that
+    measured precipitation."""
+    t, p = F.col(TEMP), F.col(PRECIP)
+    m = measured_daily(history_day, (TEMP, PRECIP)).where(F.col("date_valid_std").isNotNull())
+    per_day = m.groupBy("country", "date_valid_std").agg(
+        F.count(t).alias("location_count"), F.avg(t).alias("mean_temperature_f"),
+        F.avg(p).alias("mean_precipitation_in"))
+    return per_day.where(F.col("location_count") > 0)
 
 
 def measurement_coverage_gaps(history_day: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
@@ -476,10 +480,10 @@ FROM ({MEASURED_IN_PERIOD_SQL}) WHERE t IS NOT NULL GROUP BY country
 """
 
 COUNTRY_DAILY_CLIMATE_SQL = f"""
-SELECT country, date_valid_std, COUNT(*) AS location_count, AVG(t) AS mean_temperature_f,
+SELECT country, date_valid_std, COUNT(t) AS location_count, AVG(t) AS mean_temperature_f,
        AVG(p) AS mean_precipitation_in
-FROM ({MEASURED_DAILY_SQL}) WHERE t IS NOT NULL AND date_valid_std IS NOT NULL
-GROUP BY country, date_valid_std
+FROM ({MEASURED_DAILY_SQL}) WHERE date_valid_std IS NOT NULL
+GROUP BY country, date_valid_std HAVING COUNT(t) > 0
 """
 
 MEASUREMENT_COVERAGE_GAPS_SQL = f"""
