@@ -1,6 +1,8 @@
 """Build publishing, star-schema key integrity, reruns, dimension
 maintenance, ranking, and the shape of the physical plans."""
 
+import contextlib
+import io
 import random
 
 from pyspark.sql import Window
@@ -86,8 +88,12 @@ def test_global_rank_matches_a_single_partition_window(spark):
     assert got == want
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode="formatted"):
+    """The text ``explain`` prints for ``df``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
 
 
 def test_staging_plan_is_native_and_pushed_down(spark):
@@ -113,6 +119,6 @@ def test_lookup_beyond_row_limit_stays_a_shuffle_join(spark):
     small = restrict_to_locations(readings, sized_broadcast(locations, row_limit=10))
     large = restrict_to_locations(readings, sized_broadcast(locations, row_limit=2))
     def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+        return "strategy=broadcast" in _plan(df, "extended")
     assert hinted(small) and not hinted(large)
     assert sorted(r["v"] for r in small.collect()) == sorted(r["v"] for r in large.collect()) == [1, 3]
