@@ -174,6 +174,12 @@ def footfall_index(spark, feed_dir):
     return indices.country_index(accuracy.daily_fact(spark, feed_dir), "footfall")
 
 
+def productivity_index_as_published(spark, feed_dir):
+    """The productivity, transport-safety and footfall indices per country
+    beside the values the weather write-up published for them."""
+    return indices.indices_against_published(accuracy.daily_fact(spark, feed_dir))
+
+
 def productivity_index_by_month(spark, feed_dir):
     """Countries ranked by the productivity index within each month."""
     return indices.country_index_by_month(accuracy.daily_fact(spark, feed_dir), "productivity")

@@ -124,6 +124,54 @@ def country_hour_profile(hourly_fact: DataFrame, countries: DataFrame, local: bo
         F.count(F.lit(1)).alias("reading_count"))
 
 
+# Index values per country as published with the charts of the weather
+# write-up (Q4 2025), in the order its text gives them.  Countries it does
+# not mention are absent.
+PUBLISHED_INDICES = [
+    ("productivity", "EG", 87), ("productivity", "AU", 85), ("productivity", "SE", 64),
+    ("productivity", "PL", 67),
+    ("transport_safety", "EG", 98), ("transport_safety", "IT", 94), ("transport_safety", "AU", 94),
+    ("transport_safety", "SE", 88), ("transport_safety", "PL", 88),
+    ("footfall", "EG", 90), ("footfall", "AU", 91), ("footfall", "FR", 78), ("footfall", "IT", 75),
+    ("footfall", "SE", 63), ("footfall", "PL", 63),
+]
+
+
+def all_country_indices(fact: DataFrame) -> DataFrame:
+    """The three indices per country in one aggregation pass: ``index_name,
+    country, rank, index, day_count``.  Each row is scored for every index
+    whose inputs it has; ranks restart per index (one small window
+    partition per index, one row per country)."""
+    rows = fact.where(F.col("data_type") == "measurement")
+    scores = []
+    for name, (penalty, inputs) in PENALTIES.items():
+        known = F.lit(True)
+        for c in inputs:
+            known = known & F.col(c).isNotNull()
+        score = F.least(F.lit(100.0), F.greatest(F.lit(0.0), 100.0 - penalty()))
+        scores.append(F.when(known, score).alias(name))
+    scored = rows.select("country", *scores)
+    per_country = scored.groupBy("country").agg(*[
+        F.struct(F.avg(name).alias("index"), F.count(name).alias("day_count")).alias(name)
+        for name in PENALTIES])
+    long = per_country.unpivot(["country"], list(PENALTIES), "index_name", "v").select(
+        "index_name", "country", F.col("v.index").alias("index"), F.col("v.day_count").alias("day_count"))
+    long = long.where(F.col("day_count") > 0)
+    window = Window.partitionBy("index_name").orderBy(*_best_first())
+    return long.withColumn("rank", F.row_number().over(window))
+
+
+def indices_against_published(fact: DataFrame) -> DataFrame:
+    """Our three indices per country next to the values published with the
+    write-up (which gives no formulas), and their difference.  Countries on
+    either side appear; the published table is fifteen literal rows."""
+    spark = fact.sparkSession
+    published = spark.createDataFrame(PUBLISHED_INDICES, "index_name string, country string, published_index int")
+    both = all_country_indices(fact).join(F.broadcast(published), ["index_name", "country"], "full_outer")
+    return both.select("index_name", "country", "rank", "index", "day_count", "published_index",
+                       (F.col("index") - F.col("published_index")).alias("difference"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), written independently to test the plans.
 # ---------------------------------------------------------------------------
@@ -199,3 +247,20 @@ GROUP BY ALL
 
 COUNTRY_HOUR_PROFILE_SQL = country_hour_profile_sql(False)
 COUNTRY_HOUR_PROFILE_LOCAL_SQL = country_hour_profile_sql(True)
+
+
+def _published_sql() -> str:
+    values = ", ".join(f"('{n}', '{c}', {v})" for n, c, v in PUBLISHED_INDICES)
+    computed = "\nUNION ALL ".join(
+        f"SELECT '{name}' AS index_name, country, rank, \"index\", day_count FROM ({country_index_sql(name)})"
+        for name in PENALTIES)
+    return f"""
+WITH ours AS ({computed}),
+published(index_name, country, published_index) AS (VALUES {values})
+SELECT coalesce(o.index_name, p.index_name) AS index_name, coalesce(o.country, p.country) AS country,
+       o.rank, o."index", o.day_count, p.published_index, o."index" - p.published_index AS difference
+FROM ours o FULL OUTER JOIN published p ON o.index_name = p.index_name AND o.country = p.country
+"""
+
+
+PRODUCTIVITY_INDEX_AS_PUBLISHED_SQL = _published_sql()

@@ -31,6 +31,7 @@ ORACLE_SQL = {
     "transport_safety_index": indices.TRANSPORT_SAFETY_INDEX_SQL,
     "footfall_index": indices.FOOTFALL_INDEX_SQL,
     "productivity_index_by_month": indices.PRODUCTIVITY_INDEX_BY_MONTH_SQL,
+    "productivity_index_as_published": indices.PRODUCTIVITY_INDEX_AS_PUBLISHED_SQL,
     "country_hour_profile": indices.COUNTRY_HOUR_PROFILE_SQL,
     "country_hour_profile_local": indices.COUNTRY_HOUR_PROFILE_LOCAL_SQL,
     "forecast_error_daily_all_locations": feed_analysis.FORECAST_ERROR_DAILY_ALL_LOCATIONS_SQL,
