@@ -6,7 +6,7 @@ module only names them by job."""
 from nimbuspark.plans import accuracy, dimensions, facts, feed_analysis, indices, loads, quality, scd, staging
 from nimbuspark.streaming import upserts
 
-ORACLE_SQL = {
+REFERENCE_SQL = {
     **staging.STAGING_SQL,
     "forecast_history_day_latest_issue": staging.FORECAST_HISTORY_DAY_LATEST_ISSUE_SQL,
     "postal_codes_distinct": quality.POSTAL_CODES_DISTINCT_SQL,

@@ -5,17 +5,17 @@ repeated rows and repeated keys."""
 import pytest
 
 from nimbuspark import jobs
-from nimbuspark.reference_sql import ORACLE_SQL
+from nimbuspark.reference_sql import REFERENCE_SQL
 from tests.conftest import data_dir
-from tests.oracle import check_against_sql
+from tests.sql_check import check_against_sql
 
 # Jobs that return one row per stored table with its row count.
 COUNT_JOBS = {"staging_load", "star_schema_load", "warehouse_full_load"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_job_matches_reference_sql(spark, folder, name):
     feed_dir = data_dir(folder)
     df = getattr(jobs, name)(spark, feed_dir)
-    check_against_sql(df, feed_dir, ORACLE_SQL[name])
+    check_against_sql(df, feed_dir, REFERENCE_SQL[name])

@@ -8,7 +8,7 @@ import pytest
 from nimbuspark import jobs
 from nimbuspark.plans.feed_analysis import PAIRS_SQL
 from tests.conftest import data_dir
-from tests.oracle import duck
+from tests.sql_check import duck
 
 
 def _within_rank(values, estimate, q, tol=0.01):

@@ -4,7 +4,7 @@ from nimbuspark.plans import staging
 from nimbuspark.plans.loads import staged_table, staging_row_counts
 from nimbuspark.sources.feed import Feed
 from tests.conftest import data_dir
-from tests.oracle import check_against_sql, sql_rows
+from tests.sql_check import check_against_sql, sql_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

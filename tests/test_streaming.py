@@ -11,7 +11,7 @@ from nimbuspark.plans import staging
 from nimbuspark.streaming import upserts
 from nimbuspark.sources.feed import Feed
 from tests.conftest import data_dir
-from tests.oracle import rows_of, sql_rows, assert_same
+from tests.sql_check import rows_of, sql_rows, assert_same
 
 
 def _split_feed(spark, src_dir, dst_dir, name, parts):
