@@ -210,6 +210,37 @@ def _t(spark, feed_dir, name):
     return Feed(spark, feed_dir)[name]
 
 
+def _measured(spark, feed_dir):
+    """Measured daily values of every location and date (lazy)."""
+    return feed_analysis.measured_daily(_t(spark, feed_dir, "history_day"), CLIMATE_MEASURES)
+
+
+# Daily measures the climate reports read.
+CLIMATE_MEASURES = ("avg_temperature_air_2m_f", "tot_precipitation_in", "tot_snowfall_in")
+
+
+def daily_climate_reports(spark, feed_dir, target=None):
+    """Settle the measured daily values of the whole feed once, store them,
+    and derive every daily climate report from the stored table: the
+    wettest locations, wet/dry/snow day counts, icing risk, temperature
+    extremes, country climate, and day-over-day changes with their largest
+    swings.  Returns the row count of each stored table."""
+    feed = Feed(spark, feed_dir)
+    build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    measured = build.write("measured_daily", feed_analysis.measured_daily(feed["history_day"], CLIMATE_MEASURES))
+    stored = build.write_all({
+        "top_k_wettest_locations": feed_analysis.top_k_wettest_locations(measured),
+        "wet_day_counts_by_location": feed_analysis.wet_day_counts_by_location(measured),
+        "freeze_rain_risk_days": feed_analysis.freeze_rain_risk_days(measured),
+        "extreme_temperature_days": feed_analysis.extreme_temperature_days(measured),
+        "country_daily_climate": feed_analysis.country_daily_climate(measured),
+        "daily_temperature_change_all_locations": feed_analysis.daily_temperature_change(measured),
+    })
+    build.write("temperature_change_extremes",
+                feed_analysis.temperature_change_extremes(stored["daily_temperature_change_all_locations"]))
+    return build.publish()
+
+
 def forecast_error_daily_all_locations(spark, feed_dir):
     """Earliest daily forecast against the measurement, every location and date."""
     return feed_analysis.earliest_forecast_errors(_t(spark, feed_dir, "forecast_history_day"),
@@ -269,22 +300,22 @@ def forecast_temperature_correction_fit(spark, feed_dir, target=None):
 
 def top_k_wettest_locations(spark, feed_dir, k: int = 10):
     """The k locations with the most measured precipitation in the period."""
-    return feed_analysis.top_k_wettest_locations(_t(spark, feed_dir, "history_day"), k)
+    return feed_analysis.top_k_wettest_locations(_measured(spark, feed_dir), k)
 
 
 def wet_day_counts_by_location(spark, feed_dir):
     """Wet, dry and snowy measured days per location in the period."""
-    return feed_analysis.wet_day_counts_by_location(_t(spark, feed_dir, "history_day"))
+    return feed_analysis.wet_day_counts_by_location(_measured(spark, feed_dir))
 
 
 def freeze_rain_risk_days(spark, feed_dir):
     """Per country and day, the locations at risk of icing."""
-    return feed_analysis.freeze_rain_risk_days(_t(spark, feed_dir, "history_day"))
+    return feed_analysis.freeze_rain_risk_days(_measured(spark, feed_dir))
 
 
 def extreme_temperature_days(spark, feed_dir):
     """Per country, location-days below freezing or above 95 F in the period."""
-    return feed_analysis.extreme_temperature_days(_t(spark, feed_dir, "history_day"))
+    return feed_analysis.extreme_temperature_days(_measured(spark, feed_dir))
 
 
 def measurement_coverage_gaps(spark, feed_dir):
@@ -305,12 +336,12 @@ def daily_hourly_temperature_consistency(spark, feed_dir):
 
 def country_daily_climate(spark, feed_dir):
     """Per country and day: reporting locations, mean temperature and precipitation."""
-    return feed_analysis.country_daily_climate(_t(spark, feed_dir, "history_day"))
+    return feed_analysis.country_daily_climate(_measured(spark, feed_dir))
 
 
 def daily_temperature_change_all_locations(spark, feed_dir):
     """Day-over-day change of measured temperature, every location."""
-    return feed_analysis.daily_temperature_change(_t(spark, feed_dir, "history_day"))
+    return feed_analysis.daily_temperature_change(_measured(spark, feed_dir))
 
 
 def temperature_change_extremes(spark, feed_dir):

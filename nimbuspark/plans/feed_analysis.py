@@ -155,14 +155,16 @@ def forecast_revision_spread(forecast_history_day: DataFrame) -> DataFrame:
         (-F.col("last.neg_t") - F.col("first.t")).alias("revision"))
 
 
-def measured_in_period(history_day: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
-    return measured_daily(filter_period(history_day, "date_valid_std", period), (TEMP, PRECIP, SNOW))
+def in_period(measured: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
+    """Measured values (see :func:`measured_daily`) of dates in ``period``;
+    on a lazy plan the filter reaches the feed scan."""
+    return filter_period(measured, "date_valid_std", period)
 
 
-def top_k_wettest_locations(history_day: DataFrame, k: int = 10, period=DEFAULT_PERIOD) -> DataFrame:
+def top_k_wettest_locations(measured: DataFrame, k: int = 10, period=DEFAULT_PERIOD) -> DataFrame:
     """The ``k`` locations with the most measured precipitation in the
-    period (a top-k report)."""
-    m = measured_in_period(history_day, period).where(F.col(PRECIP).isNotNull())
+    period (a top-k report), from measured daily values."""
+    m = in_period(measured, period).where(F.col(PRECIP).isNotNull())
     totals = m.groupBy(*LOCATION).agg(F.sum(PRECIP).alias("total_precipitation_in"),
                                       F.count(F.when(F.col(PRECIP) > 0, 1)).alias("wet_days"))
     order = [F.col("total_precipitation_in").desc(), F.col("country").asc(), F.col("postal_code").asc()]
@@ -171,12 +173,12 @@ def top_k_wettest_locations(history_day: DataFrame, k: int = 10, period=DEFAULT_
                       "country", "total_precipitation_in", "wet_days")
 
 
-def wet_day_counts_by_location(history_day: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
+def wet_day_counts_by_location(measured: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
     """Per location with measured precipitation in the period: measured,
     wet and dry days (by precipitation P), snowy days (snowfall above 0, on
     any date of the period) and total precipitation."""
     p, s = F.col(PRECIP), F.col(SNOW)
-    m = measured_in_period(history_day, period)
+    m = in_period(measured, period)
     counts = m.groupBy("postal_code", "country").agg(
         F.count(p).alias("measured_days"), F.count(F.when(p > 0, 1)).alias("wet_days"),
         F.count(F.when(p == 0, 1)).alias("dry_days"), F.count(F.when(s > 0, 1)).alias("snow_days"),
@@ -184,29 +186,33 @@ def wet_day_counts_by_location(history_day: DataFrame, period=DEFAULT_PERIOD) ->
     return counts.where(F.col("measured_days") > 0)
 
 
-def freeze_rain_risk_days(history_day: DataFrame) -> DataFrame:
+def freeze_rain_risk_days(measured: DataFrame) -> DataFrame:
+    """Per country and date: locations with temperature, precipitation and
+    snowfall measured, and those at risk of icing."""
     t, p, s = F.col(TEMP), F.col(PRECIP), F.col(SNOW)
-    m = measured_daily(history_day, (TEMP, PRECIP, SNOW)).where(
+    m = measured.where(
         t.isNotNull() & p.isNotNull() & s.isNotNull() & F.col("date_valid_std").isNotNull())
     return m.groupBy("country", "date_valid_std").agg(
         F.count(F.lit(1)).alias("measured_locations"),
         F.count(F.when((t <= 32) & ((p > 0) | (s > 0)), 1)).alias("risk_locations"))
 
 
-def extreme_temperature_days(history_day: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
+def extreme_temperature_days(measured: DataFrame, period=DEFAULT_PERIOD) -> DataFrame:
+    """Per country: measured location-days in the period, and those below
+    freezing or above 95 F."""
     t = F.col(TEMP)
-    m = measured_in_period(history_day, period).where(t.isNotNull())
+    m = in_period(measured, period).where(t.isNotNull())
     return m.groupBy("country").agg(F.count(F.lit(1)).alias("location_days"),
                                     F.count(F.when(t < 32, 1)).alias("cold_days"),
                                     F.count(F.when(t > 95, 1)).alias("hot_days"))
 
 
-def country_daily_climate(history_day: DataFrame) -> DataFrame:
+def country_daily_climate(measured: DataFrame) -> DataFrame:
     """Per country and date with a measured temperature: locations with one,
     their mean temperature, and the mean precipitation of the locations that
     measured precipitation."""
     t, p = F.col(TEMP), F.col(PRECIP)
-    m = measured_daily(history_day, (TEMP, PRECIP)).where(F.col("date_valid_std").isNotNull())
+    m = measured.where(F.col("date_valid_std").isNotNull())
     per_day = m.groupBy("country", "date_valid_std").agg(
         F.count(t).alias("location_count"), F.avg(t).alias("mean_temperature_f"),
         F.avg(p).alias("mean_precipitation_in"))
@@ -264,11 +270,11 @@ def daily_hourly_temperature_consistency(history_day: DataFrame, history_hour: D
                          .alias("difference"))
 
 
-def daily_temperature_change(history_day: DataFrame) -> DataFrame:
+def daily_temperature_change(measured: DataFrame) -> DataFrame:
     """Per location, its dates with a measured temperature in order, with
     the change from the previous such date (gaps skipped, not filled).  A
     window partition is one location's series: at most one row per date."""
-    m = (measured_daily(history_day, (TEMP,))
+    m = (measured
          .where(F.col(TEMP).isNotNull() & F.col("date_valid_std").isNotNull())
          .select(*LOCATION, "date_valid_std", F.col(TEMP).alias("temperature_f")))
     w = Window.partitionBy(*LOCATION).orderBy("date_valid_std")
@@ -637,3 +643,21 @@ SELECT fit.country, fit.pair_count, fit.intercept, fit.slope,
 FROM fit JOIN e ON e.country = fit.country
 GROUP BY fit.country, fit.pair_count, fit.intercept, fit.slope
 """
+
+
+def _daily_climate_reports_sql() -> str:
+    tables = {
+        "measured_daily": MEASURED_DAILY_SQL,
+        "top_k_wettest_locations": TOP_K_WETTEST_LOCATIONS_SQL,
+        "wet_day_counts_by_location": WET_DAY_COUNTS_BY_LOCATION_SQL,
+        "freeze_rain_risk_days": FREEZE_RAIN_RISK_DAYS_SQL,
+        "extreme_temperature_days": EXTREME_TEMPERATURE_DAYS_SQL,
+        "country_daily_climate": COUNTRY_DAILY_CLIMATE_SQL,
+        "daily_temperature_change_all_locations": DAILY_TEMPERATURE_CHANGE_ALL_LOCATIONS_SQL,
+        "temperature_change_extremes": TEMPERATURE_CHANGE_EXTREMES_SQL,
+    }
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})"
+                               for name, sql in tables.items())
+
+
+DAILY_CLIMATE_REPORTS_SQL = _daily_climate_reports_sql()

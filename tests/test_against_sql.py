@@ -19,3 +19,13 @@ def test_job_matches_reference_sql(spark, folder, name):
     feed_dir = data_dir(folder)
     df = getattr(jobs, name)(spark, feed_dir)
     check_against_sql(df, feed_dir, REFERENCE_SQL[name])
+
+
+def test_stored_climate_reports_match_reference_sql(spark, target):
+    from nimbuspark.sources.store import TableStore
+    feed_dir = data_dir("odd")
+    counts = dict(jobs.daily_climate_reports(spark, feed_dir, target).collect())
+    store = TableStore(spark, target)
+    for name in counts:
+        if name in REFERENCE_SQL:
+            check_against_sql(store.read(name), feed_dir, REFERENCE_SQL[name])
