@@ -470,3 +470,33 @@ def approx_distinct_locations_by_country(spark, feed_dir):
 def approx_hourly_temperature_median(spark, feed_dir):
     """Approximate median hourly temperature per country and UTC hour."""
     return approximate.approx_hourly_temperature_median(_t(spark, feed_dir, "history_hour"))
+
+
+def forecast_accuracy_reports(spark, feed_dir, target=None):
+    """Pair every daily and every hourly forecast with its measurement once,
+    store the two pair tables, and derive every accuracy report from them:
+    by lead time, by country and month, by country and lead day, error
+    percentiles, the earliest forecast per location and date with the
+    location ranking and per-country corrections, and the hourly reports by
+    lead hour and local hour.  Returns the row count of each stored table."""
+    feed = Feed(spark, feed_dir)
+    build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    pairs = build.write("daily_forecast_pairs", feed_analysis.forecast_measurement_pairs(
+        feed["forecast_history_day"], feed["history_day"]))
+    hourly = build.write("hourly_forecast_pairs", feed_analysis.hourly_forecast_pairs(
+        feed["forecast_history_hour"], feed["history_hour"]))
+    stored = build.write_all({
+        "forecast_error_by_lead_days": feed_analysis.forecast_error_by_lead_days(pairs),
+        "forecast_error_by_country_month": feed_analysis.forecast_error_by_country_month(pairs),
+        "forecast_error_by_country_lead_days": feed_analysis.forecast_error_by_country_lead_days(pairs),
+        "approx_forecast_error_quantiles": approximate.approx_error_quantiles(pairs),
+        "forecast_error_daily_all_locations": feed_analysis.earliest_pair_errors(pairs),
+        "hourly_forecast_error_by_lead_hours": feed_analysis.hourly_forecast_error_by_lead_hours_from_pairs(hourly),
+        "hourly_forecast_bias_by_local_hour": feed_analysis.hourly_forecast_bias_by_local_hour_from_pairs(hourly),
+    })
+    errors = stored["forecast_error_daily_all_locations"]
+    build.write_all({
+        "location_forecast_skill": feed_analysis.location_forecast_skill(errors),
+        "forecast_temperature_correction": feed_analysis.forecast_temperature_correction(errors),
+    })
+    return build.publish()

@@ -95,7 +95,11 @@ def forecast_error_by_country_month(pairs: DataFrame) -> DataFrame:
 def earliest_forecast_errors(forecast_history_day: DataFrame, history_day: DataFrame) -> DataFrame:
     """Per location and date: the earliest-issued forecast (ties: lowest
     temperature) against the measured temperature."""
-    pairs = forecast_measurement_pairs(forecast_history_day, history_day)
+    return earliest_pair_errors(forecast_measurement_pairs(forecast_history_day, history_day))
+
+
+def earliest_pair_errors(pairs: DataFrame) -> DataFrame:
+    """:func:`earliest_forecast_errors` from forecast-measurement pairs."""
     first = pairs.groupBy(*LOCATION, "date_valid_std").agg(
         F.min(F.struct("time_init_utc", "forecast", "measured")).alias("f"))
     return first.select(
@@ -317,7 +321,12 @@ def hourly_forecast_pairs(forecast_history_hour: DataFrame, history_hour: DataFr
 
 def hourly_forecast_error_by_lead_hours(forecast_history_hour: DataFrame, history_hour: DataFrame,
                                         max_lead_hours: int = 168) -> DataFrame:
-    pairs = hourly_forecast_pairs(forecast_history_hour, history_hour, max_lead_hours)
+    """Hourly forecast accuracy per lead time in whole hours."""
+    return hourly_forecast_error_by_lead_hours_from_pairs(
+        hourly_forecast_pairs(forecast_history_hour, history_hour, max_lead_hours))
+
+
+def hourly_forecast_error_by_lead_hours_from_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("lead_hours").cast("int").alias("lead_hours")).agg(*_accuracy())
 
 
@@ -326,9 +335,12 @@ def hourly_forecast_bias_by_local_hour(forecast_history_hour: DataFrame, history
     """Signed and absolute hourly forecast error by local hour of day of the
     valid time: a diurnal bias shows as a mean error that moves with the
     hour."""
-    pairs = hourly_forecast_pairs(forecast_history_hour, history_hour).where(
-        F.col("time_valid_lcl").isNotNull())
-    return pairs.groupBy(F.hour("time_valid_lcl").alias("local_hour")).agg(*_accuracy())
+    return hourly_forecast_bias_by_local_hour_from_pairs(hourly_forecast_pairs(forecast_history_hour, history_hour))
+
+
+def hourly_forecast_bias_by_local_hour_from_pairs(pairs: DataFrame) -> DataFrame:
+    rows = pairs.where(F.col("time_valid_lcl").isNotNull())
+    return rows.groupBy(F.hour("time_valid_lcl").alias("local_hour")).agg(*_accuracy())
 
 
 def forecast_error_by_country_lead_days(pairs: DataFrame) -> DataFrame:
@@ -661,3 +673,24 @@ def _daily_climate_reports_sql() -> str:
 
 
 DAILY_CLIMATE_REPORTS_SQL = _daily_climate_reports_sql()
+
+
+def _forecast_accuracy_reports_sql() -> str:
+    tables = {
+        "daily_forecast_pairs": PAIRS_SQL,
+        "hourly_forecast_pairs": HOURLY_PAIRS_SQL,
+        "forecast_error_by_lead_days": FORECAST_ERROR_BY_LEAD_DAYS_SQL,
+        "forecast_error_by_country_month": FORECAST_ERROR_BY_COUNTRY_MONTH_SQL,
+        "forecast_error_by_country_lead_days": FORECAST_ERROR_BY_COUNTRY_LEAD_DAYS_SQL,
+        "approx_forecast_error_quantiles": "SELECT DISTINCT lead_days FROM (" + PAIRS_SQL + ")",
+        "forecast_error_daily_all_locations": FORECAST_ERROR_DAILY_ALL_LOCATIONS_SQL,
+        "hourly_forecast_error_by_lead_hours": HOURLY_FORECAST_ERROR_BY_LEAD_HOURS_SQL,
+        "hourly_forecast_bias_by_local_hour": HOURLY_FORECAST_BIAS_BY_LOCAL_HOUR_SQL,
+        "location_forecast_skill": LOCATION_FORECAST_SKILL_SQL,
+        "forecast_temperature_correction": FORECAST_TEMPERATURE_CORRECTION_FIT_SQL,
+    }
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM ({sql})"
+                               for name, sql in tables.items())
+
+
+FORECAST_ACCURACY_REPORTS_SQL = _forecast_accuracy_reports_sql()

@@ -29,3 +29,18 @@ def test_stored_climate_reports_match_reference_sql(spark, target):
     for name in counts:
         if name in REFERENCE_SQL:
             check_against_sql(store.read(name), feed_dir, REFERENCE_SQL[name])
+
+
+def test_stored_accuracy_reports_match_reference_sql(spark, target):
+    from nimbuspark.sources.store import TableStore
+    feed_dir = data_dir("odd")
+    counts = dict(jobs.forecast_accuracy_reports(spark, feed_dir, target).collect())
+    store = TableStore(spark, target)
+    sql_names = {"forecast_temperature_correction": "forecast_temperature_correction_fit"}
+    checked = 0
+    for name in counts:
+        sql_name = sql_names.get(name, name)
+        if sql_name in REFERENCE_SQL:
+            check_against_sql(store.read(name), feed_dir, REFERENCE_SQL[sql_name])
+            checked += 1
+    assert checked == 8
