@@ -1,12 +1,13 @@
-"""Stored warehouse tables, replaced a whole build at a time.
+"""Stored warehouse tables, replaced a build at a time.
 
 A load writes every table of a build into its own folder,
 ``<root>/data/<table>/<build_id>``, and only then publishes the build by
 writing a small manifest, ``<root>/manifests/<build_id>``, naming its tables
 and their row counts.  Readers take each table from the newest published
-build that contains it.  A load that stops part way therefore leaves the
-previous build in place, and running it again produces a complete new build:
-the visible warehouse never mixes tables of two loads of the same build.
+build that contains it.  Publishing replaces all tables of a build in one
+step; tables a build does not contain keep their last published version.
+A load that stops part way publishes nothing, so the previous tables stay
+visible, and running it again produces a complete new build.
 
 Nothing is deleted: superseded builds stay on storage until an operator's
 retention job removes them.
