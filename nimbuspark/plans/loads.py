@@ -28,10 +28,6 @@ from nimbuspark.session import warehouse_root
 from nimbuspark.sources.feed import Feed, union_all
 from nimbuspark.sources.store import Build, TableStore
 
-DIMENSION_TABLES = ["dim_location", "dim_date", "dim_time", "dim_data_type", "dim_granularity"]
-FACT_TABLES = ["fact_weather_day", "fact_weather_hour"]
-STAR_TABLES = DIMENSION_TABLES + FACT_TABLES
-
 
 def _store(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, target or warehouse_root(spark))
