@@ -277,6 +277,18 @@ def forecast_error_by_country_lead_days(spark, feed_dir):
         _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day")))
 
 
+def feels_like_gap_by_country_month(spark, feed_dir):
+    """Mean gap between feels-like and air temperature per country and month."""
+    return feed_analysis.feels_like_gap_by_country_month(feed_analysis.measured_daily(
+        _t(spark, feed_dir, "history_day"), (feed_analysis.TEMP, feed_analysis.FEELS)))
+
+
+def forecast_precipitation_hit_rate(spark, feed_dir):
+    """How often daily forecasts got wet against dry right, per lead day."""
+    return feed_analysis.forecast_precipitation_hit_rate(_t(spark, feed_dir, "forecast_history_day"),
+                                                         _t(spark, feed_dir, "history_day"))
+
+
 def forecast_revision_spread(spark, feed_dir):
     """How much each daily forecast moved between its first and last issue."""
     return feed_analysis.forecast_revision_spread(_t(spark, feed_dir, "forecast_history_day"))

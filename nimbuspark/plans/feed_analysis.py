@@ -349,6 +349,41 @@ def forecast_error_by_country_lead_days(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("country", F.col("lead_days").cast("int").alias("lead_days")).agg(*_accuracy())
 
 
+FEELS = "avg_temperature_feelslike_2m_f"
+
+
+def feels_like_gap_by_country_month(measured: DataFrame) -> DataFrame:
+    """Per country, year and month: location-days with both a measured air
+    and feels-like temperature, and the mean and mean absolute gap
+    (feels-like minus air), from measured daily values."""
+    t, fl = F.col(TEMP), F.col(FEELS)
+    both = measured.where(t.isNotNull() & fl.isNotNull() & F.col("date_valid_std").isNotNull())
+    return both.groupBy("country", F.year("date_valid_std").alias("year"),
+                        F.month("date_valid_std").alias("month")).agg(
+        F.count(F.lit(1)).alias("day_count"), F.avg(fl - t).alias("mean_gap_f"),
+        F.avg(F.abs(fl - t)).alias("mean_abs_gap_f"))
+
+
+def forecast_precipitation_hit_rate(forecast_history_day: DataFrame, history_day: DataFrame) -> DataFrame:
+    """Per lead time in days: how often a daily forecast got wet (precipitation
+    above 0) against dry right, over distinct forecasts issued no later than
+    their valid date whose location and date have a measured precipitation."""
+    measured = (measured_daily(history_day, (PRECIP,)).where(F.col(PRECIP).isNotNull())
+                .select(*LOCATION, "date_valid_std", (F.col(PRECIP) > 0).alias("measured_wet")))
+    rows = _located(forecast_history_day).where(
+        F.col("date_valid_std").isNotNull() & F.col("time_init_utc").isNotNull()
+        & F.col(PRECIP).isNotNull()).distinct()
+    lead = F.datediff("date_valid_std", F.col("time_init_utc").cast("date"))
+    forecasts = (rows.withColumn("lead_days", lead).where(F.col("lead_days") >= 0)
+                 .select(*LOCATION, "date_valid_std", "lead_days", (F.col(PRECIP) > 0).alias("forecast_wet")))
+    pairs = forecasts.join(measured, [*LOCATION, "date_valid_std"])
+    fw, mw = F.col("forecast_wet"), F.col("measured_wet")
+    per_lead = pairs.groupBy(F.col("lead_days").cast("int").alias("lead_days")).agg(
+        F.count(F.lit(1)).alias("pair_count"), F.count(F.when(fw == mw, 1)).alias("hits"),
+        F.count(F.when(fw & ~mw, 1)).alias("false_alarms"), F.count(F.when(~fw & mw, 1)).alias("misses"))
+    return per_lead.withColumn("hit_rate", F.col("hits") / F.col("pair_count"))
+
+
 def current_forecast_horizon(forecast_day: DataFrame) -> DataFrame:
     """Per location: its newest current daily forecast issue and the valid
     dates that issue covers."""
@@ -694,3 +729,32 @@ def _forecast_accuracy_reports_sql() -> str:
 
 
 FORECAST_ACCURACY_REPORTS_SQL = _forecast_accuracy_reports_sql()
+
+
+FEELS_LIKE_GAP_BY_COUNTRY_MONTH_SQL = f"""
+SELECT country, CAST(year(date_valid_std) AS INTEGER) AS year, CAST(month(date_valid_std) AS INTEGER) AS month,
+       COUNT(*) AS day_count, AVG(fl - t) AS mean_gap_f, AVG(abs(fl - t)) AS mean_abs_gap_f
+FROM (SELECT postal_code, country, date_valid_std, {_mean_sql(TEMP)} AS t, {_mean_sql(FEELS)} AS fl
+      FROM (SELECT DISTINCT * FROM history_day WHERE postal_code IS NOT NULL AND country IS NOT NULL)
+      GROUP BY postal_code, country, date_valid_std)
+WHERE t IS NOT NULL AND fl IS NOT NULL AND date_valid_std IS NOT NULL
+GROUP BY ALL
+"""
+
+FORECAST_PRECIPITATION_HIT_RATE_SQL = f"""
+WITH m AS (SELECT postal_code, country, date_valid_std, p > 0 AS measured_wet
+           FROM ({MEASURED_DAILY_SQL}) WHERE p IS NOT NULL),
+f AS (SELECT postal_code, country, date_valid_std,
+             CAST(date_valid_std - CAST(time_init_utc AS DATE) AS INTEGER) AS lead_days,
+             {PRECIP} > 0 AS forecast_wet
+      FROM (SELECT DISTINCT * FROM forecast_history_day
+            WHERE postal_code IS NOT NULL AND country IS NOT NULL AND date_valid_std IS NOT NULL
+              AND time_init_utc IS NOT NULL AND {PRECIP} IS NOT NULL)
+      WHERE date_valid_std - CAST(time_init_utc AS DATE) >= 0)
+SELECT lead_days, COUNT(*) AS pair_count, COUNT(CASE WHEN forecast_wet = measured_wet THEN 1 END) AS hits,
+       COUNT(CASE WHEN forecast_wet AND NOT measured_wet THEN 1 END) AS false_alarms,
+       COUNT(CASE WHEN NOT forecast_wet AND measured_wet THEN 1 END) AS misses,
+       COUNT(CASE WHEN forecast_wet = measured_wet THEN 1 END) / COUNT(*) AS hit_rate
+FROM f JOIN m USING (postal_code, country, date_valid_std)
+GROUP BY lead_days
+"""

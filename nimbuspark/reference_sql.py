@@ -40,6 +40,8 @@ REFERENCE_SQL = {
     "hourly_forecast_error_by_lead_hours": feed_analysis.HOURLY_FORECAST_ERROR_BY_LEAD_HOURS_SQL,
     "forecast_revision_spread": feed_analysis.FORECAST_REVISION_SPREAD_SQL,
     "daily_climate_reports": feed_analysis.DAILY_CLIMATE_REPORTS_SQL,
+    "feels_like_gap_by_country_month": feed_analysis.FEELS_LIKE_GAP_BY_COUNTRY_MONTH_SQL,
+    "forecast_precipitation_hit_rate": feed_analysis.FORECAST_PRECIPITATION_HIT_RATE_SQL,
     "forecast_accuracy_reports": feed_analysis.FORECAST_ACCURACY_REPORTS_SQL,
     "hourly_forecast_bias_by_local_hour": feed_analysis.HOURLY_FORECAST_BIAS_BY_LOCAL_HOUR_SQL,
     "forecast_error_by_country_lead_days": feed_analysis.FORECAST_ERROR_BY_COUNTRY_LEAD_DAYS_SQL,
