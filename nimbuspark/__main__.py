@@ -3,6 +3,7 @@
     python -m nimbuspark warehouse_full_load /data/feed
     python -m nimbuspark forecast_bias /data/feed --show
     python -m nimbuspark forecast_error_by_lead_days /data/feed --output /data/reports/lead_days
+    python -m nimbuspark stream_forecast_history_hour_latest /data/landing --every "1 minute"
 
 Loads store their tables themselves (``--target`` chooses the folder); for
 other jobs ``--output`` writes the result as Parquet and ``--show`` prints
@@ -33,11 +34,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--target", help="warehouse folder for jobs that store tables")
     parser.add_argument("--output", help="write the job's result here as Parquet")
     parser.add_argument("--show", type=int, nargs="?", const=20, help="print the first rows")
+    parser.add_argument("--every", help="stream jobs: keep running, one micro-batch per interval "
+                                        "(e.g. '1 minute'); without it they process what is there and stop")
     args = parser.parse_args(argv)
 
     spark = build_session(app_name=f"nimbuspark-{args.job}")
     fn = getattr(jobs, args.job)
-    kwargs = {"target": args.target} if args.target and "target" in inspect.signature(fn).parameters else {}
+    params = inspect.signature(fn).parameters
+    kwargs = {}
+    if args.target and "target" in params:
+        kwargs["target"] = args.target
+    if args.every and "every" in params:
+        kwargs["every"] = args.every
     result = fn(spark, args.feed_dir, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -106,3 +106,26 @@ def test_upsert_compacts_during_the_stream(spark, tmp_path):
     got = upserts.current_rows(spark, table, keys, best.schema)
     want = sql_rows(data_dir("odd"), upserts.STREAM_FORECAST_HISTORY_HOUR_LATEST_SQL)
     assert_same(rows_of(got), want)
+
+
+def test_continuous_upsert_keeps_up_with_new_files(spark, tmp_path):
+    staged = str(tmp_path / "staged")
+    _split_feed(spark, data_dir("odd"), staged, "forecast_history_hour", 2)
+    parts = sorted(f for f in os.listdir(os.path.join(staged, "forecast_history_hour.parquet"))
+                   if f.endswith(".parquet"))
+    landing = tmp_path / "feed" / "forecast_history_hour.parquet"
+    landing.mkdir(parents=True)
+    os.link(os.path.join(staged, "forecast_history_hour.parquet", parts[0]), landing / parts[0])
+    rows = upserts.read_feed_stream(spark, str(tmp_path / "feed"), "forecast_history_hour")
+    best = upserts.latest_hourly_forecasts(rows)
+    keys = ["postal_code", "country", "time_valid_utc"]
+    table = str(tmp_path / "table")
+    query = upserts.start_upsert(best, keys, table, str(tmp_path / "ck"), every="1 second")
+    try:
+        query.processAllAvailable()
+        os.link(os.path.join(staged, "forecast_history_hour.parquet", parts[1]), landing / parts[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = upserts.current_rows(spark, table, keys, best.schema)
+    assert_same(rows_of(got), sql_rows(data_dir("odd"), upserts.STREAM_FORECAST_HISTORY_HOUR_LATEST_SQL))
