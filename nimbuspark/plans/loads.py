@@ -4,8 +4,9 @@
 Each job takes the feed folder and an optional target folder (by default the
 session's warehouse directory, see :func:`nimbuspark.session.warehouse_root`).
 Tables are written, read back and only then used by the next step, so every
-stage starts from stored rows (the lineage is cut at each table) and a
-restarted load recomputes nothing it does not need.
+stage starts from stored rows (the lineage is cut at each table, and a lost
+executor costs at most the stage it was running).  A load that stops part
+way publishes nothing; running it again builds all its tables anew.
 """
 
 from __future__ import annotations
