@@ -340,6 +340,11 @@ def location_daily_summary_from_hourly(spark, feed_dir):
     return feed_analysis.hourly_daily_summary(_t(spark, feed_dir, "history_hour"))
 
 
+def diurnal_temperature_range_by_country(spark, feed_dir):
+    """How much hourly temperature swings within a day, per country."""
+    return feed_analysis.diurnal_temperature_range_by_country(_t(spark, feed_dir, "history_hour"))
+
+
 def daily_hourly_temperature_consistency(spark, feed_dir):
     """Daily measured temperature against the mean of the hourly ones."""
     return feed_analysis.daily_hourly_temperature_consistency(

@@ -261,6 +261,18 @@ def hourly_daily_summary(history_hour: DataFrame) -> DataFrame:
         "mean_temperature_f", "total_precipitation_in")
 
 
+def diurnal_temperature_range_by_country(history_hour: DataFrame, min_hours: int = 2) -> DataFrame:
+    """Per country: location-days with at least ``min_hours`` hourly
+    temperatures, and the mean and largest range (maximum minus minimum
+    hourly temperature) within a UTC day: how much temperature swings
+    during the day."""
+    days = hourly_daily_summary(history_hour).where(F.col("hour_count") >= min_hours)
+    spread = F.col("max_temperature_f") - F.col("min_temperature_f")
+    return days.groupBy("country").agg(
+        F.count(F.lit(1)).alias("location_days"), F.avg(spread).alias("mean_range_f"),
+        F.max(spread).alias("max_range_f"))
+
+
 def daily_hourly_temperature_consistency(history_day: DataFrame, history_hour: DataFrame) -> DataFrame:
     daily = (measured_daily(history_day, (TEMP,)).where(F.col(TEMP).isNotNull())
              .select(*LOCATION, "date_valid_std", F.col(TEMP).alias("daily_temperature_f")))
@@ -758,3 +770,10 @@ SELECT lead_days, COUNT(*) AS pair_count, COUNT(CASE WHEN forecast_wet = measure
 FROM f JOIN m USING (postal_code, country, date_valid_std)
 GROUP BY lead_days
 """
+
+
+DIURNAL_TEMPERATURE_RANGE_BY_COUNTRY_SQL = f"""
+SELECT country, COUNT(*) AS location_days, AVG(max_temperature_f - min_temperature_f) AS mean_range_f,
+       MAX(max_temperature_f - min_temperature_f) AS max_range_f
+FROM ({LOCATION_DAILY_SUMMARY_FROM_HOURLY_SQL}) WHERE hour_count >= 2 GROUP BY country
+"""

@@ -41,6 +41,7 @@ REFERENCE_SQL = {
     "forecast_revision_spread": feed_analysis.FORECAST_REVISION_SPREAD_SQL,
     "daily_climate_reports": feed_analysis.DAILY_CLIMATE_REPORTS_SQL,
     "feels_like_gap_by_country_month": feed_analysis.FEELS_LIKE_GAP_BY_COUNTRY_MONTH_SQL,
+    "diurnal_temperature_range_by_country": feed_analysis.DIURNAL_TEMPERATURE_RANGE_BY_COUNTRY_SQL,
     "forecast_precipitation_hit_rate": feed_analysis.FORECAST_PRECIPITATION_HIT_RATE_SQL,
     "forecast_accuracy_reports": feed_analysis.FORECAST_ACCURACY_REPORTS_SQL,
     "hourly_forecast_bias_by_local_hour": feed_analysis.HOURLY_FORECAST_BIAS_BY_LOCAL_HOUR_SQL,
