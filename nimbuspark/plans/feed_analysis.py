@@ -398,14 +398,22 @@ def forecast_precipitation_hit_rate(forecast_history_day: DataFrame, history_day
 
 def current_forecast_horizon(forecast_day: DataFrame) -> DataFrame:
     """Per location: its newest current daily forecast issue and the valid
-    dates that issue covers."""
+    dates that issue covers.
+
+    Two aggregations and no join: first per location and issue (reduced
+    map-side, so a location with many rows is not shuffled whole), then the
+    newest issue of each location.
+    """
     rows = _located(forecast_day).where(F.col("time_init_utc").isNotNull()
                                         & F.col("date_valid_std").isNotNull())
-    latest = rows.groupBy(*LOCATION).agg(F.max("time_init_utc").alias("latest_issue"))
-    at_latest = rows.join(latest, [*LOCATION]).where(F.col("time_init_utc") == F.col("latest_issue"))
-    return at_latest.groupBy("postal_code", "country", "latest_issue").agg(
+    per_issue = rows.groupBy(*LOCATION, "time_init_utc").agg(
         F.min("date_valid_std").alias("first_valid_date"), F.max("date_valid_std").alias("last_valid_date"),
         F.countDistinct("date_valid_std").alias("valid_days"))
+    newest = per_issue.groupBy(*LOCATION).agg(F.max_by(
+        F.struct("time_init_utc", "first_valid_date", "last_valid_date", "valid_days"), "time_init_utc"
+    ).alias("n"))
+    return newest.select("postal_code", "country", F.col("n.time_init_utc").alias("latest_issue"),
+                         "n.first_valid_date", "n.last_valid_date", "n.valid_days")
 
 
 def current_forecast_latest_hour(forecast_hour: DataFrame) -> DataFrame:
