@@ -372,6 +372,13 @@ def current_forecast_horizon(spark, feed_dir):
     return feed_analysis.current_forecast_horizon(_t(spark, feed_dir, "forecast_day"))
 
 
+def current_vs_past_forecasts(spark, feed_dir):
+    """How the newest current daily forecast differs from the earliest past
+    forecast of the same location and date, per country."""
+    return feed_analysis.current_vs_past_forecasts(_t(spark, feed_dir, "forecast_day"),
+                                                   _t(spark, feed_dir, "forecast_history_day"))
+
+
 def current_forecast_latest_hour(spark, feed_dir):
     """The newest current hourly forecast per location and valid hour."""
     return feed_analysis.current_forecast_latest_hour(_t(spark, feed_dir, "forecast_hour"))

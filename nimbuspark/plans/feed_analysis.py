@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nimbuspark.functions.keys import whole_hours_between
+from nimbuspark.functions.keys import epoch_micros, whole_hours_between
 from nimbuspark.operators.ranking import global_rank, keep_first
 from nimbuspark.plans.accuracy import mean
 from nimbuspark.plans.staging import DEFAULT_PERIOD, filter_period
@@ -416,6 +416,27 @@ def current_forecast_horizon(forecast_day: DataFrame) -> DataFrame:
                          "n.first_valid_date", "n.last_valid_date", "n.valid_days")
 
 
+def current_vs_past_forecasts(forecast_day: DataFrame, forecast_history_day: DataFrame) -> DataFrame:
+    """Per country: location-dates forecast both by the newest current daily
+    forecast and by the earliest past forecast, and how far apart their
+    temperatures are (current minus past).  Each side is reduced to one row
+    per location and date by aggregation (ties: lowest temperature) before
+    the one-to-one join."""
+    def one_per_day(df: DataFrame, newest: bool) -> DataFrame:
+        rows = _located(df).where(F.col("date_valid_std").isNotNull() & F.col("time_init_utc").isNotNull()
+                                  & F.col(TEMP).isNotNull())
+        issued = F.col("time_init_utc")
+        key = F.struct((-epoch_micros(issued) if newest else epoch_micros(issued)).alias("k"),
+                       F.col(TEMP).alias("t"))
+        return rows.groupBy(*LOCATION, "date_valid_std").agg(F.min(key)["t"].alias("t"))
+    current = one_per_day(forecast_day, newest=True).withColumnRenamed("t", "current_f")
+    past = one_per_day(forecast_history_day, newest=False).withColumnRenamed("t", "past_f")
+    diff = F.col("current_f").cast("double") - F.col("past_f").cast("double")
+    return current.join(past, [*LOCATION, "date_valid_std"]).groupBy("country").agg(
+        F.count(F.lit(1)).alias("pair_count"), F.avg(diff).alias("mean_difference_f"),
+        F.avg(F.abs(diff)).alias("mean_abs_difference_f"))
+
+
 def current_forecast_latest_hour(forecast_hour: DataFrame) -> DataFrame:
     """The newest current hourly forecast per location and valid hour, over
     all locations and city spellings."""
@@ -785,3 +806,26 @@ SELECT country, COUNT(*) AS location_days, AVG(max_temperature_f - min_temperatu
        MAX(max_temperature_f - min_temperature_f) AS max_range_f
 FROM ({LOCATION_DAILY_SUMMARY_FROM_HOURLY_SQL}) WHERE hour_count >= 2 GROUP BY country
 """
+
+
+CURRENT_VS_PAST_FORECASTS_SQL = f"""
+WITH cur AS (
+  SELECT postal_code, country, date_valid_std,
+         arg_min({TEMP}, (-epoch_us(time_init_utc), {TEMP})) AS current_f
+  FROM forecast_day
+  WHERE postal_code IS NOT NULL AND country IS NOT NULL AND date_valid_std IS NOT NULL
+    AND time_init_utc IS NOT NULL AND {TEMP} IS NOT NULL
+  GROUP BY ALL),
+past AS (
+  SELECT postal_code, country, date_valid_std,
+         arg_min({TEMP}, (epoch_us(time_init_utc), {TEMP})) AS past_f
+  FROM forecast_history_day
+  WHERE postal_code IS NOT NULL AND country IS NOT NULL AND date_valid_std IS NOT NULL
+    AND time_init_utc IS NOT NULL AND {TEMP} IS NOT NULL
+  GROUP BY ALL)
+SELECT country, COUNT(*) AS pair_count,
+       AVG(CAST(current_f AS DOUBLE) - CAST(past_f AS DOUBLE)) AS mean_difference_f,
+       AVG(abs(CAST(current_f AS DOUBLE) - CAST(past_f AS DOUBLE))) AS mean_abs_difference_f
+FROM cur JOIN past USING (postal_code, country, date_valid_std)
+GROUP BY country
+"""

@@ -59,6 +59,7 @@ REFERENCE_SQL = {
     "daily_temperature_change_all_locations": feed_analysis.DAILY_TEMPERATURE_CHANGE_ALL_LOCATIONS_SQL,
     "temperature_change_extremes": feed_analysis.TEMPERATURE_CHANGE_EXTREMES_SQL,
     "current_forecast_horizon": feed_analysis.CURRENT_FORECAST_HORIZON_SQL,
+    "current_vs_past_forecasts": feed_analysis.CURRENT_VS_PAST_FORECASTS_SQL,
     "current_forecast_latest_hour": feed_analysis.CURRENT_FORECAST_LATEST_HOUR_SQL,
     "hourly_conflicting_readings": feed_analysis.HOURLY_CONFLICTING_READINGS_SQL,
     "source_null_profile": quality.SOURCE_NULL_PROFILE_SQL,
