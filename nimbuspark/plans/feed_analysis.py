@@ -431,7 +431,7 @@ def current_vs_past_forecasts(forecast_day: DataFrame, forecast_history_day: Dat
         return rows.groupBy(*LOCATION, "date_valid_std").agg(F.min(key)["t"].alias("t"))
     current = one_per_day(forecast_day, newest=True).withColumnRenamed("t", "current_f")
     past = one_per_day(forecast_history_day, newest=False).withColumnRenamed("t", "past_f")
-    diff = F.col("current_f").cast("double") - F.col("past_f").cast("double")
+    diff = (F.col("current_f") - F.col("past_f")).cast("double")
     return current.join(past, [*LOCATION, "date_valid_std"]).groupBy("country").agg(
         F.count(F.lit(1)).alias("pair_count"), F.avg(diff).alias("mean_difference_f"),
         F.avg(F.abs(diff)).alias("mean_abs_difference_f"))
@@ -824,8 +824,8 @@ past AS (
     AND time_init_utc IS NOT NULL AND {TEMP} IS NOT NULL
   GROUP BY ALL)
 SELECT country, COUNT(*) AS pair_count,
-       AVG(CAST(current_f AS DOUBLE) - CAST(past_f AS DOUBLE)) AS mean_difference_f,
-       AVG(abs(CAST(current_f AS DOUBLE) - CAST(past_f AS DOUBLE))) AS mean_abs_difference_f
+       AVG(CAST(current_f - past_f AS DOUBLE)) AS mean_difference_f,
+       AVG(abs(CAST(current_f - past_f AS DOUBLE))) AS mean_abs_difference_f
 FROM cur JOIN past USING (postal_code, country, date_valid_std)
 GROUP BY country
 """
