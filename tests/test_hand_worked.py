@@ -1,6 +1,6 @@
 """A small load worked out by hand: location choice, period edges, issue
 order, ties, gaps, the UTC-midnight restart, and hours whose date has no
-daily reading."""
+daily reading.  All locations and readings here are made up for the test."""
 
 import datetime as dt
 from decimal import Decimal

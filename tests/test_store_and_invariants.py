@@ -113,6 +113,7 @@ def test_fact_lookups_do_not_shuffle_the_fact(spark, target):
 
 def test_lookup_beyond_row_limit_stays_a_shuffle_join(spark):
     from nimbuspark.operators.lookups import restrict_to_locations, sized_broadcast
+    # Locations and readings made up for the test.
     readings = spark.createDataFrame(
         [("1", "PL", 1), ("1", "EG", 2), ("2", "PL", 3), (None, "PL", 4)], "postal_code string, country string, v int")
     locations = spark.createDataFrame([("1", "PL"), ("2", "PL"), ("3", "PL")], "postal_code string, country string")
