@@ -56,6 +56,16 @@ class TableStore:
                 .agg(F.max_by(F.struct("build_id", "row_count", "position"), "build_id").alias("v"))
                 .select("table_name", "v.build_id", "v.row_count", "v.position"))
 
+    def superseded(self) -> DataFrame:
+        """Published table versions that a newer build has replaced:
+        ``table_name, build_id, path``, for an operator's retention job (the
+        library itself deletes nothing)."""
+        current = self.current().select("table_name", F.col("build_id").alias("current_build"))
+        older = (self.manifests().select("table_name", "build_id")
+                 .join(current, "table_name").where(F.col("build_id") < F.col("current_build")))
+        path = F.concat_ws("/", F.lit(self.root), F.lit("data"), "table_name", "build_id")
+        return older.select("table_name", "build_id", path.alias("path"))
+
     def read(self, name: str) -> DataFrame:
         """Read the published version of table ``name``."""
         found = self.current().where(F.col("table_name") == name).select("build_id").take(1)

@@ -30,6 +30,9 @@ def test_unpublished_build_stays_invisible(spark, target):
     third.write("t", spark.range(5))
     third.publish()
     assert store.read("t").count() == 5
+    old = store.superseded().collect()
+    assert [(r["table_name"], r["build_id"]) for r in old] == [("t", first.build_id)]
+    assert old[0]["path"].endswith(f"/data/t/{first.build_id}")
 
 
 def test_full_load_keys_resolve_and_rerun_is_identical(spark, target):
