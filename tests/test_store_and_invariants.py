@@ -126,3 +126,16 @@ def test_lookup_beyond_row_limit_stays_a_shuffle_join(spark):
         return "strategy=broadcast" in _plan(df, "extended")
     assert hinted(small) and not hinted(large)
     assert sorted(r["v"] for r in small.collect()) == sorted(r["v"] for r in large.collect()) == [1, 3]
+
+
+def test_validated_clean_rows_are_the_feed_rows_unchanged(spark, target):
+    feed_dir = data_dir("odd")
+    jobs.source_row_validation(spark, feed_dir, target)
+    stored = TableStore(spark, target).read("history_day_checked")
+    source = Feed(spark, feed_dir)["history_day"]
+    clean = stored.where(F.col("reason") == "clean").drop("reason", "table_name")
+    assert clean.columns == source.columns
+    # Every clean row is a feed row, and no feed row is lost or added overall.
+    assert clean.exceptAll(source).count() == 0
+    assert stored.drop("reason", "table_name").exceptAll(source).count() == 0
+    assert stored.count() == source.count()
