@@ -139,3 +139,30 @@ def test_validated_clean_rows_are_the_feed_rows_unchanged(spark, target):
     assert clean.exceptAll(source).count() == 0
     assert stored.drop("reason", "table_name").exceptAll(source).count() == 0
     assert stored.count() == source.count()
+
+
+def test_staging_does_not_depend_on_input_order(spark):
+    feed = Feed(spark, data_dir("odd"))
+    shuffled = {name: feed[name].repartition(7, F.rand(seed=11)) for name in
+                ["postal_codes", "history_day", "forecast_history_hour"]}
+    for name in ["history_day_staging", "forecast_history_hour_staging"]:
+        a = staging.build_staging(feed)[name]
+        b = staging.build_staging(shuffled)[name]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_fact_rows_are_staged_rows_less_documented_drops(spark, target):
+    feed_dir = data_dir("odd")
+    warehouse_full_load(spark, feed_dir, target)
+    store = TableStore(spark, target)
+    hd, fhd = store.read("history_day_staging"), store.read("forecast_history_day_staging")
+    hh, fhh = store.read("history_hour_staging"), store.read("forecast_history_hour_staging")
+    dates = store.read("dim_date").where(F.col("date").isNotNull()).select("date")
+    expected_day = (hd.where(F.col("date_valid_std").isNotNull()).count()
+                    + fhd.where(F.col("date_valid_std").isNotNull()).count())
+    assert store.read("fact_weather_day").count() == expected_day
+
+    def kept(df):
+        return (df.where(F.col("time_valid_utc").isNotNull())
+                .join(dates, F.col("time_valid_utc").cast("date") == F.col("date"), "left_semi").count())
+    assert store.read("fact_weather_hour").count() == kept(hh) + kept(fhh)
