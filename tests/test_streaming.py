@@ -129,3 +129,22 @@ def test_continuous_upsert_keeps_up_with_new_files(spark, tmp_path):
         query.stop()
     got = upserts.current_rows(spark, table, keys, best.schema)
     assert_same(rows_of(got), sql_rows(data_dir("odd"), upserts.STREAM_FORECAST_HISTORY_HOUR_LATEST_SQL))
+
+
+def test_dedupe_stream_resumes_without_appending_copies_again(spark, tmp_path):
+    src = data_dir("odd")
+    staged = str(tmp_path / "staged")
+    # The same rows land twice: once in the first half of the files, again later.
+    df = spark.read.parquet(os.path.join(src, "history_hour.parquet"))
+    df.unionAll(df).repartition(4, F.rand(seed=5)).write.parquet(os.path.join(staged, "history_hour.parquet"))
+    files = sorted(f for f in os.listdir(os.path.join(staged, "history_hour.parquet")) if f.endswith(".parquet"))
+    landing = tmp_path / "feed" / "history_hour.parquet"
+    landing.mkdir(parents=True)
+    kwargs = dict(target=str(tmp_path / "wh"), checkpoint=str(tmp_path / "ck"), max_files_per_trigger=1)
+    for f in files[:2]:
+        os.link(os.path.join(staged, "history_hour.parquet", f), landing / f)
+    upserts.stream_history_hour_dedupe(spark, str(tmp_path / "feed"), **kwargs).collect()
+    for f in files[2:]:
+        os.link(os.path.join(staged, "history_hour.parquet", f), landing / f)
+    got = upserts.stream_history_hour_dedupe(spark, str(tmp_path / "feed"), **kwargs)
+    assert_same(rows_of(got), sql_rows(src, upserts.STREAM_HISTORY_HOUR_DEDUPE_SQL))
