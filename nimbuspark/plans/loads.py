@@ -137,14 +137,34 @@ def dimension_table(spark: SparkSession, feed_dir: str, name: str, target: str |
     return store_tables(spark, target, {name: build_dimension(spark, staging, name)})[name]
 
 
+# Staging tables and dimensions each fact is built from.
+FACT_INPUTS = {
+    "fact_weather_day": (["history_day_staging", "forecast_history_day_staging"],
+                         ["dim_location", "dim_date", "dim_data_type", "dim_granularity"]),
+    "fact_weather_hour": (["history_day_staging", "forecast_history_day_staging", "history_hour_staging",
+                           "forecast_history_hour_staging"],
+                          ["dim_location", "dim_date", "dim_time", "dim_data_type", "dim_granularity"]),
+}
+
+
 def fact_table(spark: SparkSession, feed_dir: str, name: str, target: str | None = None,
                settings: LoadSettings = DEFAULTS) -> DataFrame:
-    """Build one fact with the dimensions it is keyed to, store them, and
-    return the stored fact joined back to its dimensions."""
+    """Build one fact with the staging tables and dimensions it needs, store
+    them, and return the stored fact joined back to its dimensions.
+
+    The staging tables are stored first, so the raw feed is scanned once
+    even though both the dimensions and the fact read them.
+    """
+    staging_names, dim_names = FACT_INPUTS[name]
     feed = Feed(spark, feed_dir)
     build = _store(spark, target).begin_build()
-    staging = build_staging(feed, settings)
-    dims = build.write_all(build_dimensions(spark, staging))
+    locations = build.write("postal_codes_staging",
+                            postal_codes_staging(feed["postal_codes"], settings.excluded))
+    plans = build_staging(feed, settings, locations=locations,
+                          location_rows=build.rows("postal_codes_staging"))
+    staging = {"postal_codes_staging": locations,
+               **build.write_all({n: plans[n] for n in staging_names})}
+    dims = build.write_all({n: build_dimension(spark, staging, n) for n in dim_names})
     dim_rows = {n: build.rows(n) for n in dims}
     if name == "fact_weather_day":
         rows = daily_fact_rows(staging["forecast_history_day_staging"], staging["history_day_staging"])
