@@ -80,9 +80,8 @@ def country_index(fact: DataFrame, index: str) -> DataFrame:
     """``rank, country, index, day_count``: countries by mean score, best
     first, ties by country.
 
-    The ranking window runs after the aggregation, over one row per country:
-    country codes are two letters, so it never sees more than 26 * 26 rows,
-    however large the feed.
+    The ranking window runs after the aggregation, over one row per country
+    (two-letter country codes: a few hundred rows however large the feed).
     """
     ranked = _per_country(fact, index).withColumn(
         "rank", F.row_number().over(Window.orderBy(*_best_first())))
