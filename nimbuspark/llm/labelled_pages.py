@@ -45,16 +45,16 @@ class PageMaker:
     def sentences(self, low: int, high: int) -> str:
         return " ".join(self.words(1, 20).capitalize() + "." for _ in range(self.random.randint(low, high)))
 
-    def wrapped(self, names: tuple, content: str) -> str:
+    def wrapped(self, names: tuple, content: str, hinted: bool = False) -> str:
         elements, classes = names
-        way = self.random.random()
+        way = self.random.random() * (0.9 if hinted else 1)
         if way < 0.45:
             return f"<{(tag := self.random.choice(elements))}>{content}</{tag}>"
         if way < 0.9:
             return f'<div {self.random.choice(["class", "id"])}="{self.random.choice(classes)}">{content}</div>'
         return f"<div>{content}</div>"
 
-    def part(self, kind: str) -> str:
+    def part(self, kind: str, hinted: bool = False) -> str:
         r, n = self.random, self.random.randint(1, 6)
         if kind in ("menu", "related", "side") or kind == "head" and r.random() < 0.5:
             inner = "<ul>" + "".join(self.block("li", f'<a href="/x">{self.words(1, 3)}</a>', False) for _ in range(n)) + "</ul>"
@@ -64,14 +64,16 @@ class PageMaker:
             inner = self.block("label", self.words(1, 4), False) + self.block("button", self.words(1, 2), False)
         else:
             inner = "".join(self.block("p", self.sentences(1, 3), False) for _ in range(r.randint(1, 4)))
-        return self.wrapped(AROUND[kind], inner)
+        return self.wrapped(AROUND[kind], inner, hinted)
 
     def article(self) -> str:
-        r, blocks = self.random, [self.block("h1", self.words(2, 9), True)]
-        for _ in range(r.randint(1, 14)):
+        r, blocks = self.random, []
+        if r.random() < 0.8:
+            blocks.append(self.block("h1", self.words(2, 9), True))
+        for _ in range(r.choice([1, 2, r.randint(1, 14)])):
             kind = r.random()
             if kind < 0.75:
-                blocks.append(self.block("p", self.sentences(1, 8) if r.random() < 0.8 else self.words(1, 6), True))
+                blocks.append(self.block("p", self.sentences(1, 8) if r.random() < 0.7 else self.words(1, 6) + r.choice([".", ""]), True))
             elif kind < 0.83:
                 blocks.append(self.block("h2", self.words(1, 6), True))
             elif kind < 0.9:
@@ -79,7 +81,7 @@ class PageMaker:
             elif kind < 0.95:
                 blocks.append(self.block("blockquote", self.sentences(1, 3), True))
             else:
-                blocks.append(self.part(r.choice(INSIDE)))
+                blocks.append(self.part(r.choice(INSIDE), hinted=True))
         return self.wrapped(MAIN, "".join(blocks))
 
     def page(self) -> tuple[str, list[int]]:
