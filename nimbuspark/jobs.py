@@ -123,8 +123,9 @@ def fact_weather_hour(spark, feed_dir, target=None):
 
 
 def fact_weather_day_preview(spark, feed_dir, n: int = 10):
-    """Ten rows of the daily fact, as a load shows after finishing."""
-    return fact_weather_day(spark, feed_dir).limit(n)
+    """Ten rows of the daily fact; stores nothing."""
+    rows = accuracy.daily_fact(spark, feed_dir).where(F.col("date").isNotNull())
+    return rows.select(facts.FACT_WEATHER_DAY_COLUMNS).limit(n)
 
 
 def intraday_change_local_midnight(spark, feed_dir):
@@ -185,8 +186,7 @@ def productivity_index_by_month(spark, feed_dir):
     return indices.country_index_by_month(accuracy.daily_fact(spark, feed_dir), "productivity")
 
 
-def _hourly_fact(spark, feed_dir):
-    staging = build_staging(Feed(spark, feed_dir))
+def _hourly_fact(staging):
     dates = _dim_date(staging["history_day_staging"], staging["forecast_history_day_staging"])
     return hourly_fact_rows(staging["history_hour_staging"], staging["forecast_history_hour_staging"],
                             dates)
@@ -194,14 +194,18 @@ def _hourly_fact(spark, feed_dir):
 
 def country_hour_profile(spark, feed_dir, k: int = 4):
     """Mean hourly temperature and humidity by UTC hour for the k best productivity countries."""
-    top = indices.top_countries(accuracy.daily_fact(spark, feed_dir), "productivity", k)
-    return indices.country_hour_profile(_hourly_fact(spark, feed_dir), top)
+    staging = build_staging(Feed(spark, feed_dir))
+    daily = facts.daily_fact_rows(staging["forecast_history_day_staging"], staging["history_day_staging"])
+    top = indices.top_countries(daily, "productivity", k)
+    return indices.country_hour_profile(_hourly_fact(staging), top)
 
 
 def country_hour_profile_local(spark, feed_dir, k: int = 4):
     """As country_hour_profile, by local hour of day."""
-    top = indices.top_countries(accuracy.daily_fact(spark, feed_dir), "productivity", k)
-    return indices.country_hour_profile(_hourly_fact(spark, feed_dir), top, local=True)
+    staging = build_staging(Feed(spark, feed_dir))
+    daily = facts.daily_fact_rows(staging["forecast_history_day_staging"], staging["history_day_staging"])
+    top = indices.top_countries(daily, "productivity", k)
+    return indices.country_hour_profile(_hourly_fact(staging), top, local=True)
 
 
 # --- whole-feed analyses ----------------------------------------------------
@@ -419,14 +423,12 @@ def source_row_validation(spark, feed_dir, target=None):
     """
     feed = Feed(spark, feed_dir)
     build = TableStore(spark, target or warehouse_root(spark)).begin_build()
-    checked = {f"{name}_checked": quality.validate_rows(name, feed[name], feed["postal_codes"])
+    known = build.write("known_locations", quality.known_locations(feed["postal_codes"]))
+    checked = {f"{name}_checked": quality.validate_rows(name, feed[name], known, build.rows("known_locations"))
                .withColumn("table_name", F.lit(name)) for name in READING_TABLES}
-    counts = []
-    for name, df in checked.items():
-        build.write(name, df, partition_by=["reason"])
-        counts.append(build.read(name).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("row_count")))
+    stored = build.write_all(checked, partition_by=["reason"])
     build.publish()
-    return union_all(counts)
+    return union_all([df.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("row_count")) for df in stored.values()])
 
 
 def city_name_variants(spark, feed_dir):

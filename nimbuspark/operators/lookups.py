@@ -25,7 +25,7 @@ def sized_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
     for the stored or small tables this is used on.  Only the count reaches
     the driver, never the rows.
     """
-    rows = known_rows if known_rows is not None else df.limit(row_limit + 1).count()
+    rows = known_rows if known_rows is not None else df.count()
     if rows <= row_limit:
         return F.broadcast(df)
     return df

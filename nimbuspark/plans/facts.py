@@ -71,8 +71,9 @@ def hourly_fact_rows(history_hour_staging: DataFrame, forecast_history_hour_stag
                                     HOURLY_FACT_MEASURES))
                .where(F.col("time_valid_utc").isNotNull())
                .withColumn("date", F.col("time_valid_utc").cast("date")))
-    known_dates = sized_broadcast(dim_date.select("date").where(F.col("date").isNotNull()),
-                                  known_rows=date_rows)
+    known_dates = dim_date.select("date").where(F.col("date").isNotNull())
+    if date_rows is not None:  # otherwise adaptive execution measures the dates when it gets there
+        known_dates = sized_broadcast(known_dates, known_rows=date_rows)
     kept = stacked.join(known_dates, "date", "left_semi")
     with_change = change_from_previous(
         kept, "temperature_air_f", LOCATION + ["data_type", "date"],
@@ -141,13 +142,16 @@ def _named(stored: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, in
     return stored.join(location, "location_id").join(_label_dim(dims, "dim_data_type"), "data_type_id")
 
 
+#: The daily fact as readers see it.
+FACT_WEATHER_DAY_COLUMNS = ["fact_weather_day_id", "country", "postal_code", "city_name", "date_id", "data_type",
+                            "time_init_utc", *DAILY_MEASURE_NAMES, "day_temperature_change"]
+
+
 def fact_weather_day_view(stored: DataFrame, dims: dict[str, DataFrame],
                           dim_rows: dict[str, int] | None = None) -> DataFrame:
     """The stored daily fact with natural keys in place of location and data
     type ids."""
-    return _named(stored, dims, dim_rows).select(
-        "fact_weather_day_id", "country", "postal_code", "city_name", "date_id", "data_type",
-        "time_init_utc", *DAILY_MEASURE_NAMES, "day_temperature_change")
+    return _named(stored, dims, dim_rows).select(FACT_WEATHER_DAY_COLUMNS)
 
 
 def fact_weather_hour_view(stored: DataFrame, dims: dict[str, DataFrame],

@@ -109,13 +109,19 @@ def earliest_pair_errors(pairs: DataFrame) -> DataFrame:
         (F.col("f.forecast") - F.col("f.measured")).alias("error"))
 
 
+def _tie_value(value: Column) -> Column:
+    """A computed double as it enters an order: without its last digits, in
+    which equal values differ by how they were summed."""
+    return F.round(value, 10)
+
+
 def location_forecast_skill(errors: DataFrame) -> DataFrame:
     """Every location ranked by mean absolute error of its earliest
     forecasts, best first (ties by country, postal code)."""
     per_location = errors.groupBy(*LOCATION).agg(
         F.count(F.lit(1)).alias("pair_count"), F.avg("error").alias("mean_error"),
         F.avg(F.abs("error")).alias("mean_abs_error"))
-    ranked = global_rank(per_location, [F.col("mean_abs_error").asc(), F.col("country").asc(),
+    ranked = global_rank(per_location, [_tie_value(F.col("mean_abs_error")).asc(), F.col("country").asc(),
                                         F.col("postal_code").asc()], "skill_rank")
     return ranked.select("postal_code", "country", "pair_count", "mean_error", "mean_abs_error",
                          F.col("skill_rank").cast("bigint"))
@@ -136,9 +142,11 @@ def forecast_temperature_correction(errors: DataFrame) -> DataFrame:
         F.sqrt(F.avg((f - m) * (f - m))).alias("rmse_before"))
     fit = fit.where((F.col("pair_count") >= 2) & (F.col("vf") > 0))
     slope = F.col("cfm") / F.col("vf")
-    residual = F.greatest(F.col("vm") - F.col("cfm") * F.col("cfm") / F.col("vf"), F.lit(0.0))
+    difference = F.col("vm") - F.col("cfm") * F.col("cfm") / F.col("vf")
+    # Below this share of the variance the difference is rounding error.
+    residual = F.when(difference > 1e-12 * F.col("vm"), difference).otherwise(0.0)
     return fit.select("country", "pair_count", (F.col("mm") - slope * F.col("mf")).alias("intercept"),
-                      slope.alias("slope"), "rmse_before", F.sqrt(residual).alias("rmse_after"))
+                      slope.alias("slope"), "rmse_before", F.least(F.sqrt(residual), "rmse_before").alias("rmse_after"))
 
 
 def forecast_revision_spread(forecast_history_day: DataFrame) -> DataFrame:
@@ -171,7 +179,7 @@ def top_k_wettest_locations(measured: DataFrame, k: int = 10, period=DEFAULT_PER
     m = in_period(measured, period).where(F.col(PRECIP).isNotNull())
     totals = m.groupBy(*LOCATION).agg(F.sum(PRECIP).alias("total_precipitation_in"),
                                       F.count(F.when(F.col(PRECIP) > 0, 1)).alias("wet_days"))
-    order = [F.col("total_precipitation_in").desc(), F.col("country").asc(), F.col("postal_code").asc()]
+    order = [_tie_value(F.col("total_precipitation_in")).desc(), F.col("country").asc(), F.col("postal_code").asc()]
     top = totals.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "postal_code",
                       "country", "total_precipitation_in", "wet_days")
@@ -261,15 +269,15 @@ def hourly_daily_summary(history_hour: DataFrame) -> DataFrame:
         "mean_temperature_f", "total_precipitation_in")
 
 
-def diurnal_temperature_range_by_country(history_hour: DataFrame, min_hours: int = 2) -> DataFrame:
-    """Per country: location-days with at least ``min_hours`` hourly
-    temperatures, and the mean and largest range (maximum minus minimum
-    hourly temperature) within a UTC day: how much temperature swings
-    during the day."""
-    days = hourly_daily_summary(history_hour).where(F.col("hour_count") >= min_hours)
-    spread = F.col("max_temperature_f") - F.col("min_temperature_f")
-    return days.groupBy("country").agg(
-        F.count(F.lit(1)).alias("location_days"), F.avg(spread).alias("mean_range_f"),
+def diurnal_temperature_range_by_country(history_hour: DataFrame) -> DataFrame:
+    """Per country: location-days with an hourly temperature, how many of
+    them have a single one, and over the others the mean and largest range
+    (maximum minus minimum hourly temperature) within a UTC day: how much
+    temperature swings during the day."""
+    several = F.col("hour_count") > 1
+    spread = F.when(several, F.col("max_temperature_f") - F.col("min_temperature_f"))
+    return hourly_daily_summary(history_hour).groupBy("country").agg(
+        F.count(F.lit(1)).alias("location_days"), F.count(F.when(~several, 1)).alias("single_reading_days"), F.avg(spread).alias("mean_range_f"),
         F.max(spread).alias("max_range_f"))
 
 
@@ -306,16 +314,15 @@ def temperature_change_extremes(changes: DataFrame) -> DataFrame:
     earliest date)."""
     rows = changes.where(F.col("change").isNotNull())
     best = rows.groupBy(*LOCATION).agg(F.min(F.struct(
-        (-F.abs("change")).alias("k"), "date_valid_std", "previous_date", "change",
+        (-_tie_value(F.abs("change"))).alias("k"), "date_valid_std", "previous_date", "change",
         "days_since_previous")).alias("b"))
     return best.select("postal_code", "country", "b.date_valid_std", "b.previous_date", "b.change",
                        "b.days_since_previous")
 
 
-def hourly_forecast_pairs(forecast_history_hour: DataFrame, history_hour: DataFrame,
-                          max_lead_hours: int = 168) -> DataFrame:
-    """Every distinct hourly forecast issued 0 to ``max_lead_hours`` whole
-    hours ahead whose location and hour have a measured temperature, with
+def hourly_forecast_pairs(forecast_history_hour: DataFrame, history_hour: DataFrame) -> DataFrame:
+    """Every distinct hourly forecast issued no later than its valid time
+    whose location and hour have a measured temperature, with
     ``lead_hours``, the forecast's local time and ``error``."""
     measured = (measured_hourly(history_hour, (HOUR_TEMP,)).where(F.col(HOUR_TEMP).isNotNull())
                 .select(*LOCATION, "time_valid_utc", F.col(HOUR_TEMP).alias("measured")))
@@ -324,7 +331,7 @@ def hourly_forecast_pairs(forecast_history_hour: DataFrame, history_hour: DataFr
                         & F.col(HOUR_TEMP).isNotNull())
                  .distinct()
                  .withColumn("lead_hours", whole_hours_between("time_init_utc", "time_valid_utc"))
-                 .where(F.col("lead_hours").between(0, max_lead_hours))
+                 .where(F.col("lead_hours") >= 0)
                  .select(*LOCATION, "time_valid_utc", "time_valid_lcl", "lead_hours",
                          F.col(HOUR_TEMP).cast("double").alias("forecast")))
     return forecasts.join(measured, [*LOCATION, "time_valid_utc"]).withColumn(
@@ -333,13 +340,13 @@ def hourly_forecast_pairs(forecast_history_hour: DataFrame, history_hour: DataFr
 
 def hourly_forecast_error_by_lead_hours(forecast_history_hour: DataFrame, history_hour: DataFrame,
                                         max_lead_hours: int = 168) -> DataFrame:
-    """Hourly forecast accuracy per lead time in whole hours."""
+    """Hourly forecast accuracy per lead time in whole hours, up to a week."""
     return hourly_forecast_error_by_lead_hours_from_pairs(
-        hourly_forecast_pairs(forecast_history_hour, history_hour, max_lead_hours))
+        hourly_forecast_pairs(forecast_history_hour, history_hour), max_lead_hours)
 
 
-def hourly_forecast_error_by_lead_hours_from_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(F.col("lead_hours").cast("int").alias("lead_hours")).agg(*_accuracy())
+def hourly_forecast_error_by_lead_hours_from_pairs(pairs: DataFrame, max_lead_hours: int = 168) -> DataFrame:
+    return pairs.where(F.col("lead_hours") <= max_lead_hours).groupBy(F.col("lead_hours").cast("int").alias("lead_hours")).agg(*_accuracy())
 
 
 def hourly_forecast_bias_by_local_hour(forecast_history_hour: DataFrame, history_hour: DataFrame
@@ -648,7 +655,7 @@ WITH f AS (
 SELECT f.*, CAST(f.{HOUR_TEMP} AS DOUBLE) - m.t AS error
 FROM f JOIN ({MEASURED_HOURLY_SQL}) m
   ON f.postal_code = m.postal_code AND f.country = m.country AND f.time_valid_utc = m.time_valid_utc
-WHERE m.t IS NOT NULL AND f.lead_hours BETWEEN 0 AND 168
+WHERE m.t IS NOT NULL AND f.lead_hours >= 0
 """
 
 HOURLY_FORECAST_BIAS_BY_LOCAL_HOUR_SQL = f"""
@@ -802,9 +809,10 @@ GROUP BY lead_days
 
 
 DIURNAL_TEMPERATURE_RANGE_BY_COUNTRY_SQL = f"""
-SELECT country, COUNT(*) AS location_days, AVG(max_temperature_f - min_temperature_f) AS mean_range_f,
-       MAX(max_temperature_f - min_temperature_f) AS max_range_f
-FROM ({LOCATION_DAILY_SUMMARY_FROM_HOURLY_SQL}) WHERE hour_count >= 2 GROUP BY country
+SELECT country, COUNT(*) AS location_days, COUNT(*) FILTER (hour_count = 1) AS single_reading_days,
+       AVG(max_temperature_f - min_temperature_f) FILTER (hour_count > 1) AS mean_range_f,
+       MAX(max_temperature_f - min_temperature_f) FILTER (hour_count > 1) AS max_range_f
+FROM ({LOCATION_DAILY_SUMMARY_FROM_HOURLY_SQL}) GROUP BY country
 """
 
 

@@ -73,16 +73,20 @@ def quarantine_reason(name: str, known_flag: str = "_known") -> F.Column:
     return reason.otherwise("clean")
 
 
-def validate_rows(name: str, df: DataFrame, postal_codes: DataFrame) -> DataFrame:
+def known_locations(postal_codes: DataFrame) -> DataFrame:
+    """The distinct ``(postal_code, country)`` of the location list."""
+    return postal_codes.select(*LOCATION).where(
+        F.col("postal_code").isNotNull() & F.col("country").isNotNull()).distinct()
+
+
+def validate_rows(name: str, df: DataFrame, known: DataFrame, known_rows: int | None = None) -> DataFrame:
     """Each row of reading table ``name`` with its ``reason`` column.
 
-    Known locations are the distinct ``(postal_code, country)`` of the
-    location list, joined (broadcast when small enough) with a marker column
-    so that no reading is duplicated.
+    ``known`` (see :func:`known_locations`) is joined, broadcast when small
+    enough, with a marker column; its rows are distinct, so no reading is
+    duplicated.
     """
-    known = postal_codes.select(*LOCATION).where(
-        F.col("postal_code").isNotNull() & F.col("country").isNotNull()).distinct()
-    marked = df.join(sized_broadcast(known.withColumn("_known", F.lit(True))), LOCATION, "left")
+    marked = df.join(sized_broadcast(known.withColumn("_known", F.lit(True)), known_rows=known_rows), LOCATION, "left")
     return marked.withColumn("reason", quarantine_reason(name)).select(*df.columns, "reason")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from nimbuspark.operators.lookups import location_keys, restrict_to_locations
 from nimbuspark.operators.ranking import keep_first
-from nimbuspark.schemas import FEED_COLUMNS
+from nimbuspark.schemas import FEED_COLUMNS, READING_TABLES
 
 # Countries the load leaves out.
 DEFAULT_EXCLUDED = ("GB", "BR", "CA", "JP", "US", "ZA", "IN", "JE", "DE", "MC")
@@ -192,22 +192,28 @@ class StagingPlans(Mapping):
         return self._plans[name]
 
     def _build(self, name: str) -> DataFrame:
-        feed, s, period = self.feed, self.settings, self.settings.period
+        s, period = self.settings, self.settings.period
         if name == "postal_codes_staging":
             return self._location_table()
+        # The location restriction implies this filter, but only written out
+        # does it reach the scan when the locations are a stored table.
+        table = name.removesuffix("_staging")
+        if table not in READING_TABLES:
+            raise KeyError(name)
+        readings = self.feed[table].where(~F.col("country").isin(*s.excluded))
         if name == "forecast_day_staging":
-            return stage_forecast(feed["forecast_day"], self.keys(), "date_valid_std", "earliest", None)
+            return stage_forecast(readings, self.keys(), "date_valid_std", "earliest", None)
         if name == "forecast_history_day_staging":
-            return stage_forecast(feed["forecast_history_day"], self.keys(), "date_valid_std",
+            return stage_forecast(readings, self.keys(), "date_valid_std",
                                   s.daily_forecast_issue, period)
         if name == "history_day_staging":
-            return stage_measurement(feed["history_day"], self.keys(), "date_valid_std", period)
+            return stage_measurement(readings, self.keys(), "date_valid_std", period)
         if name == "history_hour_staging":
-            return stage_measurement(feed["history_hour"], self.keys(), "time_valid_utc", period)
+            return stage_measurement(readings, self.keys(), "time_valid_utc", period)
         if name == "forecast_hour_staging":
-            return stage_forecast(feed["forecast_hour"], self.keys(), "time_valid_utc", "earliest", None)
+            return stage_forecast(readings, self.keys(), "time_valid_utc", "earliest", None)
         if name == "forecast_history_hour_staging":
-            return stage_forecast(feed["forecast_history_hour"], self.keys(), "time_valid_utc",
+            return stage_forecast(readings, self.keys(), "time_valid_utc",
                                   s.hourly_forecast_issue, period)
         raise KeyError(name)
 

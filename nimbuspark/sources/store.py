@@ -97,13 +97,15 @@ class Build:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self.counts[name] = int(observed.get["rows"])
-        return self.store.spark.read.parquet(path)
+        # A partitioned write of no rows leaves no file to take the schema from.
+        return self.store.spark.read.schema(df.schema).parquet(path)
 
-    def write_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+    def write_all(self, tables: dict[str, DataFrame], parallel: int = 4,
+                  partition_by: list[str] | None = None) -> dict[str, DataFrame]:
         """Write independent tables, up to ``parallel`` write jobs at a time,
         and return them read back (in the order given)."""
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            futures = {name: pool.submit(self.write, name, df, partition_by) for name, df in tables.items()}
             stored = {name: f.result() for name, f in futures.items()}
         self.counts = {**{n: self.counts[n] for n in self.counts if n not in tables},
                        **{n: self.counts[n] for n in tables}}

@@ -31,7 +31,7 @@ def test_bias_of_empty_feed(spark, empty_feed):
 
 @pytest.mark.parametrize("name", [
     "productivity_index", "forecast_error_by_lead_days", "location_forecast_skill", "top_k_wettest_locations",
-    "measurement_coverage_gaps", "city_name_variants", "source_duplicate_profile", "location_scd1_merge",
+    "source_row_validation", "measurement_coverage_gaps", "city_name_variants", "source_duplicate_profile", "location_scd1_merge",
     "approx_forecast_error_quantiles", "stream_forecast_history_hour_latest", "stream_history_hour_dedupe",
 ])
 def test_jobs_on_empty_feed(spark, empty_feed, name):

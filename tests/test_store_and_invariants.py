@@ -105,7 +105,8 @@ def test_staging_plan_is_native_and_pushed_down(spark):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "WindowGroupLimit" in text
-    assert "PushedFilters: [IsNotNull(time_init_utc), GreaterThanOrEqual(time_init_utc" in text
+    pushed = [line for line in text.splitlines() if "PushedFilters" in line and "GreaterThanOrEqual(time_init_utc" in line]
+    assert pushed and all("IsNotNull(time_init_utc)" in line and "Not(In(country" in line for line in pushed)
 
 
 def test_fact_lookups_do_not_shuffle_the_fact(spark, target):
