@@ -29,6 +29,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import lru_cache
+from itertools import islice
 
 import pandas as pd
 from pyarrow.fs import FileSystem
@@ -43,6 +44,8 @@ from nimbuspark.session import checkpoint_root, join_path
 MIN_REVISIT_BYTES = 0
 #: Captures in one compressed block of the index.
 BLOCK_CAPTURES = 3000
+#: Captures that a lookup hands on at a time.
+FOUND_ROWS = 10_000
 #: Neighbouring records are read together up to this many bytes.
 READ_BYTES = 8_000_000
 
@@ -254,7 +257,7 @@ def find_pages(urls: DataFrame, shards: DataFrame, url: str = "url", with_payloa
         for batch in batches:
             for shard, keys in batch.groupby("shard")["url_key"]:
                 found = captures_in_shard(keys.tolist(), known[shard])
-                while rows := [row for row, _ in zip(found, range(10_000))]:
+                while rows := list(islice(found, FOUND_ROWS)):
                     yield pd.DataFrame(rows, columns=["file", "offset", "length"])
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -14,6 +14,7 @@ PAGES = "page_id long, url string, html string"
 
 def test_archives_give_back_every_page(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 3)
+    monkeypatch.setattr(web_archive, "FOUND_ROWS", 5)
     rows = [(i, f"http://{'abc'[i % 3]}.example.com/{i // 4}", f"<p>é {i % 7}\r\n\r\n</p>" * (i % 5)) for i in range(60)]
     rows += [(60, None, None), (60, None, None), (None, "no address", "<p>é 1\r\n\r\n</p>"), (61, "http://x/\r\ny", "\x00")]
     pages = spark.createDataFrame(rows, PAGES)
