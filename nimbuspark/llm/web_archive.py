@@ -111,18 +111,19 @@ def records_of(pages: DataFrame, page_id: str, url: str, html: str) -> DataFrame
     text = F.coalesce(pages[html], F.lit(""))
     rows = pages.select(pages[page_id].cast("long").alias("page_id"), pages[url].alias("url"), F.sha1(text).alias("digest"),
                         F.octet_length(text).cast("long").alias("payload_bytes"), text.cast("binary").alias("payload"))
-    row = F.struct(F.coalesce("page_id", F.lit(-2 ** 63)).alias("id"), F.coalesce("url", F.lit("")).alias("address"))
-    rows = rows.withColumn("row", row)
-    small = rows.groupBy("digest", "row").agg(F.first("page_id").alias("page_id"), F.first("url").alias("url"),
+    # Plain columns, not a struct, so that the joins keep the partitioning of the pages.
+    key = ["digest", "id", "address"]
+    rows = rows.withColumns({"id": F.coalesce("page_id", F.lit(-2 ** 63)), "address": F.coalesce("url", F.lit(""))})
+    small = rows.groupBy(key).agg(F.first("page_id").alias("page_id"), F.first("url").alias("url"),
                                               F.first("payload_bytes").alias("payload_bytes"), F.count(F.lit(1)).alias("times"))
     small = stored(small, "digests")
     shared = F.col("payload_bytes") >= MIN_REVISIT_BYTES
-    leaders = small.where(shared).groupBy("digest").agg(F.max("row").alias("leader"))
+    leaders = small.where(shared).groupBy("digest").agg(F.max(F.struct("id", "address")).alias("leader"))
     known = small.join(leaders, "digest", "left")
-    leads = F.col("leader").isNull() | (F.col("row") == F.col("leader"))
-    first = rows.drop("page_id", "url", "payload_bytes").dropDuplicates(["digest", "row"])
-    responses = first.join(known.where(leads).select("digest", "row", "page_id", "url", "payload_bytes", "times", shared.alias("shared")),
-                           ["digest", "row"])
+    leads = F.col("leader").isNull() | (F.struct("id", "address") == F.col("leader"))
+    first = rows.drop("page_id", "url", "payload_bytes").dropDuplicates(key)
+    responses = first.join(known.where(leads).select(*key, "page_id", "url", "payload_bytes", "times", shared.alias("shared")),
+                           key)
     columns = ["page_id", "url", "digest", "payload_bytes"]
     # Small repeated rows stay responses.
     again = responses.where(~F.col("shared")).select(*columns, "payload", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
