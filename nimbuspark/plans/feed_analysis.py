@@ -53,21 +53,29 @@ def measured_hourly(history_hour: DataFrame, measures=tuple(HOURLY_MEASURES)) ->
         *[mean(m).alias(m) for m in measures])
 
 
-def daily_forecasts(forecast_history_day: DataFrame) -> DataFrame:
-    """Distinct forecast rows with every field needed present and a lead of
-    at least 0 days; adds ``lead_days``."""
-    rows = _located(forecast_history_day).where(
+def _usable_forecasts(forecast_history_day: DataFrame) -> DataFrame:
+    """Forecast rows with every field needed present and a lead of at least
+    0 days."""
+    return _located(forecast_history_day).where(
         F.col("date_valid_std").isNotNull() & F.col("time_init_utc").isNotNull()
-        & F.col(TEMP).isNotNull()).distinct()
-    lead = F.datediff("date_valid_std", F.col("time_init_utc").cast("date"))
-    return rows.withColumn("lead_days", lead).where(F.col("lead_days") >= 0)
+        & F.col(TEMP).isNotNull() & (F.datediff("date_valid_std", F.col("time_init_utc").cast("date")) >= 0))
+
+
+def daily_forecasts(forecast_history_day: DataFrame) -> DataFrame:
+    """Distinct usable forecast rows, with their ``lead_days``."""
+    return _usable_forecasts(forecast_history_day).distinct().withColumn(
+        "lead_days", F.datediff("date_valid_std", F.col("time_init_utc").cast("date")))
+
+
+def _measured_temperature(history_day: DataFrame) -> DataFrame:
+    return (measured_daily(history_day, (TEMP,)).where(F.col(TEMP).isNotNull())
+            .select(*LOCATION, "date_valid_std", F.col(TEMP).alias("measured")))
 
 
 def forecast_measurement_pairs(forecast_history_day: DataFrame, history_day: DataFrame) -> DataFrame:
     """Every forecast whose location and date have a measured temperature:
     ``lead_days``, forecast, measured and ``error`` = forecast - measured."""
-    measured = (measured_daily(history_day, (TEMP,)).where(F.col(TEMP).isNotNull())
-                .select(*LOCATION, "date_valid_std", F.col(TEMP).alias("measured")))
+    measured = _measured_temperature(history_day)
     forecasts = daily_forecasts(forecast_history_day).select(
         *LOCATION, "date_valid_std", "time_init_utc", "lead_days",
         F.col(TEMP).cast("double").alias("forecast"))
@@ -94,19 +102,28 @@ def forecast_error_by_country_month(pairs: DataFrame) -> DataFrame:
 
 def earliest_forecast_errors(forecast_history_day: DataFrame, history_day: DataFrame) -> DataFrame:
     """Per location and date: the earliest-issued forecast (ties: lowest
-    temperature) against the measured temperature."""
-    return earliest_pair_errors(forecast_measurement_pairs(forecast_history_day, history_day))
+    temperature) against the measured temperature.
+
+    Forecasts are reduced to one per location and date before the join, from
+    the few columns needed.
+    """
+    first = _usable_forecasts(forecast_history_day).groupBy(*LOCATION, "date_valid_std").agg(
+        F.min(F.struct("time_init_utc", F.col(TEMP).cast("double").alias("forecast"))).alias("f"))
+    return _earliest_errors(first.join(_measured_temperature(history_day), [*LOCATION, "date_valid_std"]), F.col("measured"))
 
 
 def earliest_pair_errors(pairs: DataFrame) -> DataFrame:
     """:func:`earliest_forecast_errors` from forecast-measurement pairs."""
     first = pairs.groupBy(*LOCATION, "date_valid_std").agg(
         F.min(F.struct("time_init_utc", "forecast", "measured")).alias("f"))
+    return _earliest_errors(first, F.col("f.measured"))
+
+
+def _earliest_errors(first: DataFrame, measured: Column) -> DataFrame:
     return first.select(
         *LOCATION, "date_valid_std", F.col("f.time_init_utc").alias("issued_at"),
-        F.col("f.forecast").alias("forecast_temperature_f"),
-        F.col("f.measured").alias("measured_temperature_f"),
-        (F.col("f.forecast") - F.col("f.measured")).alias("error"))
+        F.col("f.forecast").alias("forecast_temperature_f"), measured.alias("measured_temperature_f"),
+        (F.col("f.forecast") - measured).alias("error"))
 
 
 def _tie_value(value: Column) -> Column:

@@ -65,6 +65,17 @@ def test_days_with_one_reading_are_counted(spark):
     assert (row["location_days"], row["single_reading_days"], row["mean_range_f"], row["max_range_f"]) == (2, 1, 7, 7)
 
 
+def test_of_forecasts_issued_together_the_coldest_counts(spark):
+    day = {**ALFA, "date_valid_std": D(2025, 11, 3)}
+    forecasts = table(spark, "forecast_history_day", [
+        {**day, "time_init_utc": T(2025, 11, issued, 6), "avg_temperature_air_2m_f": t} for issued, t in ((1, 52), (1, 48), (2, 40), (4, 10))])
+    measured = table(spark, "history_day", [{**day, "avg_temperature_air_2m_f": 50}])
+    row = feed_analysis.earliest_forecast_errors(forecasts, measured).first()
+    assert (row["issued_at"], row["forecast_temperature_f"], row["error"]) == (T(2025, 11, 1, 6), 48, -2)
+    pairs = feed_analysis.forecast_measurement_pairs(forecasts, measured)
+    assert feed_analysis.earliest_pair_errors(pairs).first() == row
+
+
 def test_excluded_countries_are_filtered_in_the_scan(spark, tmp_path):
     feed = {name: spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet") for name in ["postal_codes", *READING_TABLES]}
     staging.postal_codes_staging(feed["postal_codes"]).write.parquet(str(tmp_path / "locations"))
