@@ -445,19 +445,16 @@ def shared_postal_codes(spark, feed_dir):
 # --- dimension maintenance ------------------------------------------------------
 
 def location_scd1_merge(spark, feed_dir, target=None):
-    """Keep the location dimension as type 1: store the current dimension,
-    merge the later snapshot into it, and store the result in its place."""
+    """Keep the location dimension as type 1: merge the later snapshot into
+    the current dimension and publish the result, once."""
     feed = Feed(spark, feed_dir)
-    store = TableStore(spark, target or warehouse_root(spark))
-    first = store.begin_build()
-    current = first.write("location_dimension",
+    build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    current = build.write("location_dimension_before",
                           scd.location_dimension(scd.location_snapshot(feed["postal_codes"])))
-    first.publish()
     merged = scd.scd1_merge(current, scd.location_snapshot(feed[LOCATION_SNAPSHOT]))
-    second = store.begin_build()
-    stored = second.write("location_dimension_merge", merged)
-    second.write("location_dimension", stored.drop("action"))
-    second.publish()
+    stored = build.write("location_dimension_merge", merged)
+    build.write("location_dimension", stored.drop("action"))
+    build.publish()
     return stored
 
 
@@ -466,17 +463,14 @@ def dim_date_scd0_append(spark, feed_dir, target=None,
     """Extend the stored date dimension as type 0 with the dates of a later
     load window."""
     feed = Feed(spark, feed_dir)
-    store = TableStore(spark, target or warehouse_root(spark))
-    first = store.begin_build()
-    current = first.write("dim_date", build_dimension(spark, build_staging(feed), "dim_date"))
-    first.publish()
+    build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    current = build.write("dim_date_before", build_dimension(spark, build_staging(feed), "dim_date"))
     later = build_staging(feed, LoadSettings(period=later_period))
     incoming = _dim_date(later["history_day_staging"], later["forecast_history_day_staging"])
     extended = scd.scd0_append(current, incoming)
-    second = store.begin_build()
-    stored = second.write("dim_date_extended", extended)
-    second.write("dim_date", stored.drop("is_new"))
-    second.publish()
+    stored = build.write("dim_date_extended", extended)
+    build.write("dim_date", stored.drop("is_new"))
+    build.publish()
     return stored
 
 
