@@ -1,21 +1,22 @@
 """Find and remove personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form.  Each value found is a protected entity.  A word near it discloses
-it when the corpus shows that the word tells much about the entity: with the
-probabilities of meeting each in a text,
+their form.  Each value found is a protected entity.  A word anywhere in its
+texts discloses it when the corpus shows that the word tells much about the
+entity: with the probabilities of meeting each in a text,
 
     PMI(entity, word) = log p(entity, word) / (p(entity) p(word))
     information(entity) = -log p(entity)
 
-the ratio of the two is 1 when the word occurs nowhere but beside the entity,
+the ratio of the two is 1 when the word occurs in no text without the entity,
 and 0 when they are independent.  Words above a first threshold are
-generalised, above a second one removed.  One shared text proves nothing, so a
-word counts only when it accompanies the entity in several different contexts;
-copies of a text are one context.
+generalised, above a second one removed, wherever they stand in the corpus.
+One shared text proves nothing, so a word counts only when it accompanies the
+entity in several different contexts; copies of a text are one context.
 
-Everything is Spark SQL.  The corpus is read twice: once for the entities with
-the words around them, once for how many texts hold each suspected word.
+Everything is Spark SQL.  The corpus is read for the entities, for the words of
+the texts that share one, for how many texts hold each suspected word, and for
+the places of the words that disclose.
 
 Odd input: a NULL text counts as empty and has no spans; repeated rows each
 get their row; an empty table gives an empty result.
@@ -41,15 +42,15 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 IP_WITH_VALID_PARTS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 
-#: Characters before and after an entity in which disclosing words are looked for.
+#: Characters before and after an entity that tell its contexts apart.
 CONTEXT_CHARS = 80
 #: Different contexts that a word must share with an entity.
 MIN_CONTEXTS = 2
 #: Share of the entity's information from which a word is generalised, or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 
-#: A whole word inside a context.
-WORD = r"(?<=[\s(])\p{L}{3,}+(?=[\s.,;:!?)])"
+#: Letters of the shortest word that can disclose an entity.
+MIN_LETTERS = 3
 
 #: A control character that no match holds.
 MARK = "\x01"
@@ -66,7 +67,7 @@ def is_valid(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def with_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:
+def with_matches(df: DataFrame, text: str, patterns: dict[str, Column]) -> DataFrame:
     """``df`` with an array column for each pattern: all its matches with their
     positions (code points, end exclusive) and the text on both sides.
 
@@ -75,7 +76,8 @@ def with_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFram
     of lengths.  (``regexp_extract_all`` copies the text for every match.)
     """
     unmarked = F.translate(text, MARK, " ")
-    parts = {name: F.split(F.regexp_replace(unmarked, f"({pattern})", f"{MARK}$1{MARK}"), MARK, -1) for name, pattern in patterns.items()}
+    parts = {name: F.split(F.regexp_replace(unmarked, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(f"{MARK}$1{MARK}")), MARK, -1)
+             for name, pattern in patterns.items()}
     marked = df.withColumns({f"{name}_parts": split for name, split in parts.items()})
     marked = marked.withColumns({f"{name}_values": F.filter(f"{name}_parts", lambda _, i: i % 2 == 1) for name in patterns})
     marked = marked.withColumns({f"{name}_pieces": F.filter(f"{name}_parts", lambda _, i: i % 2 == 0) for name in patterns})
@@ -84,10 +86,10 @@ def with_matches(df: DataFrame, text: str, patterns: dict[str, str]) -> DataFram
 
 def _located(values: Column, pieces: Column) -> Column:
     before = F.zip_with(values, F.slice(pieces, F.lit(1), F.size(values)), lambda value, piece: F.struct(
-        value.alias("value"), F.length(piece).alias("gap"), F.right(F.concat(F.lit(" "), piece), F.lit(CONTEXT_CHARS)).alias("before")))
+        value.alias("value"), F.length(piece).alias("gap"), F.right(piece, F.lit(CONTEXT_CHARS)).alias("before")))
     around = F.zip_with(before, F.slice(pieces, F.lit(2), F.size(values)), lambda match, piece: F.struct(
         match["value"].alias("value"), match["gap"].alias("gap"), match["before"].alias("before"),
-        F.left(F.concat(piece, F.lit(" ")), F.lit(CONTEXT_CHARS)).alias("after")))
+        F.left(piece, F.lit(CONTEXT_CHARS)).alias("after")))
 
     def place(state: Column, match: Column) -> Column:
         start = state["at"] + match["gap"]
@@ -106,7 +108,7 @@ def entities(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     the valid matches of all kinds in order."""
     body = F.coalesce(docs[text], F.lit(""))
     found = with_matches(docs.select(docs[doc_id].alias("doc_id"), identity(docs[doc_id], body).alias("identity"), body.alias("body")),
-                         "body", PATTERNS)
+                         "body", {kind: F.lit(pattern) for kind, pattern in PATTERNS.items()})
 
     def valid_spans(i: int, kind: str) -> Column:
         return F.transform(F.filter(kind, lambda m: is_valid(kind, m["value"])), lambda m: F.struct(
@@ -117,53 +119,90 @@ def entities(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Dat
     return found.select("doc_id", "identity", F.sort_array(F.concat(*spans)).alias("spans"))
 
 
-def words_nearby(found: DataFrame) -> DataFrame:
-    """The words around each entity: ``identity``, ``entity``, ``context`` (a
-    hash of the surrounding text), ``word``, ``start`` and ``end``."""
-    spans = found.select("identity", F.explode("spans").alias("span")).select(
-        "identity", F.xxhash64("span.kind", F.lower("span.value")).alias("entity"),
-        F.xxhash64("span.before", "span.after").alias("context"),
-        F.explode(F.array(
-            F.struct((F.col("span.start") - F.length("span.before")).alias("from"), F.col("span.before").alias("side")),
-            F.struct(F.col("span.end").alias("from"), F.col("span.after").alias("side")))).alias("near"))
-    words = with_matches(spans.select("identity", "entity", "context", "near.*"), "side", {"words": WORD})
-    return words.select("identity", "entity", "context", "from", F.explode("words").alias("word")).select(
-        "identity", "entity", "context", F.lower("word.value").alias("word"),
-        (F.col("from") + F.col("word.start")).alias("start"), (F.col("from") + F.col("word.end")).alias("end"))
-
-
-def disclosures(docs: DataFrame, near: DataFrame, text: str = "text") -> DataFrame:
-    """Words that disclose an entity: ``entity``, ``word`` and ``share``, the
-    part of the entity's information that the word gives away."""
-    together = near.groupBy("entity", "word").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("identity").alias("n_both"))
+def spellings(text: Column) -> Column:
+    """The distinct words of a text as they are written, without those inside e-mail addresses."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.filter(F.array_distinct(F.split(outside, r"[^\p{L}]+", -1)), lambda word: F.length(word) >= MIN_LETTERS)
+
+
+def words_of(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(spellings(text), F.lower))
+
+
+def shared_entities(found: DataFrame) -> DataFrame:
+    """The texts of every entity that occurs in several contexts: ``identity``,
+    ``entity``, ``context`` (a hash of the text around it) and ``n_entity``,
+    the number of its texts.  No word can disclose the other entities."""
+    held = found.select("identity", F.explode("spans").alias("span")).groupBy(
+        "identity", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).agg(
+        F.min(F.xxhash64("span.before", "span.after")).alias("context"))
+    held = stored(held, "entity-texts")
+    of_entity = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.count_distinct("context").alias("contexts"))
+    several = stored(of_entity.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "shared-entities")
+    return held.join(sized_broadcast(several), "entity")
+
+
+def disclosures(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Words that disclose an entity: ``word`` and ``share``, the largest part
+    of an entity's information that the word gives away."""
+    held = stored(shared_entities(found), "shared-entity-texts")
+    texts = docs.select(identity(docs[doc_id], docs[text]).alias("identity"), docs[text].alias("body"))
+    texts = texts.join(sized_broadcast(held.select("identity").distinct()), "identity", "left_semi")
+    texts = texts.select("identity", words_of(F.col("body")).alias("words")).dropDuplicates(["identity"])
+    together = held.join(texts, "identity").select("entity", "n_entity", "context", F.explode("words").alias("word"))
+    together = together.groupBy("entity", "n_entity", "word", "context").agg(F.count(F.lit(1)).alias("n"))
+    together = together.groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
     suspects = stored(together.where(F.col("contexts") >= MIN_CONTEXTS), "suspects")
-    of_entity = near.groupBy("entity").agg(F.count_distinct("identity").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(docs[text]), r"[^\p{L}]+", -1))).alias("word"))
-    wanted = sized_broadcast(suspects.select("word").distinct())
+    wanted = sized_broadcast(stored(suspects.select("word").distinct(), "suspected-words"))
+    words = docs.select(F.explode(words_of(docs[text])).alias("word"))
     of_word = words.join(wanted, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
     n = F.lit(docs.count())
     information = F.log(n / F.col("n_entity"))
     shared = F.log(n * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
     return (
-        suspects.join(of_entity, "entity").join(of_word, "word")
-        .select("entity", "word", F.when(information > 0, shared / information).alias("share"))
+        suspects.join(sized_broadcast(stored(of_word, "word-texts")), "word")
+        .select("word", F.when(information > 0, shared / information).alias("share"))
         .where(F.col("share") >= GENERALISE_FROM)
+        .groupBy("word").agg(F.max("share").alias("share"))
     )
 
 
+def occurrences(docs: DataFrame, telling: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every place of the words of ``telling`` in the texts that hold one:
+    ``identity`` and ``added``, an array of spans."""
+    texts = docs.select(identity(docs[doc_id], docs[text]).alias("identity"), docs[text].alias("body"))
+    written = texts.select("identity", F.explode(spellings(F.col("body"))).alias("written"))
+    written = written.join(sized_broadcast(telling), F.lower("written") == F.col("word"))
+    removed = F.col("share") >= REMOVE_FROM
+    written = stored(written.groupBy("identity").agg(
+        F.collect_set(F.when(removed, F.col("written"))).alias("removed"),
+        F.collect_set(F.when(~removed, F.col("written"))).alias("generalised")), "telling-words")
+
+    def any_of(words: str) -> Column:
+        listed = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+        return F.when(F.size(words) > 0, listed).otherwise(F.lit("(?!)"))
+
+    def spans(matches: str, removed: bool) -> Column:
+        return F.transform(matches, lambda m: F.struct(
+            m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end"), F.lit(removed).alias("removed")))
+
+    texts = texts.join(sized_broadcast(written), "identity").dropDuplicates(["identity"])
+    placed = with_matches(texts, "body", {"to_remove": any_of("removed"), "to_generalise": any_of("generalised")})
+    return placed.select("identity", F.concat(spans("to_remove", True), spans("to_generalise", False)).alias("added"))
+
+
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``identity`` and ``spans``, an array
     of ``start``, ``kind`` (index in :data:`KINDS`), ``end`` and ``removed``,
     which tells words to remove from those to generalise."""
     found = stored(entities(docs, doc_id, text), "entities")
-    near = stored(words_nearby(found), "words-nearby")
-    telling = sized_broadcast(stored(disclosures(docs, near, text), "disclosures"))
-    added = near.join(telling, ["entity", "word"]).groupBy("identity", "start", "end").agg(F.max("share").alias("share"))
-    added = added.groupBy("identity").agg(F.collect_list(F.struct(
-        "start", F.lit(len(PATTERNS)).alias("kind"), "end", (F.col("share") >= REMOVE_FROM).alias("removed"))).alias("added"))
+    telling = stored(disclosures(docs, found, doc_id, text), "disclosures")
+    added = occurrences(docs, telling, doc_id, text)
     base = F.transform("spans", lambda s: F.struct(s["start"], s["kind"], s["end"], F.lit(False).alias("removed")))
-    both = F.sort_array(F.concat(base, F.coalesce("added", F.array().cast(added.schema["added"].dataType))))
+    # Words inside an e-mail address go with it.
+    apart = F.filter("added", lambda a: ~F.exists("spans", lambda s: (s["start"] < a["end"]) & (a["start"] < s["end"])))
+    both = F.sort_array(F.concat(base, F.coalesce(apart, F.array().cast(added.schema["added"].dataType))))
     return found.join(added, "identity", "left").select("doc_id", "identity", both.alias("spans"))
 
 

@@ -182,6 +182,18 @@ def test_words_that_give_an_entity_away_are_removed(make_docs):
     assert all(clean[i] == text for i, text in enumerate(shared + others) if i >= 4)
 
 
+def test_words_far_from_an_entity_and_in_other_texts_are_removed(make_docs):
+    # Names and addresses made up for the test.
+    plain = "the captain writes about the weather from home, and nobody minds. "
+    shared = [f"{w} news of Zebulon. {plain * 6}{w} mail to zeb@ship.example.com" for w in "calm rough warm cold".split()]
+    elsewhere = f'{plain}"ZEBULON\'s" ship, or Zebulon.'
+    others = [f"{plain}{w} news, mail to all" for w in "calm rough warm cold".split()] * 10
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(make_docs(shared + [elsewhere] + others)).collect()}
+    assert all("zebulon" not in clean[i].lower() and clean[i].endswith("mail to [email]") for i in range(4))
+    assert "zebulon" not in clean[4].lower() and "ship" in clean[4]
+    assert all(clean[i + 5] == text for i, text in enumerate(others))
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.exact_duplicates, exact_dedup.drop_exact_copies, simhash.near_duplicates, simhash.drop_near_copies,
     byte_bpe.encode_documents, line_quality.quality_verdicts, personal_data.personal_data, personal_data.without_personal_data])
