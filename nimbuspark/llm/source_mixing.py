@@ -7,88 +7,122 @@ with the earliest deadline goes next.  Since the shares add up to one, all
 deadlines are met, so after any number of slots a source is less than one
 block away from its share.
 
-The schedule repeats after as many slots as the whole-number weights add up
-to, so it is worked out for one period and then applied to all blocks by
-arithmetic.  When a source has no blocks left, the others go on with their
-weights scaled up; nothing is dropped or repeated.
+When a source has had its share of all its blocks, the others go on with their
+weights scaled up; nothing is dropped or repeated.  Times are therefore kept on
+a clock that runs faster the less weight is left: on it, the release times and
+deadlines of a source never change.
+
+The choice of each slot depends on those before it, so the slots are dealt in
+one pass over the blocks.  It reads the sources in the order of their first
+deadlines and holds only those that have begun and have blocks left; the slots
+are written in portions and joined to the documents.
 
 Within a source, documents are ordered by a hash of id and text.  A NULL source
-is a source of its own.  Sources beyond the largest ``MAX_STREAMS`` share one
-stream.  Repeated rows keep places of their own; an empty table gives an empty
-result.
+is a source of its own.  Repeated rows keep places of their own; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from heapq import heappop, heappush
+from itertools import islice
+from math import fsum, inf
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nimbuspark.llm.common import identity, unused_name
+from nimbuspark.llm.common import identity, stored, unused_name
+from nimbuspark.operators.lookups import sized_broadcast
 
-#: Streams with a weight of their own; bounds what the driver holds.
-MAX_STREAMS = 100
-#: Slots of one period: weights are rounded to multiples of about one in this many.
-PERIOD = 1000
 BLOCK_DOCS = 64
 #: Documents ranked together within a source.
 SLICE_DOCS = 20_000
+#: Slots written at a time; bounds what the driver holds of the schedule.
+PORTION_SLOTS = 500_000
+#: Release times this close to the end of a slot count as equal to it.
+ROUNDING = 1e-12
 
-NULL_SOURCE, OTHER_SOURCES = "null", "other"
-
-
-def stream_of(source: Column, named: list[str] | None = None) -> Column:
-    """The stream of a source; names get a prefix, so none can clash with the two special streams."""
-    own = F.concat(F.lit("source "), source.cast("string"))
-    if named is not None:
-        own = F.when(own.isin(named), own).otherwise(F.lit(OTHER_SOURCES))
-    return F.when(source.isNull(), F.lit(NULL_SOURCE)).otherwise(own)
-
-
-def whole_weights(weights: dict[str, float]) -> dict[str, int]:
-    total = sum(weights.values())
-    return {stream: max(1, round(PERIOD * weight / total)) for stream, weight in weights.items()}
-
+NULL_SOURCE = "null"
 
-def one_period(weights: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each stream in one period, earliest deadline first."""
-    period = sum(weights.values())
-    slots: dict[str, list[int]] = {stream: [] for stream in weights}
-    for now in range(period):
-        ready = [(-(-(len(done) + 1) * period // weights[stream]), stream) for stream, done in slots.items()
-                 if len(done) < weights[stream] and len(done) * period // weights[stream] <= now]
-        slots[min(ready)[1]].append(now)
-    return slots
 
+def stream_of(source: Column) -> Column:
+    """The stream of a source; names get a prefix, so none can clash with that of NULL."""
+    return F.when(source.isNull(), F.lit(NULL_SOURCE)).otherwise(F.concat(F.lit("source "), source.cast("string")))
 
-def phases(weights: dict[str, int], blocks: dict[str, int]) -> list[dict]:
-    """The schedule of all blocks: from each phase's first slot on, streams
-    repeat their period until one of them has no blocks left."""
-    done, start, result = dict.fromkeys(blocks, 0), 0, []
-    active = {stream: weights[stream] for stream in sorted(blocks) if blocks[stream]}
-    while active:
-        period, slots = sum(active.values()), one_period(active)
 
-        def slot(stream: str, block: int) -> int:
-            rounds, place = divmod(block, active[stream])
-            return rounds * period + slots[stream][place]
+def slots_in_turn(streams: Iterable[tuple[str, float, int]], total: float) -> Iterator[tuple[str, int]]:
+    """The stream and block of each slot, earliest deadline first.
 
-        length = 1 + min(slot(stream, blocks[stream] - done[stream] - 1) for stream in active)
-        for stream in active:
-            rounds, rest = divmod(length, period)
-            count = rounds * active[stream] + sum(s < rest for s in slots[stream])
-            result.append({"stream": stream, "from_block": done[stream], "to_block": done[stream] + count,
-                           "start": start, "period": period, "slots": slots[stream]})
-            done[stream] += count
-        start += length
-        active = {stream: weight for stream, weight in active.items() if done[stream] < blocks[stream]}
-    return result
-
-
-def tempered_weights(counts: dict[str, int], exponent: float = 0.5) -> dict[str, float]:
-    """Weights that grow slower than the sources, so that small ones are heard."""
-    return {stream: count ** exponent for stream, count in counts.items()}
+    ``streams`` gives name, weight and number of blocks, largest weight first;
+    ``total`` is the sum of the weights.
+    """
+    streams = iter(streams)
+    coming = next(streams, None)
+    ready: list[tuple[float, str, int, float, int]] = []  # deadline, stream, block, weight, blocks
+    waiting: list[tuple[float, str, int, float, int]] = []  # the same with the release time
+    finishing: list[tuple[float, float]] = []  # when a stream's share is used up, and its weight
+    active, counted = total, inf
+    slot, since_slot, since = 0, 0.0, 0.0
+
+    def begin() -> None:
+        nonlocal coming
+        name, weight, blocks = coming
+        heappush(ready, (1 / weight, name, 0, weight, blocks))
+        heappush(finishing, (blocks / weight, weight))
+        coming = next(streams, None)
+
+    while coming or ready or waiting:
+        while True:  # the clock at the end of this slot
+            end = since + (slot + 1 - since_slot) / active if active > 0 else inf
+            while coming and 1 / coming[1] <= end:
+                begin()
+            if not finishing or finishing[0][0] > end:
+                break
+            finished, weight = heappop(finishing)
+            since_slot, since = since_slot + (finished - since) * active, finished
+            active -= weight
+            if not coming and len(finishing) <= counted / 2:  # keeps rounding errors from adding up
+                counted, active = len(finishing), fsum(weight for _, weight in finishing)
+        while waiting and waiting[0][0] < end * (1 - ROUNDING):
+            _, name, block, weight, blocks = heappop(waiting)
+            heappush(ready, ((block + 1) / weight, name, block, weight, blocks))
+        while coming and (not ready or 1 / coming[1] <= ready[0][0]):
+            begin()
+        _, name, block, weight, blocks = heappop(ready or waiting)
+        yield name, block
+        if block + 1 < blocks:
+            heappush(waiting, ((block + 1) / weight, name, block + 1, weight, blocks))
+        slot += 1
+
+
+def weighted(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
+    """``sizes`` with the target weight of each stream.  The default grows
+    slower than the sources, so that small ones are heard."""
+    if weights is None:
+        return sizes.withColumn("weight", F.sqrt("count"))
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("weights must be positive; leave out the documents of sources that are not wanted")
+    given = [(NULL_SOURCE if name is None else f"source {name}", float(weight)) for name, weight in weights.items()]
+    given = sizes.sparkSession.createDataFrame(given, "stream string, weight double")
+    return sizes.join(given, "stream", "left").fillna(float(min(weights.values())), "weight")
+
+
+def dealt_slots(spark: SparkSession, streams: DataFrame) -> DataFrame:
+    """``in_stream``, ``in_block`` and ``slot`` of every block of ``streams``
+    (``stream``, ``weight``, ``blocks``), marked for broadcast when small."""
+    total, n_blocks = streams.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.coalesce(F.sum("blocks"), F.lit(0))).first()
+    ordered = streams.select("stream", "weight", "blocks").orderBy(F.desc("weight"), "stream")
+    turns = slots_in_turn(map(tuple, ordered.toLocalIterator()), total)
+    portions = [spark.createDataFrame([], "in_stream string, in_block long, slot long")]
+    for first in range(0, n_blocks, PORTION_SLOTS):
+        names, blocks = zip(*islice(turns, PORTION_SLOTS))
+        portion = pa.table({"in_stream": pa.array(names, pa.string()), "in_block": pa.array(blocks, pa.int64()),
+                            "slot": pa.array(range(first, first + len(names)), pa.int64())})
+        portions.append(stored(spark.createDataFrame(portion), "slots"))
+    return sized_broadcast(reduce(DataFrame.union, portions), known_rows=n_blocks)
 
 
 def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
@@ -96,49 +130,33 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     """``docs`` with a struct column of ``stream``, ``block``, ``slot`` and
     ``position``, and the name of that column.
 
-    ``weights`` maps sources to target weights; sources without one get the
-    smallest.  Without it, a source weighs the square root of its size.
+    ``weights`` maps sources to positive target weights; sources without one
+    get the smallest.  Without it, a source weighs the square root of its size.
     Positions order the documents; they skip numbers only where a source's
     last block is not full.
     """
     plan, stream, slice_, order, rank = (unused_name(docs, n) for n in ("_plan", "_stream", "_slice", "_order", "_rank"))
-    sizes = docs.groupBy(stream_of(docs[source]).alias("stream")).count()
-    largest = sizes.orderBy(F.desc("count"), "stream").limit(MAX_STREAMS).collect()
-    named = [row["stream"] for row in largest]
+    sizes = stored(docs.groupBy(stream_of(docs[source]).alias("stream")).count(), "source-sizes")
     total = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    slots = dealt_slots(docs.sparkSession, weighted(sizes, weights).withColumn("blocks", F.ceil(F.col("count") / block_docs)))
 
     # Rank the documents of a source: count them by slice of their hashed order, then number them inside slices.
-    placed = docs.withColumn(stream, stream_of(docs[source], named)).withColumn(
+    placed = docs.withColumn(stream, stream_of(docs[source])).withColumn(
         order, F.xxhash64(identity(docs[doc_id], docs[text])))
     slices = max(1, total // SLICE_DOCS)
     placed = placed.withColumn(slice_, F.floor((F.col(order) / 2.0 ** 64 + 0.5) * slices))
-    before = Window.partitionBy("in_stream").orderBy("in_slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy(F.col(stream).alias("in_stream"), F.col(slice_).alias("in_slice")).agg(F.count(F.lit(1)).alias("n"))
-    starts = starts.select("in_stream", "in_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    before = Window.partitionBy("of_stream").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(F.col(stream).alias("of_stream"), F.col(slice_).alias("of_slice")).agg(F.count(F.lit(1)).alias("n"))
+    starts = starts.select("of_stream", "of_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     placed = placed.withColumn(rank, F.row_number().over(Window.partitionBy(stream, slice_).orderBy(order)) - 1)
 
-    counts = {row["stream"]: row["count"] for row in largest}
-    if total > sum(counts.values()):
-        counts[OTHER_SOURCES] = total - sum(counts.values())
-    if weights is None:
-        wanted = tempered_weights(counts)
-    else:
-        given = {NULL_SOURCE if name is None else f"source {name}": weight for name, weight in weights.items()}
-        wanted = {name: given.get(name, min(weights.values())) for name in counts}
-    schedule = phases(whole_weights(wanted), {name: -(-n // block_docs) for name, n in counts.items()})
-    shape = "array<struct<stream string, from_block long, to_block long, start long, period long, slots array<int>>>"
-    steps = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(schedule)), shape)))
-
-    block = F.floor((F.col("before") + F.col(rank)) / block_docs)
-    here = (F.col(stream) == F.col("steps.stream")) & (block >= F.col("from_block")) & (block < F.col("to_block"))
-    since = block - F.col("from_block")
-    slot = F.col("start") + F.floor(since / F.size("slots")) * F.col("period") + F.get("slots", F.pmod(since, F.size("slots")).cast("int"))
-    position = slot * block_docs + F.pmod(F.col("before") + F.col(rank), F.lit(block_docs))
-    out = placed.join(starts, (F.col(stream) == F.col("in_stream")) & (F.col(slice_) == F.col("in_slice")))
-    # The schedule has at most MAX_STREAMS + 1 rows for each of as many phases.
-    out = out.join(F.broadcast(steps.alias("steps")), here)
-    return out.select(*docs.columns, F.struct(F.col(stream).alias("stream"), block.alias("block"), slot.alias("slot"),
-                                              position.alias("position")).alias(plan)), plan
+    out = placed.join(starts, (F.col(stream) == F.col("of_stream")) & (F.col(slice_) == F.col("of_slice")))
+    place = F.col("before") + F.col(rank)
+    block = F.floor(place / block_docs)
+    out = out.join(slots, (F.col(stream) == F.col("in_stream")) & (block == F.col("in_block")))
+    position = F.col("slot") * block_docs + F.pmod(place, F.lit(block_docs))
+    return out.select(*(docs[c] for c in docs.columns), F.struct(
+        F.col(stream).alias("stream"), block.alias("block"), F.col("slot").alias("slot"), position.alias("position")).alias(plan)), plan
 
 
 def mixing_schedule(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,

@@ -16,14 +16,24 @@ def test_every_source_stays_within_one_block_of_its_share(make_docs, weights):
     slots = {r["slot"]: r["stream"] for r in plan}
     assert sorted(slots) == list(range(len(slots)))
     sizes = {s: sum(r["stream"] == s for r in plan) for s in set(slots.values())}
-    wanted = source_mixing.tempered_weights(sizes) if weights is None else {
-        s: weights.get(s.removeprefix("source "), 1) for s in sizes}
-    whole = source_mixing.whole_weights(wanted)
-    total, done = sum(whole.values()), dict.fromkeys(sizes, 0)
+    wanted = {s: n ** 0.5 if weights is None else weights.get(s.removeprefix("source "), 1) for s, n in sizes.items()}
+    total, done = sum(wanted.values()), dict.fromkeys(sizes, 0)
     last = {s: max(slot for slot, stream in slots.items() if stream == s) for s in sizes}
     for slot in range(min(last.values()) + 1):  # until the first source runs out
         done[slots[slot]] += 1
-        assert all(abs(done[s] - (slot + 1) * whole[s] / total) < 1 for s in sizes)
+        assert all(abs(done[s] - (slot + 1) * wanted[s] / total) < 1 for s in sizes)
+
+
+def test_every_one_of_many_sources_gets_its_weight(make_docs):
+    names = [f"s{i}" for i in range(130)]
+    weights = {name: 1 + i % 7 for i, name in enumerate(names)}
+    plan = source_mixing.mixing_schedule(make_docs(["x"] * 130 * 9, sources=names), weights, block_docs=1).collect()
+    assert {r["stream"] for r in plan} == {f"source {name}" for name in names}
+    order = [r["source"] for r in sorted(plan, key=lambda r: r["slot"])]
+    total, done = sum(weights.values()), dict.fromkeys(names, 0)
+    for slot, name in enumerate(order[:total]):  # no source runs out before
+        done[name] += 1
+        assert all(abs(done[s] - (slot + 1) * weights[s] / total) < 1 for s in names)
 
 
 def test_mixing_keeps_all_rows_and_columns(make_docs):
