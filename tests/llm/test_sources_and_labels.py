@@ -36,6 +36,15 @@ def test_every_one_of_many_sources_gets_its_weight(make_docs):
         assert all(abs(done[s] - (slot + 1) * weights[s] / total) < 1 for s in names)
 
 
+def test_small_weights_are_kept_exactly(make_docs):
+    docs = make_docs(["x"] * 6000, sources=["rare"] + ["common"] * 299)
+    plan = source_mixing.mixing_schedule(docs, {"common": 0.9995, "rare": 0.0005}, block_docs=1).collect()
+    rare = 0
+    for slot, row in enumerate(sorted(plan, key=lambda r: r["slot"])[:5900]):  # both sources last that long
+        rare += row["source"] == "rare"
+        assert abs(rare - (slot + 1) * 0.0005) < 1
+
+
 def test_mixing_keeps_all_rows_and_columns(make_docs):
     docs = make_docs(["x", "x", None, ""] * 5, sources=("a", None))
     mixed = source_mixing.mixed(docs)
