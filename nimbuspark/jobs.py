@@ -10,17 +10,22 @@ Defaults are those of the warehouse load: the period [2025-10-01,
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
-from nimbuspark.plans import accuracy, approximate, facts, feed_analysis, indices, loads, quality, scd
+from nimbuspark.plans import (
+    accuracy, approximate, facts, feed_analysis, forecast_learning, incremental, indices, loads, quality, reconciliation,
+    reports, scd,
+)
 from nimbuspark.plans.dimensions import build_dimension, dim_date as _dim_date
 from nimbuspark.plans.facts import hourly_fact_rows
 from nimbuspark.plans.staging import LoadSettings, build_staging
 from nimbuspark.schemas import FEED_TABLES, LOCATION_SNAPSHOT, READING_TABLES
 from nimbuspark.sources.feed import Feed, describe_sources, union_all
 from nimbuspark.sources.store import TableStore
-from nimbuspark.session import warehouse_root
+from nimbuspark.session import join_path, warehouse_root
+from nimbuspark.streaming.verification import stream_forecast_verification
 from nimbuspark.streaming.upserts import (
     stream_forecast_day_earliest,
     stream_forecast_history_hour_latest,
@@ -134,6 +139,40 @@ def intraday_change_local_midnight(spark, feed_dir):
     return facts.intraday_change_local_midnight(build_staging(Feed(spark, feed_dir))["history_hour_staging"])
 
 
+def warehouse_reports(spark, feed_dir, target=None):
+    """Load the star schema, make every report of the write-up from the
+    stored tables, and return all their figures; each report is stored too."""
+    build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    star = loads.write_star(build, spark, loads.write_staging(build, Feed(spark, feed_dir), readings=reports.STAR_READINGS))
+    figures = reports.write_reports(build, star, build.counts)
+    build.publish()
+    return figures
+
+
+def _store_of_its_own(spark, target, name):
+    """The warehouse folder ``target``, or a new and empty one."""
+    return TableStore(spark, target or join_path(warehouse_root(spark), name, uuid.uuid4().hex))
+
+
+def warehouse_incremental_load(spark, feed_dir, target=None, months=incremental.MONTHS):
+    """Extend a stored warehouse month by month and return what each load
+    changed.  Without ``target`` it starts empty; with it, it extends what
+    is stored there."""
+    store, feed = _store_of_its_own(spark, target, "incremental"), Feed(spark, feed_dir)
+    return union_all([incremental.extend_warehouse(spark, feed, store, month) for month in months])
+
+
+def load_reconciliation(spark, feed_dir, target=None):
+    """Load the warehouse and count, for every reading table, how many rows
+    each rule of the load dropped on the way to the facts."""
+    feed = Feed(spark, feed_dir)
+    build = TableStore(spark, target or warehouse_root(spark)).begin_build()
+    loads.write_star(build, spark, loads.write_staging(build, feed))
+    build.write("load_reconciliation", reconciliation.row_fates(feed, build))
+    build.publish()
+    return build.read("load_reconciliation")
+
+
 # --- accuracy and indices on the star schema --------------------------------
 
 def _pairs(spark, feed_dir):
@@ -314,6 +353,36 @@ def forecast_temperature_correction_fit(spark, feed_dir, target=None):
     return stored
 
 
+def _stored_pairs(spark, feed_dir, target):
+    """Daily forecasts with their measurements, stored and published once for
+    the steps that read them more than once."""
+    return loads.store_tables(spark, target, {"daily_forecast_pairs": feed_analysis.forecast_measurement_pairs(
+        _t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day"))})["daily_forecast_pairs"]
+
+
+def corrected_current_forecast(spark, feed_dir, target=None):
+    """Newest current daily forecasts less the mean error of past ones, with
+    the error to expect."""
+    return forecast_learning.corrected_forecasts(_t(spark, feed_dir, "forecast_day"), _stored_pairs(spark, feed_dir, target))
+
+
+def forecast_correction_backtest(spark, feed_dir, target=None):
+    """Whether corrections learned in earlier months make forecasts better."""
+    return forecast_learning.correction_backtest(_stored_pairs(spark, feed_dir, target))
+
+
+def forecast_error_drivers(spark, feed_dir):
+    """Least-squares fit of the daily forecast error by lead time and weather."""
+    rows = forecast_learning.factor_rows(_t(spark, feed_dir, "forecast_history_day"), _t(spark, feed_dir, "history_day"))
+    return forecast_learning.least_squares(rows, "abs_error", list(forecast_learning.FACTORS))
+
+
+def completed_daily_series(spark, feed_dir):
+    """An unbroken daily temperature series for every measured location."""
+    return forecast_learning.completed_daily_series(_t(spark, feed_dir, "history_day"),
+                                                    _t(spark, feed_dir, "forecast_history_day"))
+
+
 def top_k_wettest_locations(spark, feed_dir, k: int = 10):
     """The k locations with the most measured precipitation in the period."""
     return feed_analysis.top_k_wettest_locations(_measured(spark, feed_dir), k)
@@ -458,6 +527,14 @@ def location_scd1_merge(spark, feed_dir, target=None):
     return stored
 
 
+def location_snapshots_merge(spark, feed_dir, target=None):
+    """Merge dated location lists into a stored dimension one by one, with
+    each location's first and last listing and its renamings.  Without
+    ``target`` the dimension starts empty."""
+    lists = Feed(spark, feed_dir)["postal_codes_snapshots"]
+    return scd.apply_location_lists(_store_of_its_own(spark, target, "listed-locations"), lists)
+
+
 def dim_date_scd0_append(spark, feed_dir, target=None,
                          later_period=(dt.date(2025, 12, 1), dt.date(2026, 2, 1))):
     """Extend the stored date dimension as type 0 with the dates of a later

@@ -25,6 +25,12 @@ def tie_break_order(df: DataFrame, used: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
 
 
+def tie_value(value: Column) -> Column:
+    """A computed double as it enters an order: without its last digits, in
+    which equal values differ by how they were summed."""
+    return F.round(value, 10)
+
+
 def keep_first(df: DataFrame, keys: list[str], order: list[Column],
                order_columns: list[str] | None = None, rank_column: str = "rn",
                keep_rank: bool = True) -> DataFrame:

@@ -137,7 +137,8 @@ def fact_weather_hour_table(rows: DataFrame, dims: dict[str, DataFrame],
                            "hour_temperature_change")
 
 
-def _named(stored: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None) -> DataFrame:
+def named_fact(stored: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None) -> DataFrame:
+    """A stored fact with the location and data type of its keys."""
     location = _dim(dims, "dim_location", dim_rows, "location_id", *LOCATION)
     return stored.join(location, "location_id").join(_label_dim(dims, "dim_data_type"), "data_type_id")
 
@@ -151,14 +152,14 @@ def fact_weather_day_view(stored: DataFrame, dims: dict[str, DataFrame],
                           dim_rows: dict[str, int] | None = None) -> DataFrame:
     """The stored daily fact with natural keys in place of location and data
     type ids."""
-    return _named(stored, dims, dim_rows).select(FACT_WEATHER_DAY_COLUMNS)
+    return named_fact(stored, dims, dim_rows).select(FACT_WEATHER_DAY_COLUMNS)
 
 
 def fact_weather_hour_view(stored: DataFrame, dims: dict[str, DataFrame],
                            dim_rows: dict[str, int] | None = None) -> DataFrame:
     """The stored hourly fact with natural keys in place of location and data
     type ids."""
-    return _named(stored, dims, dim_rows).select(
+    return named_fact(stored, dims, dim_rows).select(
         "fact_weather_hour_id", "country", "postal_code", "city_name", "date_id", "time_id",
         "data_type", "time_valid_lcl", "time_init_utc", *HOURLY_MEASURE_NAMES,
         "hour_temperature_change")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbuspark.functions.keys import epoch_micros, whole_hours_between
-from nimbuspark.operators.ranking import global_rank, keep_first
+from nimbuspark.operators.ranking import global_rank, keep_first, tie_value
 from nimbuspark.plans.accuracy import mean
 from nimbuspark.plans.staging import DEFAULT_PERIOD, filter_period
 from nimbuspark.schemas import DAILY_MEASURES, HOURLY_MEASURES, LOCATION
@@ -126,19 +126,13 @@ def _earliest_errors(first: DataFrame, measured: Column) -> DataFrame:
         (F.col("f.forecast") - measured).alias("error"))
 
 
-def _tie_value(value: Column) -> Column:
-    """A computed double as it enters an order: without its last digits, in
-    which equal values differ by how they were summed."""
-    return F.round(value, 10)
-
-
 def location_forecast_skill(errors: DataFrame) -> DataFrame:
     """Every location ranked by mean absolute error of its earliest
     forecasts, best first (ties by country, postal code)."""
     per_location = errors.groupBy(*LOCATION).agg(
         F.count(F.lit(1)).alias("pair_count"), F.avg("error").alias("mean_error"),
         F.avg(F.abs("error")).alias("mean_abs_error"))
-    ranked = global_rank(per_location, [_tie_value(F.col("mean_abs_error")).asc(), F.col("country").asc(),
+    ranked = global_rank(per_location, [tie_value(F.col("mean_abs_error")).asc(), F.col("country").asc(),
                                         F.col("postal_code").asc()], "skill_rank")
     return ranked.select("postal_code", "country", "pair_count", "mean_error", "mean_abs_error",
                          F.col("skill_rank").cast("bigint"))
@@ -196,7 +190,7 @@ def top_k_wettest_locations(measured: DataFrame, k: int = 10, period=DEFAULT_PER
     m = in_period(measured, period).where(F.col(PRECIP).isNotNull())
     totals = m.groupBy(*LOCATION).agg(F.sum(PRECIP).alias("total_precipitation_in"),
                                       F.count(F.when(F.col(PRECIP) > 0, 1)).alias("wet_days"))
-    order = [_tie_value(F.col("total_precipitation_in")).desc(), F.col("country").asc(), F.col("postal_code").asc()]
+    order = [tie_value(F.col("total_precipitation_in")).desc(), F.col("country").asc(), F.col("postal_code").asc()]
     top = totals.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "postal_code",
                       "country", "total_precipitation_in", "wet_days")
@@ -331,7 +325,7 @@ def temperature_change_extremes(changes: DataFrame) -> DataFrame:
     earliest date)."""
     rows = changes.where(F.col("change").isNotNull())
     best = rows.groupBy(*LOCATION).agg(F.min(F.struct(
-        (-_tie_value(F.abs("change"))).alias("k"), "date_valid_std", "previous_date", "change",
+        (-tie_value(F.abs("change"))).alias("k"), "date_valid_std", "previous_date", "change",
         "days_since_previous")).alias("b"))
     return best.select("postal_code", "country", "b.date_valid_std", "b.previous_date", "b.change",
                        "b.days_since_previous")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nimbuspark.operators.ranking import tie_value
+
 
 def _d(name: str) -> Column:
     return F.col(name).cast("double")
@@ -73,7 +75,7 @@ def _per_country(fact: DataFrame, index: str) -> DataFrame:
 
 
 def _best_first() -> list[Column]:
-    return [F.col("index").desc(), F.col("country").asc_nulls_last()]
+    return [tie_value(F.col("index")).desc(), F.col("country").asc_nulls_last()]
 
 
 def country_index(fact: DataFrame, index: str) -> DataFrame:
@@ -94,8 +96,7 @@ def country_index_by_month(fact: DataFrame, index: str) -> DataFrame:
     per_month = (scored_rows(fact, index)
                  .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "country")
                  .agg(F.avg("score").alias("index"), F.count(F.lit(1)).alias("day_count")))
-    window = Window.partitionBy("year", "month").orderBy(F.col("index").desc(),
-                                                         F.col("country").asc_nulls_last())
+    window = Window.partitionBy("year", "month").orderBy(*_best_first())
     return per_month.withColumn("rank", F.row_number().over(window)).select(
         "year", "month", "country", "index", "day_count", "rank")
 
@@ -209,7 +210,7 @@ FROM ({DAILY_FACT_ROWS_SQL}) WHERE data_type = 'measurement' AND {known}
 
 def country_index_sql(index: str) -> str:
     return f"""
-SELECT CAST(row_number() OVER (ORDER BY idx DESC, country) AS INTEGER) AS rank, country,
+SELECT CAST(row_number() OVER (ORDER BY round(idx, 10) DESC, country) AS INTEGER) AS rank, country,
        idx AS "index", day_count
 FROM (SELECT country, AVG(score) AS idx, COUNT(*) AS day_count FROM ({_scored_sql(index)})
       GROUP BY country)
@@ -222,7 +223,7 @@ FOOTFALL_INDEX_SQL = country_index_sql("footfall")
 
 PRODUCTIVITY_INDEX_BY_MONTH_SQL = f"""
 SELECT year, month, country, idx AS "index", day_count,
-       CAST(row_number() OVER (PARTITION BY year, month ORDER BY idx DESC, country) AS INTEGER) AS rank
+       CAST(row_number() OVER (PARTITION BY year, month ORDER BY round(idx, 10) DESC, country) AS INTEGER) AS rank
 FROM (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, country,
              AVG(score) AS idx, COUNT(*) AS day_count
       FROM ({_scored_sql('productivity')}) GROUP BY ALL)

@@ -34,8 +34,10 @@ def _store(spark: SparkSession, target: str | None) -> TableStore:
     return TableStore(spark, target or warehouse_root(spark))
 
 
-def write_staging(build: Build, feed: Feed, settings: LoadSettings = DEFAULTS) -> dict[str, DataFrame]:
-    """Write the seven staging tables into ``build``.
+def write_staging(build: Build, feed: Feed, settings: LoadSettings = DEFAULTS,
+                  readings: list[str] = STAGING_TABLES[1:]) -> dict[str, DataFrame]:
+    """Write the staged locations and the reading stagings named into
+    ``build`` (by default all seven tables).
 
     The reading stagings are restricted with the *stored* location table.
     """
@@ -43,15 +45,20 @@ def write_staging(build: Build, feed: Feed, settings: LoadSettings = DEFAULTS) -
                             postal_codes_staging(feed["postal_codes"], settings.excluded))
     plans = build_staging(feed, settings, locations=locations,
                           location_rows=build.rows("postal_codes_staging"))
-    readings = build.write_all({name: plans[name] for name in STAGING_TABLES[1:]})
-    return {"postal_codes_staging": locations, **readings}
+    return {"postal_codes_staging": locations, **build.write_all({name: plans[name] for name in readings})}
 
 
 def write_star(build: Build, spark: SparkSession, staging: dict[str, DataFrame]
                ) -> dict[str, DataFrame]:
     """Write the five dimensions, then the two facts keyed to the stored
     dimensions."""
-    dims = build.write_all(build_dimensions(spark, staging))
+    return write_facts(build, staging, build.write_all(build_dimensions(spark, staging)))
+
+
+def write_facts(build: Build, staging: dict[str, DataFrame], dims: dict[str, DataFrame]
+                ) -> dict[str, DataFrame]:
+    """Write the two facts keyed to the dimensions ``dims`` stored in
+    ``build``; return dimensions and facts."""
     dim_rows = {name: build.rows(name) for name in dims}
     day_rows = daily_fact_rows(staging["forecast_history_day_staging"], staging["history_day_staging"])
     hour_rows = hourly_fact_rows(staging["history_hour_staging"], staging["forecast_history_hour_staging"],

@@ -5,8 +5,10 @@
   ones.
 * Type 0 (``dim_date``): members are only ever added; existing rows never
   change.
+* A series of dated location lists is merged one by one as type 1, keeping
+  when each location was first and last listed and how often it was renamed.
 
-Both are joins on the natural key: a full outer join with presence flags for
+All are joins on the natural key: a full outer join with presence flags for
 type 1 (a change to NULL must count as a change, so no ``coalesce``), and an
 anti join for type 0.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from nimbuspark.functions.keys import surrogate_key
 from nimbuspark.schemas import LOCATION
+from nimbuspark.sources.store import TableStore
 
 
 def location_snapshot(postal_codes: DataFrame) -> DataFrame:
@@ -78,6 +81,56 @@ def scd0_append(current: DataFrame, incoming: DataFrame, key: str = "date") -> D
             .unionByName(fresh.withColumn("is_new", F.lit(True))))
 
 
+LISTED_LOCATION_COLUMNS = """location_id string, postal_code string, country string, city_name string,
+    first_seen date, last_seen date, rename_count bigint, renamed_on date"""
+
+
+def dated_locations(snapshots: DataFrame) -> DataFrame:
+    """One row per list date and location; of several city names the lowest
+    counts, NULL last.  Rows without a date or location are left out."""
+    known = F.col("snapshot_date").isNotNull() & F.col("postal_code").isNotNull() & F.col("country").isNotNull()
+    return snapshots.where(known).groupBy("snapshot_date", *LOCATION).agg(F.min("city_name").alias("city_name"))
+
+
+def merge_listed_locations(stored: DataFrame, listed: DataFrame, date: dt.date) -> DataFrame:
+    """The location dimension ``stored`` after the list of ``date``
+    (:func:`dated_locations`, one date).
+
+    Locations keep their keys, and those missing from the list stay as they
+    are.  A list that is older than what is known of a location, or the same
+    list again, changes nothing about it.
+    """
+    listed = listed.select(*LOCATION, F.col("city_name").alias("listed_name"), F.lit(True).alias("listed"))
+    both = stored.withColumn("known", F.lit(True)).join(listed, LOCATION, "full_outer")
+    known, day = F.col("known").isNotNull(), F.lit(date)
+    counts = F.col("listed").isNotNull() & (~known | (F.col("last_seen") <= day))
+    renamed = counts & known & ~F.col("city_name").eqNullSafe(F.col("listed_name"))
+    return both.select(
+        F.when(known, F.col("location_id")).otherwise(new_location_key()).alias("location_id"), *LOCATION,
+        F.when(counts, F.col("listed_name")).otherwise(F.col("city_name")).alias("city_name"),
+        F.coalesce("first_seen", day).alias("first_seen"),
+        F.when(counts, day).otherwise(F.col("last_seen")).alias("last_seen"),
+        (F.coalesce("rename_count", F.lit(0)) + renamed.cast("bigint")).alias("rename_count"),
+        F.when(renamed, day).otherwise(F.col("renamed_on")).alias("renamed_on"))
+
+
+def apply_location_lists(store: TableStore, snapshots: DataFrame, table: str = "listed_locations") -> DataFrame:
+    """Merge dated location lists into the dimension stored as ``table``, in
+    date order, publishing it after each; return the stored dimension.
+
+    Each list is one merge, so the loop is as long as there are dates, not
+    locations.
+    """
+    lists = store.begin_build().write(f"{table}_lists", dated_locations(snapshots), partition_by=["snapshot_date"])
+    spark = store.spark
+    stored = store.read_all([table]).get(table, spark.createDataFrame([], LISTED_LOCATION_COLUMNS))
+    for (date,) in lists.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
+        build = store.begin_build()
+        stored = build.write(table, merge_listed_locations(stored, lists.where(F.col("snapshot_date") == date), date))
+        build.publish()
+    return stored
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect), written independently to test the plans.
 # ---------------------------------------------------------------------------
@@ -121,3 +174,16 @@ SELECT *, true FROM inc WHERE NOT EXISTS (SELECT 1 FROM cur WHERE cur.date IS NO
 
 LOCATION_SCD1_MERGE_SQL = _location_merge_sql()
 DIM_DATE_SCD0_APPEND_SQL = _date_append_sql()
+
+LOCATION_SNAPSHOTS_MERGE_SQL = """
+WITH listed AS (
+  SELECT snapshot_date AS d, postal_code, country, MIN(city_name) AS city_name FROM postal_codes_snapshots
+  WHERE snapshot_date IS NOT NULL AND postal_code IS NOT NULL AND country IS NOT NULL GROUP BY ALL
+), steps AS (
+  SELECT *, lag(d) OVER w IS NOT NULL AND lag(city_name) OVER w IS DISTINCT FROM city_name AS renamed
+  FROM listed WINDOW w AS (PARTITION BY postal_code, country ORDER BY d)
+)
+SELECT postal_code, country, arg_max_null(city_name, d) AS city_name, MIN(d) AS first_seen, MAX(d) AS last_seen,
+       COUNT(*) FILTER (renamed) AS rename_count, MAX(d) FILTER (renamed) AS renamed_on
+FROM steps GROUP BY postal_code, country
+"""

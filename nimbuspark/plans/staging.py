@@ -52,8 +52,8 @@ def _as_timestamp_ntz(d: dt.date) -> Column:
     return F.lit(d.isoformat() + " 00:00:00").cast("timestamp_ntz")
 
 
-def filter_period(df: DataFrame, column: str, period: tuple[dt.date, dt.date]) -> DataFrame:
-    """Half-open period filter on a date or ``TIMESTAMP_NTZ`` column.
+def in_load_period(df: DataFrame, column: str, period: tuple[dt.date, dt.date]) -> Column:
+    """Whether a date or ``TIMESTAMP_NTZ`` column lies in the half-open period.
 
     Bounds are typed like the column so the comparison is pushed to the
     Parquet scan.
@@ -64,7 +64,12 @@ def filter_period(df: DataFrame, column: str, period: tuple[dt.date, dt.date]) -
         lo, hi = F.lit(start), F.lit(end)
     else:
         lo, hi = _as_timestamp_ntz(start), _as_timestamp_ntz(end)
-    return df.where((F.col(column) >= lo) & (F.col(column) < hi))
+    return (F.col(column) >= lo) & (F.col(column) < hi)
+
+
+def filter_period(df: DataFrame, column: str, period: tuple[dt.date, dt.date]) -> DataFrame:
+    """The rows whose ``column`` lies in the half-open period."""
+    return df.where(in_load_period(df, column, period))
 
 
 def postal_codes_staging(postal_codes: DataFrame, excluded=DEFAULT_EXCLUDED) -> DataFrame:
@@ -144,6 +149,19 @@ def history_hour_staging(history_hour: DataFrame, locations: DataFrame,
     return stage_measurement(history_hour, location_keys(locations), "time_valid_utc", settings.period)
 
 
+def merge_staged(name: str, stored: DataFrame, later: DataFrame, settings: LoadSettings = DEFAULTS) -> DataFrame:
+    """The past-reading staging table ``name`` after a further load window:
+    one row per city, country and valid time of both, chosen by the rule that
+    staged each.  The first of the firsts is the first of all, so the result
+    is what staging both windows at once would give."""
+    valid = "date_valid_std" if name.endswith("_day_staging") else "time_valid_utc"
+    both = stored.unionByName(later).drop("rn")
+    if name.startswith("history_"):
+        return keep_first(both, ["city_name", "country", valid], [])
+    issue = settings.daily_forecast_issue if valid == "date_valid_std" else settings.hourly_forecast_issue
+    return keep_first(both, ["city_name", "country", valid], _issue_order(issue), ["time_init_utc"])
+
+
 STAGING_TABLES = [
     "postal_codes_staging",
     "forecast_day_staging",

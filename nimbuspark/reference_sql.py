@@ -3,8 +3,11 @@ engine: DuckDB over the same Parquet feed tables, registered as views under
 their table names.  Each statement lives beside the plan it tests; this
 module only names them by job."""
 
-from nimbuspark.plans import accuracy, dimensions, facts, feed_analysis, indices, loads, quality, scd, staging
-from nimbuspark.streaming import upserts
+from nimbuspark.plans import (
+    accuracy, dimensions, facts, feed_analysis, forecast_learning, indices, loads, quality, reconciliation, reports, scd,
+    staging,
+)
+from nimbuspark.streaming import upserts, verification
 
 REFERENCE_SQL = {
     **staging.STAGING_SQL,
@@ -69,6 +72,12 @@ REFERENCE_SQL = {
     "shared_postal_codes": quality.SHARED_POSTAL_CODES_SQL,
     "location_scd1_merge": scd.LOCATION_SCD1_MERGE_SQL,
     "dim_date_scd0_append": scd.DIM_DATE_SCD0_APPEND_SQL,
+    "warehouse_reports": reports.WAREHOUSE_REPORTS_SQL,
+    "load_reconciliation": reconciliation.LOAD_RECONCILIATION_SQL,
+    "corrected_current_forecast": forecast_learning.CORRECTED_CURRENT_FORECAST_SQL,
+    "forecast_correction_backtest": forecast_learning.FORECAST_CORRECTION_BACKTEST_SQL,
+    "completed_daily_series": forecast_learning.COMPLETED_DAILY_SERIES_SQL,
+    "stream_forecast_verification": verification.STREAM_FORECAST_VERIFICATION_SQL,
     "stream_forecast_history_hour_latest": upserts.STREAM_FORECAST_HISTORY_HOUR_LATEST_SQL,
     "stream_history_hour_dedupe": upserts.STREAM_HISTORY_HOUR_DEDUPE_SQL,
     "stream_forecast_day_earliest": staging.STAGING_SQL["forecast_day_staging"],

@@ -68,10 +68,16 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """Read the published version of table ``name``."""
-        found = self.current().where(F.col("table_name") == name).select("build_id").take(1)
+        found = self.read_all([name])
         if not found:
             raise LookupError(f"table {name} has not been published in {self.root}")
-        return self.spark.read.parquet(self.table_path(name, found[0]["build_id"]))
+        return found[name]
+
+    def read_all(self, names: list[str]) -> dict[str, DataFrame]:
+        """The published versions of those of ``names`` that have one, all
+        taken from the manifests at one moment."""
+        found = self.current().where(F.col("table_name").isin(*names)).select("table_name", "build_id").collect()
+        return {name: self.spark.read.parquet(self.table_path(name, build_id)) for name, build_id in found}
 
 
 class Build:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-FEED = ["postal_codes", "postal_codes_refresh", "history_day", "forecast_history_day",
+FEED = ["postal_codes", "postal_codes_refresh", "postal_codes_snapshots", "history_day", "forecast_history_day",
         "history_hour", "forecast_history_hour", "forecast_day", "forecast_hour"]
 
 
@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return round(v, 8) + 0.0
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v

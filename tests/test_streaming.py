@@ -1,6 +1,7 @@
 """Stream jobs end in the same tables as their batch definitions, whatever
 the batch sizes, with late rows, and across a stop and restart."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nimbuspark.operators.ranking import keep_first
 from nimbuspark.plans import staging
-from nimbuspark.streaming import upserts
+from nimbuspark.streaming import upserts, verification
 from nimbuspark.sources.feed import Feed
 from tests.conftest import data_dir
 from tests.sql_check import rows_of, sql_rows, assert_same
@@ -108,6 +109,66 @@ def test_upsert_compacts_during_the_stream(spark, tmp_path):
     assert_same(rows_of(got), want)
 
 
+def test_unfinished_and_repeated_compactions_lose_no_rows(spark, tmp_path):
+    schema = spark.createDataFrame([], "k int, v string").schema
+    table = str(tmp_path / "table")
+    write = upserts.upsert_changes(table, ["k"], compact_every=None)
+
+    def current():
+        return sorted(map(tuple, upserts.current_rows(spark, table, ["k"], schema).collect()))
+
+    write(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    write(spark.createDataFrame([(2, "c")], schema), 1)
+    # A base that was cut short: some rows are there, but it was never entered.
+    spark.createDataFrame([(1, "a")], schema).write.parquet(os.path.join(table, "base", "upto=1", "cut-short"))
+    assert current() == [(1, "a"), (2, "c")]
+    assert upserts.compact(spark, table, ["k"], schema) == 1
+    held = upserts.current_rows(spark, table, ["k"], schema)
+    assert upserts.compact(spark, table, ["k"], schema) == 1  # the batch is replayed after a stop
+    assert sorted(map(tuple, held.collect())) == current() == [(1, "a"), (2, "c")]
+    write(spark.createDataFrame([(3, None)], schema), 2)
+    assert current() == [(1, "a"), (2, "c"), (3, None)]
+
+
+def test_replayed_dedupe_batch_keeps_its_rows_once(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = upserts.append_new_rows(table, "t")
+
+    def rows(*values):
+        return spark.createDataFrame([(v, dt.datetime(2025, 1, day) if day else None) for v, day in values], "v int, t timestamp_ntz")
+
+    write(rows((1, 1), (1, 1), (None, None)), 0)
+    for _ in range(2):
+        write(rows((1, 1), (2, 1), (None, None), (3, 2)), 1)
+    stored = spark.read.parquet(table).select("v", "t")
+    assert rows_of(stored) == rows_of(rows((1, 1), (2, 1), (3, 2), (None, None)))
+
+
+@pytest.mark.parametrize("first", ["forecast_history_hour", "history_hour"])
+def test_verification_is_right_when_either_side_is_late(spark, tmp_path, first):
+    src, staged, feed = data_dir("odd"), str(tmp_path / "staged"), tmp_path / "feed"
+    tables = ["forecast_history_hour", "history_hour"]
+    for name in tables:
+        _split_feed(spark, src, staged, name, 3)
+        (feed / f"{name}.parquet").mkdir(parents=True)
+    kwargs = dict(target=str(tmp_path / "wh"), checkpoint=str(tmp_path / "ck"), max_files_per_trigger=1)
+
+    def arrive(name, part):
+        files = sorted(f for f in os.listdir(os.path.join(staged, f"{name}.parquet")) if f.endswith(".parquet"))
+        for f in files[part]:
+            os.link(os.path.join(staged, f"{name}.parquet", f), feed / f"{name}.parquet" / f)
+
+    # One side comes whole and a part of the other; the rest comes after a stop.
+    second = tables[1 - tables.index(first)]
+    arrive(first, slice(None))
+    arrive(second, slice(1))
+    verification.stream_forecast_verification(spark, str(feed), **kwargs)
+    arrive(second, slice(1, None))
+    for _ in range(2):  # a run with nothing new changes nothing
+        got = verification.stream_forecast_verification(spark, str(feed), **kwargs)
+        assert_same(rows_of(got), sql_rows(src, verification.STREAM_FORECAST_VERIFICATION_SQL))
+
+
 def test_continuous_upsert_keeps_up_with_new_files(spark, tmp_path):
     staged = str(tmp_path / "staged")
     _split_feed(spark, data_dir("odd"), staged, "forecast_history_hour", 2)
