@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nimbuspark.llm import (
-    byte_bpe, exact_dedup, line_quality, main_text, personal_data, simhash, source_mixing, toxicity, url_filter, web_archive,
+    byte_bpe, exact_dedup, jaccard_join, line_quality, main_text, personal_data, simhash, source_mixing, toxicity, url_filter, web_archive,
 )
 from nimbuspark.sources.feed import scan_source
 
@@ -75,3 +75,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of every page is allowed, and by which rule."""
     return url_filter.judge_urls(scan_source(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share at least 90% of their word triples."""
+    return jaccard_join.similar_documents(scan_source(spark, data_dir, "documents"), words=3, percent=90)
