@@ -62,6 +62,19 @@ def character_classes() -> np.ndarray:
     return classes
 
 
+def packed_classes() -> tuple[bytes, bytes]:
+    """The classes as lengths and kinds of runs: small enough to go to every
+    task, so that only the driver works them out."""
+    classes = character_classes()
+    starts = np.flatnonzero(np.append(True, classes[1:] != classes[:-1]))
+    return np.diff(np.append(starts, len(classes))).astype(np.uint32).tobytes(), classes[starts].tobytes()
+
+
+@lru_cache(maxsize=1)
+def unpacked_classes(lengths: bytes, kinds: bytes) -> np.ndarray:
+    return np.repeat(np.frombuffer(kinds, np.uint8), np.frombuffer(lengths, np.uint32))
+
+
 def transitions() -> tuple[np.ndarray, np.ndarray]:
     """For each symbol and state: the next state, and whether a slice begins."""
     step = np.full((16, 8), CLOSED, np.uint8)
@@ -104,9 +117,9 @@ FUNCTIONS, THEN = compositions(STEP)
 APPEND = THEN[:, [np.flatnonzero((FUNCTIONS == symbol).all(axis=1))[0] for symbol in STEP]]
 
 
-def symbols(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def symbols(codes: np.ndarray, first: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The symbol of each code point; ``first`` marks where a text begins."""
-    classes = character_classes()[codes]
+    classes = classes[codes]
     follows = np.append(~first[1:], False)  # the next character belongs to the same text
     after = np.append(classes[1:], GAP)
     before_word = (classes == GAP) & follows & (after != GAP)
@@ -123,14 +136,14 @@ def symbols(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return result
 
 
-def slice_starts(codes: np.ndarray, first: np.ndarray, width: int = 256) -> np.ndarray:
+def slice_starts(codes: np.ndarray, first: np.ndarray, classes: np.ndarray | None = None, width: int = 256) -> np.ndarray:
     """Positions where a slice begins, over the joined texts of a batch."""
     n = len(codes)
     if not n:
         return np.empty(0, np.int64)
     rows = -(-n // width)
     grid = np.zeros(rows * width, np.uint8)
-    grid[:n] = symbols(codes, first) + FIRST * first
+    grid[:n] = symbols(codes, first, character_classes() if classes is None else classes) + FIRST * first
     grid = np.ascontiguousarray(grid.reshape(rows, width).T)
     # Compose the functions of each row's symbols, all rows side by side.
     composed = np.zeros(rows, np.uint8)
@@ -155,7 +168,7 @@ def slice_starts(codes: np.ndarray, first: np.ndarray, width: int = 256) -> np.n
 class SliceCache(dict):
     """Token ids of slices already merged; computes those it lacks."""
 
-    LIMIT = 500_000
+    LIMIT = 50_000
 
     def __init__(self, encode):
         super().__init__()
@@ -173,6 +186,8 @@ class Vocabulary:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = np.zeros(max(self.tokens, default=-1) + 1, np.int64)
+        self.sizes[list(self.tokens)] = list(map(len, self.tokens.values()))
         # With a pattern that takes a whole slice, only the pair merging is left to do.
         whole = tiktoken.Encoding("slices", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.cache = SliceCache(whole.encode_ordinary)
@@ -187,7 +202,7 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
-def encode_texts(texts: list[str], vocab: Vocabulary) -> list[np.ndarray]:
+def encode_texts(texts: list[str], vocab: Vocabulary, classes: np.ndarray | None = None) -> list[np.ndarray]:
     """Token ids of each text."""
     joined = "".join(texts)
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -195,7 +210,7 @@ def encode_texts(texts: list[str], vocab: Vocabulary) -> list[np.ndarray]:
     offsets = np.concatenate(([0], np.cumsum(lengths)))
     first = np.zeros(len(codes), bool)
     first[offsets[:-1][lengths > 0]] = True
-    starts = slice_starts(codes, first)
+    starts = slice_starts(codes, first, classes)
     ends = np.append(starts[1:], len(codes)) if len(starts) else starts
     if len(vocab.cache) > vocab.cache.LIMIT:
         vocab.cache.clear()
@@ -207,7 +222,7 @@ def encode_texts(texts: list[str], vocab: Vocabulary) -> list[np.ndarray]:
 
 
 #: Characters encoded at a time, so that a batch of long texts stays small in memory.
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 250_000
 
 
 def in_small_groups(texts: pd.Series):
@@ -223,9 +238,11 @@ def in_small_groups(texts: pd.Series):
 
 def token_ids(text: Column, ranks_path: str) -> Column:
     """Array of the token ids of ``text``."""
+    packed = packed_classes()
+
     def encode(texts: pd.Series) -> pd.Series:
-        vocab = vocabulary(ranks_path)
-        return pd.Series([ids for group in in_small_groups(texts) for ids in encode_texts(group, vocab)], dtype=object)
+        vocab, classes = vocabulary(ranks_path), unpacked_classes(*packed)
+        return pd.Series([ids for group in in_small_groups(texts) for ids in encode_texts(group, vocab, classes)], dtype=object)
     return F.pandas_udf(encode, "array<int>")(text)
 
 
@@ -237,6 +254,27 @@ def decoded_bytes(ids: Column, ranks_path: str) -> Column:
     return F.pandas_udf(decode, "binary")(ids)
 
 
+def token_offsets(ids: Column, ranks_path: str) -> Column:
+    """For an array of token ids, the byte of the text at which each begins."""
+    def offsets(rows: pd.Series) -> pd.Series:
+        sizes = vocabulary(ranks_path).sizes
+        return pd.Series([np.cumsum(sizes[row]) - sizes[row] for row in rows], dtype=object)
+    return F.pandas_udf(offsets, "array<long>")(ids)
+
+
+def decoded_stretch(ids: Column, offsets: Column, start: int, end: int, ranks_path: str) -> Column:
+    """Bytes ``start`` to ``end`` (exclusive) of a text, from only the tokens
+    that hold them; ``offsets`` are those of :func:`token_offsets`."""
+    def decode(rows: pd.Series, places: pd.Series) -> pd.Series:
+        vocab, found = vocabulary(ranks_path), []
+        for row, place in zip(rows, places):
+            first, last = max(0, np.searchsorted(place, start, side="right") - 1), np.searchsorted(place, end)
+            held = vocab.decode(row[first:last].tolist())
+            found.append(held[start - place[first]:end - place[first]] if len(held) else b"")
+        return pd.Series(found, dtype=object)
+    return F.pandas_udf(decode, "binary")(ids, offsets)
+
+
 def default_ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
     """Path of a vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

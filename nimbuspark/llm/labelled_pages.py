@@ -25,7 +25,8 @@ AROUND = {
     "foot": (["footer"], ["site-footer", "footer", "copyright", "legal"]),
 }
 MAIN = (["article", "main"], ["article-body", "post-content", "entry", "story-text", "content"])
-BEFORE, INSIDE, AFTER = ("head", "menu", "notice", "advert"), ("advert", "related", "comments", "form"), (
+BEFORE, INSIDE, AFTER = ("head", "menu", "notice", "advert"), (
+    "advert", "related", "comments", "form", "foot", "menu", "side", "notice"), (
     "side", "related", "comments", "advert", "form", "foot")
 
 
@@ -56,7 +57,9 @@ class PageMaker:
 
     def part(self, kind: str, hinted: bool = False) -> str:
         r, n = self.random, self.random.randint(1, 6)
-        if kind in ("menu", "related", "side") or kind == "head" and r.random() < 0.5:
+        if r.random() < 0.5:  # any part may be written in sentences
+            inner = "".join(self.block("p", self.sentences(1, 2), False) for _ in range(r.choice([1, 1, 2])))
+        elif kind in ("menu", "related", "side") or kind == "head" and r.random() < 0.5:
             inner = "<ul>" + "".join(self.block("li", f'<a href="/x">{self.words(1, 3)}</a>', False) for _ in range(n)) + "</ul>"
         elif kind == "foot":
             inner = self.block("p", f"&copy; {self.words(1, 3)} {self.sentences(0, 2)}", False)
@@ -72,13 +75,13 @@ class PageMaker:
             blocks.append(self.block("h1", self.words(2, 9), True))
         for _ in range(r.choice([1, 2, r.randint(1, 14)])):
             kind = r.random()
-            if kind < 0.75:
+            if kind < 0.62:
                 blocks.append(self.block("p", self.sentences(1, 8) if r.random() < 0.7 else self.words(1, 6) + r.choice([".", ""]), True))
-            elif kind < 0.83:
+            elif kind < 0.69:
                 blocks.append(self.block("h2", self.words(1, 6), True))
-            elif kind < 0.9:
+            elif kind < 0.76:
                 blocks.append("<ul>" + "".join(self.block("li", self.words(1, 15), True) for _ in range(r.randint(1, 5))) + "</ul>")
-            elif kind < 0.95:
+            elif kind < 0.8:
                 blocks.append(self.block("blockquote", self.sentences(1, 3), True))
             else:
                 blocks.append(self.part(r.choice(INSIDE), hinted=True))

@@ -108,7 +108,8 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return docs.select(docs[doc_id].alias("doc_id"), judged(docs[text]).alias("verdict")).select("doc_id", "verdict.*")
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text passes, unchanged."""
+def cleaned_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text passes, without its failing lines."""
     verdict = unused_name(docs, "_verdict")
-    return docs.withColumn(verdict, judged(docs[text])).where(F.col(verdict)["kept"]).drop(verdict)
+    passed = docs.withColumn(verdict, judged(docs[text])).where(F.col(verdict)["kept"])
+    return passed.withColumn(text, F.col(verdict)["clean_text"]).drop(verdict)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from nimbuspark.llm.labelled_pages import labelled_pages
 
-TRAINING_PAGES, ROUNDS = 300, 12
+TRAINING_PAGES, ROUNDS = 500, 12
 
 # Elements whose content is not text of the page, that divide text, and that have no end.
 HIDDEN = {"script", "style", "title", "template", "noscript", "iframe", "textarea", "select", "svg"}
@@ -38,8 +38,13 @@ BLOCKS = set("""address article aside blockquote body button dd details dialog d
     h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section summary table tbody td tfoot th
     thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that end an open one of the same kind.
-ENDS_ITSELF = {"p", "li", "dd", "dt", "tr", "td", "th", "option"}
+#: Elements that end an open one of these kinds, unless it lies outside the given containers.
+ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dd": ({"dd", "dt"}, {"dl"}), "dt": ({"dd", "dt"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+}
+#: Parts of a page in which an open element outside of them never ends.
+PARTS = {"article", "aside", "blockquote", "dialog", "fieldset", "figure", "footer", "form", "header", "main", "nav", "section"}
 
 # What words in class, id and role names hint at.
 HINTS = {
@@ -68,6 +73,7 @@ def element_features(tag: str, attributes: str) -> frozenset[str]:
     """What an element says about all text in it."""
     names = " ".join("".join(found) for found in NAMES.findall(attributes))
     hints = {HINT_OF[word] for word in re.findall(r"[a-z]+", names.lower()) if word in HINT_OF}
+    hints = hints - {"main"} or hints  # a "main-menu" is a menu, "comment-text" a comment
     own = {f"in {tag}"} if tag in BLOCKS and tag not in ("html", "body", "div") else set()
     nearest = {f"nearest {role}" for role in hints | ({tag} & ROLES)}
     return frozenset(own | {f"named {hint}" for hint in hints} | nearest)
@@ -102,6 +108,20 @@ def leaf_blocks(html: str) -> list[tuple[str, frozenset[str], int]]:
             is_open[stack.pop()[0]] -= 1
         is_open[stack.pop()[0]] -= 1
 
+    def end_implied(tag: str):
+        """End what a browser ends before an element begins: a paragraph, which
+        holds no blocks, and then a neighbour of the same kind."""
+        inner = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] in BLOCKS), 0)
+        if stack[inner][0] == "p":
+            close_element("p")
+        kinds, containers = ENDS.get(tag, ((), ()))
+        if any(is_open[kind] > 0 for kind in kinds):
+            for name, _ in reversed(stack):
+                if name in kinds:
+                    return close_element(name)
+                if name in containers or name in PARTS:
+                    return
+
     at, n = 0, len(html)
     while at < n:
         tag_at = html.find("<", at)
@@ -140,8 +160,8 @@ def leaf_blocks(html: str) -> list[tuple[str, frozenset[str], int]]:
             if is_open[tag] > 0:
                 close_element(tag)
         elif tag not in VOID:
-            if tag in ENDS_ITSELF and is_open[tag] > 0 and not is_open["table"]:
-                close_element(tag)
+            if tag in BLOCKS and (is_open["p"] > 0 or tag in ENDS):
+                end_implied(tag)
             stack.append((tag, inside(stack[-1][1], element_features(tag, match[3]))))
             is_open[tag] += 1
     close_block()

@@ -135,10 +135,14 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     Positions order the documents; they skip numbers only where a source's
     last block is not full.
     """
-    plan, stream, slice_, order, rank = (unused_name(docs, n) for n in ("_plan", "_stream", "_slice", "_order", "_rank"))
+    plan, stream, slice_, order, rank, before_ = (
+        unused_name(docs, n) for n in ("_plan", "_stream", "_slice", "_order", "_rank", "_before"))
+    in_stream, in_block, slot, of_stream, of_slice = (
+        unused_name(docs, n) for n in ("_in_stream", "_in_block", "_slot", "_of_stream", "_of_slice"))
     sizes = stored(docs.groupBy(stream_of(docs[source]).alias("stream")).count(), "source-sizes")
     total = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     slots = dealt_slots(docs.sparkSession, weighted(sizes, weights).withColumn("blocks", F.ceil(F.col("count") / block_docs)))
+    slots = slots.toDF(in_stream, in_block, slot)
 
     # Rank the documents of a source: count them by slice of their hashed order, then number them inside slices.
     placed = docs.withColumn(stream, stream_of(docs[source])).withColumn(
@@ -147,16 +151,17 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     placed = placed.withColumn(slice_, F.floor((F.col(order) / 2.0 ** 64 + 0.5) * slices))
     before = Window.partitionBy("of_stream").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(F.col(stream).alias("of_stream"), F.col(slice_).alias("of_slice")).agg(F.count(F.lit(1)).alias("n"))
-    starts = starts.select("of_stream", "of_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    starts = starts.select("of_stream", "of_slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")).toDF(
+        of_stream, of_slice, before_)
     placed = placed.withColumn(rank, F.row_number().over(Window.partitionBy(stream, slice_).orderBy(order)) - 1)
 
-    out = placed.join(starts, (F.col(stream) == F.col("of_stream")) & (F.col(slice_) == F.col("of_slice")))
-    place = F.col("before") + F.col(rank)
+    out = placed.join(starts, (F.col(stream) == F.col(of_stream)) & (F.col(slice_) == F.col(of_slice)))
+    place = F.col(before_) + F.col(rank)
     block = F.floor(place / block_docs)
-    out = out.join(slots, (F.col(stream) == F.col("in_stream")) & (block == F.col("in_block")))
-    position = F.col("slot") * block_docs + F.pmod(place, F.lit(block_docs))
+    out = out.join(slots, (F.col(stream) == F.col(in_stream)) & (block == F.col(in_block)))
+    position = F.col(slot) * block_docs + F.pmod(place, F.lit(block_docs))
     return out.select(*(docs[c] for c in docs.columns), F.struct(
-        F.col(stream).alias("stream"), block.alias("block"), F.col("slot").alias("slot"), position.alias("position")).alias(plan)), plan
+        F.col(stream).alias("stream"), block.alias("block"), F.col(slot).alias("slot"), position.alias("position")).alias(plan)), plan
 
 
 def mixing_schedule(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,

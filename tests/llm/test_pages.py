@@ -62,6 +62,28 @@ def test_main_text_of_small_pages(html, text):
     assert main_text.main_text(html, main_text.trained_field()) == text
 
 
+# Parts inside an article, written by hand, unlike the pages that the field learns from.
+@pytest.mark.parametrize("part", [
+    "<form><p>Some other words that readers do not want.</p></form>", "<footer>Printed in the old town by three brothers.</footer>",
+    "<nav><p>Go to the harbour or to the market.</p></nav>", "<div class=comments><p>I liked the part about the boats.</p></div>",
+    "<aside><p>Our shop sells warm coats.<p>Come and see.</aside>", '<div class="main-menu"><p>News, boats and weather.</p></div>',
+    "<section id='reader-comments'><h3>Ann says</h3><p>It rained all day in our village too.</p></section>",
+    "<script>document.write('<p>x</p>')</script>", "<div class='cookie-notice'>We keep a few crumbs of what you read.</div>"])
+@pytest.mark.parametrize("open_paragraph", ["<p>Story sentence.</p>", "<p>Story sentence."])
+def test_parts_inside_an_article_are_left_out(part, open_paragraph):
+    html = f"<body><article>{open_paragraph}{part}<p>More of the <b>story</b> follows here.</p></article></body>"
+    assert main_text.main_text(html, main_text.trained_field()) == "Story sentence.\nMore of the story follows here."
+
+
+def test_elements_end_as_in_browsers():
+    def texts(html):
+        return [(text, "in aside" in around, "in li" in around) for text, around, _ in main_text.leaf_blocks(html)]
+
+    assert texts("<p>a<aside><p>b<p>c</aside>d") == [("a", False, False), ("b", True, False), ("c", True, False), ("d", False, False)]
+    assert texts("<ul><li>a<ul><li>b<li>c</ul>d<li>e</ul>f") == [(t, False, t != "f") for t in "abcdef"]
+    assert texts("<table><tr><td>a<td>b<tr><td><p>c</table>d") == [(t, False, False) for t in "abcd"]
+
+
 def test_deeply_nested_and_unclosed_markup_ends():
     field = main_text.trained_field()
     assert main_text.main_text("<div>" * 50_000 + "<article><p>" + "word " * 50 + ".", field).startswith("word word")

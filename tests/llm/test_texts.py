@@ -142,7 +142,7 @@ def test_clean_prose_is_kept_and_furniture_is_not(make_docs):
     r = random.Random(6)
     prose = "\n".join(" ".join("".join(r.choices("abcdefghi", k=5)) for _ in range(15)).capitalize() + "." for _ in range(6))
     menu = "\n".join(f"Home{n} | News{n} | Sport{n} | Contact{n} | Help{n} | Jobs{n} | Shop{n} | About{n}" for n in range(10))
-    kept = line_quality.keep_good_documents(make_docs([prose, menu, prose + "\nRead more", None])).collect()
+    kept = line_quality.cleaned_documents(make_docs([prose, menu, prose + "\nRead more", None])).collect()
     assert [r["doc_id"] for r in kept] == [0, 2]
 
 
