@@ -45,15 +45,18 @@ IP_WITH_VALID_PARTS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?
 #: Characters before and after an entity that tell its contexts apart.
 CONTEXT_CHARS = 80
 #: Different contexts that a word must share with an entity.
-MIN_CONTEXTS = 2
+MIN_CONTEXTS = 3
 #: Share of the entity's information from which a word is generalised, or removed.
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 
 #: Letters of the shortest word that can disclose an entity.
 MIN_LETTERS = 3
 
-#: A control character that no match holds.
-MARK = "\x01"
+#: Control characters: what is put around matches, and what stands in for it
+#: where a text has it already.  No pattern takes either.
+MARK, OTHER_MARK = "\x01", "\x02"
+#: Matches whose lengths are added up together.
+SUMMED_TOGETHER = 512
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -75,32 +78,51 @@ def with_matches(df: DataFrame, text: str, patterns: dict[str, Column]) -> DataF
     that matches alternate with the pieces between them and positions are sums
     of lengths.  (``regexp_extract_all`` copies the text for every match.)
     """
-    unmarked = F.translate(text, MARK, " ")
+    unmarked = F.translate(text, MARK, OTHER_MARK)
     parts = {name: F.split(F.regexp_replace(unmarked, F.concat(F.lit("("), pattern, F.lit(")")), F.lit(f"{MARK}$1{MARK}")), MARK, -1)
              for name, pattern in patterns.items()}
     marked = df.withColumns({f"{name}_parts": split for name, split in parts.items()})
     marked = marked.withColumns({f"{name}_values": F.filter(f"{name}_parts", lambda _, i: i % 2 == 1) for name in patterns})
     marked = marked.withColumns({f"{name}_pieces": F.filter(f"{name}_parts", lambda _, i: i % 2 == 0) for name in patterns})
-    return marked.select(*df.columns, *(_located(F.col(f"{name}_values"), F.col(f"{name}_pieces")).alias(name) for name in patterns))
+    marked = marked.withColumns({f"{name}_steps": F.zip_with(
+        f"{name}_values", F.slice(f"{name}_pieces", F.lit(1), F.size(f"{name}_values")), lambda value, piece: F.length(value) + F.length(piece))
+        for name in patterns})
+    return marked.select(*df.columns, *(
+        _located(F.col(f"{name}_values"), F.col(f"{name}_pieces"), _running_sums(F.col(f"{name}_steps"))).alias(name) for name in patterns))
 
 
-def _located(values: Column, pieces: Column) -> Column:
+def _running_sums(numbers: Column) -> Column:
+    """The sum of an array's numbers up to each of them.
+
+    Arrays grow by copying, so sums are built for short stretches first and
+    then moved by the sums of the stretches before.
+    """
+    def sums(items: Column, value) -> Column:
+        none = F.array().cast("array<int>")
+        return F.aggregate(items, F.struct(F.lit(0).alias("total"), none.alias("sums")), lambda state, item: F.struct(
+            (state["total"] + value(item)).alias("total"), F.concat(state["sums"], F.array(state["total"] + value(item))).alias("sums")),
+            lambda state: state["sums"])
+
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(SUMMED_TOGETHER))
+    stretches = F.transform(firsts, lambda first: sums(F.slice(numbers, first, F.lit(SUMMED_TOGETHER)), lambda n: n))
+
+    def total(stretch: Column) -> Column:
+        return F.coalesce(F.try_element_at(stretch, F.lit(-1)), F.lit(0))
+
+    return F.flatten(F.zip_with(stretches, sums(stretches, total), lambda stretch, end: F.transform(
+        stretch, lambda n: n + end - total(stretch))))
+
+
+def _located(values: Column, pieces: Column, ends: Column) -> Column:
     before = F.zip_with(values, F.slice(pieces, F.lit(1), F.size(values)), lambda value, piece: F.struct(
-        value.alias("value"), F.length(piece).alias("gap"), F.right(piece, F.lit(CONTEXT_CHARS)).alias("before")))
+        value.alias("value"), F.right(piece, F.lit(CONTEXT_CHARS)).alias("before")))
     around = F.zip_with(before, F.slice(pieces, F.lit(2), F.size(values)), lambda match, piece: F.struct(
-        match["value"].alias("value"), match["gap"].alias("gap"), match["before"].alias("before"),
+        match["value"].alias("value"), match["before"].alias("before"),
         F.left(piece, F.lit(CONTEXT_CHARS)).alias("after")))
 
-    def place(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + F.length(match["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"),
-                         match["before"].alias("before"), match["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
-
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
-    located = F.aggregate(around, F.struct(F.lit(0).alias("at"), none.alias("found")), place, lambda state: state["found"])
-    return F.when(F.size(values) > 0, located).otherwise(none)
+    return F.zip_with(around, ends, lambda match, end: F.struct(
+        (end - F.length(match["value"])).alias("start"), end.alias("end"), match["value"].alias("value"),
+        match["before"].alias("before"), match["after"].alias("after")))
 
 
 def entities(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -133,12 +155,18 @@ def words_of(text: Column) -> Column:
 def shared_entities(found: DataFrame) -> DataFrame:
     """The texts of every entity that occurs in several contexts: ``identity``,
     ``entity``, ``context`` (a hash of the text around it) and ``n_entity``,
-    the number of its texts.  No word can disclose the other entities."""
-    held = found.select("identity", F.explode("spans").alias("span")).groupBy(
-        "identity", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).agg(
-        F.min(F.xxhash64("span.before", "span.after")).alias("context"))
+    the number of rows that hold it, like all counts here, so that repeated
+    rows do not shift them.  No word can disclose the other entities."""
+    def entity(span: Column) -> Column:
+        return F.xxhash64(span["kind"], F.lower(span["value"]))
+
+    once = F.array_distinct(F.transform("spans", entity))
+    rows = found.select("identity", F.explode(once).alias("entity"), F.lit(None).cast("long").alias("context"), F.lit(1).alias("row"))
+    places = found.select("identity", F.explode("spans").alias("span")).select(
+        "identity", entity(F.col("span")).alias("entity"), F.xxhash64("span.before", "span.after").alias("context"), F.lit(0).alias("row"))
+    held = rows.unionByName(places).groupBy("identity", "entity").agg(F.min("context").alias("context"), F.sum("row").alias("rows"))
     held = stored(held, "entity-texts")
-    of_entity = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.count_distinct("context").alias("contexts"))
+    of_entity = held.groupBy("entity").agg(F.sum("rows").alias("n_entity"), F.count_distinct("context").alias("contexts"))
     several = stored(of_entity.where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts"), "shared-entities")
     return held.join(sized_broadcast(several), "entity")
 
@@ -150,8 +178,8 @@ def disclosures(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text:
     texts = docs.select(identity(docs[doc_id], docs[text]).alias("identity"), docs[text].alias("body"))
     texts = texts.join(sized_broadcast(held.select("identity").distinct()), "identity", "left_semi")
     texts = texts.select("identity", words_of(F.col("body")).alias("words")).dropDuplicates(["identity"])
-    together = held.join(texts, "identity").select("entity", "n_entity", "context", F.explode("words").alias("word"))
-    together = together.groupBy("entity", "n_entity", "word", "context").agg(F.count(F.lit(1)).alias("n"))
+    together = held.join(texts, "identity").select("entity", "n_entity", "context", "rows", F.explode("words").alias("word"))
+    together = together.groupBy("entity", "n_entity", "word", "context").agg(F.sum("rows").alias("n"))
     together = together.groupBy("entity", "n_entity", "word").agg(F.count(F.lit(1)).alias("contexts"), F.sum("n").alias("n_both"))
     suspects = stored(together.where(F.col("contexts") >= MIN_CONTEXTS), "suspects")
     wanted = sized_broadcast(stored(suspects.select("word").distinct(), "suspected-words"))

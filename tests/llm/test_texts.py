@@ -150,6 +150,7 @@ def test_clean_prose_is_kept_and_furniture_is_not(make_docs):
 CONTACTS = [
     "write to ann@x.example.com or b.c+d@y-z.org.", "a@b.c%d@e.f g@h i@j.k.l.", "host 10.0.0.255 and 10.0.0.256 and 1.2.3.4.5.6.7.8",
     "card 4111 1111 1111 1111 or 4111-1111-1111-1112", "call +1 (555) 010-9999 now, +49 30 123456, +12", "+4111111111111111", "0" * 5000 + " 1",
+    "4111 1111\x011111 1111 and +1 555\x01010 9999\x02", "x@y.example, " * 1100,
 ]
 
 
@@ -174,10 +175,13 @@ def test_personal_data_equals_plain_search(make_docs):
     assert {r["doc_id"]: r["base_sha256"] for r in rows} == expected
 
 
-def test_words_that_give_an_entity_away_are_removed(make_docs):
+@pytest.mark.parametrize("copies", [0, 5])
+def test_words_that_give_an_entity_away_are_removed(make_docs, copies):
     shared = [f"Note {w}: the captain Zebulon writes from zeb@ship.example.com about {w} weather." for w in "calm rough warm cold".split()]
     others = [f"the captain writes about {w} weather from home, and nobody minds." for w in "calm rough warm cold dry wet".split()] * 5
-    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(make_docs(shared + others)).collect()}
+    rows = make_docs(shared + others)
+    rows = rows.union(rows.where("doc_id < 4").crossJoin(rows.sparkSession.range(copies)).drop("id"))
+    clean = {r["doc_id"]: r["text"] for r in personal_data.without_personal_data(rows).collect()}
     assert all("Zebulon" not in clean[i] and "[email]" in clean[i] and "captain" in clean[i] for i in range(4))
     assert all(clean[i] == text for i, text in enumerate(shared + others) if i >= 4)
 
