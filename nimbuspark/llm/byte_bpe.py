@@ -33,7 +33,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbuspark.llm.common import unused_name
+from nimbuspark.llm.common import limit_text_batches, unused_name
 
 # --- classes and symbols ------------------------------------------------------
 
@@ -282,6 +282,7 @@ def default_ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of each text in place of the text."""
+    limit_text_batches(docs.sparkSession)
     path = ranks_path or default_ranks()
     new = unused_name(docs, "_ids")
     others = [docs[c] for c in docs.columns if c not in (text, ids)]

@@ -5,12 +5,24 @@ from __future__ import annotations
 import string
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nimbuspark.session import checkpoint_root, join_path
 
 
+#: Texts handed to Python at a time; Spark's own default of 10,000 is meant for short rows.
+TEXTS_AT_A_TIME = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Hand fewer rows to Python at a time in this session, so that the memory
+    of its workers stays small with long texts.  A lower setting stays."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= TEXTS_AT_A_TIME:
+        spark.conf.set(BATCH_SETTING, TEXTS_AT_A_TIME)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

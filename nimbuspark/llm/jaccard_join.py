@@ -39,7 +39,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbuspark.llm.common import identity, stored
+from nimbuspark.llm.common import identity, limit_text_batches, stored
 from nimbuspark.llm.components import connected_components
 from nimbuspark.llm.simhash import merge
 from nimbuspark.operators.lookups import sized_broadcast
@@ -322,6 +322,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, doc_id
                       tile_grams: int = 1_000_000) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` (size of its set) and
     ``component_id``, the smallest id reachable by links, its own included."""
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(docs[doc_id].alias("doc_id"), identity(docs[doc_id], docs[text]).alias("own"), docs[text].alias("text"))
     marked = texts.select("doc_id", "own", described(F.col("text"), words, percent).alias("set")).select("doc_id", "own", "set.*")
     marked = stored(marked, "ngram-sets")

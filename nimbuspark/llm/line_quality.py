@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbuspark.llm.common import unused_name
+from nimbuspark.llm.common import limit_text_batches, unused_name
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -105,11 +105,13 @@ def judged(text: Column) -> Column:
 def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, counts, verdict, share of word
     characters lost and the text without its failing lines."""
+    limit_text_batches(docs.sparkSession)
     return docs.select(docs[doc_id].alias("doc_id"), judged(docs[text]).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def cleaned_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes, without its failing lines."""
+    limit_text_batches(docs.sparkSession)
     verdict = unused_name(docs, "_verdict")
     passed = docs.withColumn(verdict, judged(docs[text])).where(F.col(verdict)["kept"])
     return passed.withColumn(text, F.col(verdict)["clean_text"]).drop(verdict)

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nimbuspark.llm.common import identity, keep_identified, stored
+from nimbuspark.llm.common import identity, keep_identified, limit_text_batches, stored
 from nimbuspark.llm.components import connected_components
 
 SEED = 42
@@ -204,6 +204,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     """One row per input row: ``doc_id``, ``fingerprint`` (signed),
     ``component_id`` (the smallest id reachable, its own included) and
     ``stays``, the identity of the one document that represents the component."""
+    limit_text_batches(docs.sparkSession)
     marked = stored(docs.select(docs[doc_id].alias("doc_id"), identity(docs[doc_id], docs[text]).alias("own"),
                                 fingerprints(docs[text], shingle_words).alias("fingerprint")), "fingerprints")
     first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "own"))).alias("first"), F.min("own").alias("any")
