@@ -104,11 +104,11 @@ REPORT_SQL = {
 
 def _figures_sql(name: str, sql: str, keys: list[str]) -> str:
     listed = ", ".join(k if k in keys else f"CAST(NULL AS {kind}) AS {k}" for k, kind in REPORT_KEYS.items())
-    rest = f"COLUMNS(* EXCLUDE ({', '.join(keys)}))" if keys else "COLUMNS(*)"
+    rest = f"* EXCLUDE ({', '.join(keys)})" if keys else "*"
     return f"""
-SELECT '{name}' AS report, {listed}, metric, value FROM (
-  UNPIVOT (SELECT {"".join(k + ", " for k in keys)}CAST({rest} AS DOUBLE) FROM ({sql}))
-  INCLUDE NULLS ON COLUMNS({"* EXCLUDE (" + ", ".join(keys) + ")" if keys else "*"}) INTO NAME metric VALUE value)
+SELECT '{name}' AS report, {listed}, metric, value
+FROM (SELECT {"".join(k + ", " for k in keys)}CAST(COLUMNS({rest}) AS DOUBLE) FROM ({sql}))
+UNPIVOT INCLUDE NULLS (value FOR metric IN (COLUMNS({rest})))
 """
 
 
