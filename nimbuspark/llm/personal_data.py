@@ -215,7 +215,8 @@ def occurrences(docs: DataFrame, telling: DataFrame, doc_id: str = "doc_id", tex
         return F.transform(matches, lambda m: F.struct(
             m["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), m["end"].alias("end"), F.lit(removed).alias("removed")))
 
-    texts = texts.join(sized_broadcast(written), "identity").dropDuplicates(["identity"])
+    # Rows hold all such words of a text, so their number says little about their size: left to a shuffle.
+    texts = texts.join(written, "identity").dropDuplicates(["identity"])
     placed = with_matches(texts, "body", {"to_remove": any_of("removed"), "to_generalise": any_of("generalised")})
     return placed.select("identity", F.concat(spans("to_remove", True), spans("to_generalise", False)).alias("added"))
 

@@ -2,10 +2,11 @@
 
 Words and word beginnings (insults are inflected) get log-odds: how much more
 often they occur in toxic documents than in others, smoothed by a Dirichlet
-prior that follows their frequency in both.  Only those clearly above the noise
-keep their odds; every other word has one slightly negative score.  A linear scan then finds every maximal
-passage, a stretch whose scores add up to more than those of any stretch
-around it.
+prior that follows their frequency in both.  Positive odds count only when they
+are clearly above the noise.  Ordinary words have odds of their own too, always
+negative, so that a passage ends within a few sentences of its last insult.  A
+linear scan then finds every maximal passage, a stretch whose scores add up to
+more than those of any stretch around it.
 
 Long texts reach high sums by chance.  The largest sum S in n words of
 ordinary text follows an extreme-value law: sums of at least S are expected
@@ -31,13 +32,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nimbuspark.llm.common import stored
+
 #: Labelled documents that a model is fitted on; bounds what the driver holds.
 TRAINING_DOCS = 20_000
-#: Weight of the prior against the documents, and what a word needs to have odds of its own.
+#: Weight of the prior against the documents, and what a word needs to count as toxic.
 PRIOR = 0.2
 MIN_Z, MIN_TOXIC_DOCS = 3.0, 4
-#: Score of a word without odds: keeps passages apart.
-ORDINARY = -0.01
+#: Largest score of an ordinary word, also that of words met in fewer documents than given here.
+ORDINARY, MIN_ORDINARY_DOCS = -0.05, 5
 #: Lengths of the word beginnings that may have odds.
 BEGINNINGS = range(4, 9)
 #: Documents with at least this score are called toxic.
@@ -53,7 +56,8 @@ def pieces(word: str) -> list[str]:
 
 
 class WordScores(dict):
-    """Scores of words seen so far: the best odds among their pieces, or 0."""
+    """Scores of words seen so far: the best odds among their pieces if one is
+    toxic, else the word's own."""
 
     LIMIT = 500_000
 
@@ -64,13 +68,14 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= self.LIMIT:
             self.clear()
-        score = self[word] = max((self.odds.get(piece, 0.0) for piece in pieces(word)), default=0.0)
+        best = max(self.odds.get(piece, ORDINARY) for piece in pieces(word))
+        score = self[word] = best if best > 0 else self.odds.get(word, ORDINARY)
         return score
 
 
 @dataclass
 class Model:
-    #: Log-odds of telling words and beginnings.
+    #: Log-odds: positive for toxic words and beginnings, negative for ordinary words.
     odds: dict[str, float] = field(default_factory=dict)
     #: K of the extreme-value law.
     chance: float = 1.0
@@ -79,46 +84,52 @@ class Model:
 
 
 def maximal_passages(scores: list[float], gaps: list[float]) -> list[tuple[int, int, float]]:
-    """All maximal passages over telling words: first word, last word, sum.
+    """All maximal passages over toxic words: first word, last word, sum.
 
     ``gaps[i]`` is what the ordinary words before word i add.  Each candidate
-    remembers the sum of everything before it and up to its end; a new one
-    joins the nearest earlier one that began lower, if that makes it larger.
+    remembers the sum of everything before it and up to its end, and the
+    nearest earlier candidate that began lower.  A new one joins that one if
+    this makes it larger.  Those between began higher and are passed over, so
+    the time stays linear.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, (score, gap) in enumerate(zip(scores, gaps)):
         total += gap
         first, before = i, total
         total += score
-        skipped = []
-        while found:
-            if found[-1][2] < before:
-                if found[-1][3] >= total:
+        earlier = len(found) - 1
+        while earlier >= 0:
+            its_first, _, its_before, its_total, lower = found[earlier]
+            if its_before < before:
+                if its_total >= total:
                     break
-                first, _, before, _ = found.pop()
-                skipped = []
-            else:
-                skipped.append(found.pop())
-        found += reversed(skipped)
-        found.append((first, i, before, total))
-    return [(first, last, end - begin) for first, last, begin, end in found]
+                first, before = its_first, its_before
+                del found[earlier:]
+            earlier = lower
+        found.append((first, i, before, total, earlier))
+    return [(first, last, end - begin) for first, last, begin, end, _ in found]
 
 
 def passages(text: str | None, scores: WordScores) -> tuple[int, list[tuple[int, int, float]]]:
     """Number of words, and start, end and sum of every maximal passage."""
-    words = WORD.findall(text) if text else []
-    values = [scores[word.lower()] for word in words]
-    hits = [i for i, value in enumerate(values) if value]
+    values = [scores[word.lower()] for word in WORD.findall(text)] if text else []
+    hits, gaps, gap = [], [], 0.0
+    for i, value in enumerate(values):
+        if value > 0:
+            hits.append(i)
+            gaps.append(gap)
+            gap = 0.0
+        else:
+            gap += value
     if not hits:
-        return len(words), []
-    gaps = [ORDINARY * (i - before - 1) for before, i in zip([-1, *hits], hits)]
+        return len(values), []
     found = maximal_passages([values[i] for i in hits], gaps)
     ends, wanted = {}, {hits[k] for first, last, _ in found for k in (first, last)}
     for i, match in enumerate(WORD.finditer(text)):
         if i in wanted:
             ends[i] = match.span()
-    return len(words), [(ends[hits[first]][0], ends[hits[last]][1], total) for first, last, total in found]
+    return len(values), [(ends[hits[first]][0], ends[hits[last]][1], total) for first, last, total in found]
 
 
 def surprising(text: str | None, scores: WordScores, chance: float) -> list[tuple[int, int, float]]:
@@ -151,7 +162,7 @@ def contents(texts: pd.Series) -> pd.DataFrame:
 
 
 def word_odds(sample: DataFrame) -> dict[str, float]:
-    """Log-odds of telling words and beginnings.  Near copies count once."""
+    """Log-odds of toxic words and beginnings, and of ordinary words.  Near copies count once."""
     found = sample.select("toxic", F.pandas_udf(contents, "family long, pieces array<string>")("text").alias("c"))
     found = found.select("toxic", "c.*").dropDuplicates(["family", "toxic"])
     sizes = {row["toxic"]: row["count"] for row in found.groupBy("toxic").count().collect()}
@@ -165,7 +176,8 @@ def word_odds(sample: DataFrame) -> dict[str, float]:
     weight = PRIOR * (n_bad + n_good)
     odds = F.log(bad / (n_bad + weight)) - F.log(good / (n_good + weight))
     clear = (odds / F.sqrt(1 / bad + 1 / good) >= MIN_Z) & (F.col("bad") >= MIN_TOXIC_DOCS)
-    return {row["piece"]: row["odds"] for row in counts.where(clear).select("piece", odds.alias("odds")).collect()}
+    ordinary = (odds < ORDINARY) & (F.col("bad") + F.col("good") >= MIN_ORDINARY_DOCS) & ~F.endswith("piece", F.lit("-"))
+    return {row["piece"]: row["odds"] for row in counts.where(clear | ordinary).select("piece", odds.alias("odds")).collect()}
 
 
 def logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -184,7 +196,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     Three quarters of the sample teach the words, the rest the calibration.
     """
-    sample = labelled_sample(docs, labels, doc_id, text)
+    sample = stored(labelled_sample(docs, labels, doc_id, text), "labelled-sample")
     model = Model(word_odds(sample.where("part > 0")))
     scores = WordScores(model.odds)
 

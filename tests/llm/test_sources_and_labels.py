@@ -104,3 +104,20 @@ def test_maximal_passages_equal_the_definition():
         scores = [x for pair in zip(gaps, hits) for x in pair]
         expected = [((a - 1) // 2, (b - 1) // 2, pytest.approx(total)) for a, b, total in best_first(scores)]
         assert toxicity.maximal_passages(hits, gaps) == expected
+
+
+def test_insults_far_apart_are_two_passages_and_close_ones_are_one(spark, make_docs):
+    texts, labels = toxic_corpus(900, seed=5)
+    model = toxicity.fit(make_docs(texts), spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    calm = " ".join(t for t, toxic in zip(texts, labels) if not toxic).split()[:200]
+    insults = "zonkards zonkards zonkards"  # made up, like the corpus
+    far, close = (" ".join([*calm[:50], insults, *between, insults, *calm[:50]]) for between in (calm, calm[:3]))
+    rows = toxicity.score_documents(make_docs([far, close]), model).orderBy("doc_id").collect()
+    found = [[text[p["start"]:p["end"]] for p in row["passages"]] for text, row in zip((far, close), rows)]
+    assert found == [[insults, insults], [" ".join([insults, *calm[:3], insults])]]
+
+
+def test_many_passages_take_linear_time():
+    n = 200_000  # comparing each with all before it would take hours
+    assert len(toxicity.maximal_passages([1.0] * n, [-2.0] * n)) == n
+    assert len(toxicity.maximal_passages([2.0] * n, [-1.0] * n)) == 1
