@@ -38,8 +38,6 @@ from nimbuspark.llm.common import identity, stored, unused_name
 from nimbuspark.operators.lookups import sized_broadcast
 
 BLOCK_DOCS = 64
-#: Documents ranked together within a source.
-SLICE_DOCS = 20_000
 #: Slots written at a time; bounds what the driver holds of the schedule.
 PORTION_SLOTS = 500_000
 #: Release times this close to the end of a slot count as equal to it.
@@ -145,9 +143,10 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
     slots = slots.toDF(in_stream, in_block, slot)
 
     # Rank the documents of a source: count them by slice of their hashed order, then number them inside slices.
+    # There are as many slices as documents in each, so neither step puts a large source into one task.
     placed = docs.withColumn(stream, stream_of(docs[source])).withColumn(
         order, F.xxhash64(identity(docs[doc_id], docs[text])))
-    slices = max(1, total // SLICE_DOCS)
+    slices = max(1, round(total ** 0.5))
     placed = placed.withColumn(slice_, F.floor((F.col(order) / 2.0 ** 64 + 0.5) * slices))
     before = Window.partitionBy("of_stream").orderBy("of_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(F.col(stream).alias("of_stream"), F.col(slice_).alias("of_slice")).agg(F.count(F.lit(1)).alias("n"))
