@@ -226,7 +226,7 @@ def counted_twice(parts: DataFrame) -> DataFrame:
     # A sequence that ends on the common path has a continuation before the border, so it is no leaf.
     ended = (F.size("first_path") == F.col("common") + 1).cast("long")
     return at.select(
-        "node", -(F.col("depth") < F.col("common")).cast("long").alias("n_children"), (-ended).alias("n_leaves"),
+        "node", (-(F.col("depth") < F.col("common")).cast("long")).alias("n_children"), (-ended).alias("n_leaves"),
         F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("saved_tokens"))
 
 
