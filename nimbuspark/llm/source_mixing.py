@@ -13,7 +13,8 @@ a clock that runs faster the less weight is left: on it, the release times and
 deadlines of a source never change.
 
 The choice of each slot depends on those before it, so the slots are dealt in
-one pass over the blocks.  It reads the sources in the order of their first
+one pass over the blocks.  Blocks hold 64 documents, or a ten-millionth of a very
+large corpus, so this pass does not grow without end.  It reads the sources in the order of their first
 deadlines and holds only those that have begun and have blocks left; the slots
 are written in portions and joined to the documents.
 
@@ -28,7 +29,7 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 from heapq import heappop, heappush
 from itertools import islice
-from math import fsum, inf
+from math import ceil, fsum, inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,6 +39,8 @@ from nimbuspark.llm.common import identity, stored, unused_name
 from nimbuspark.operators.lookups import sized_broadcast
 
 BLOCK_DOCS = 64
+#: Blocks of a corpus, beyond which they hold more documents instead.
+MOST_BLOCKS = 10_000_000
 #: Slots written at a time; bounds what the driver holds of the schedule.
 PORTION_SLOTS = 500_000
 #: Release times this close to the end of a slot count as equal to it.
@@ -96,6 +99,11 @@ def slots_in_turn(streams: Iterable[tuple[str, float, int]], total: float) -> It
         slot += 1
 
 
+def docs_per_block(total: int) -> int:
+    """Documents in a block, for a corpus of ``total`` documents."""
+    return max(BLOCK_DOCS, ceil(total / MOST_BLOCKS))
+
+
 def weighted(sizes: DataFrame, weights: dict[str, float] | None) -> DataFrame:
     """``sizes`` with the target weight of each stream.  The default grows
     slower than the sources, so that small ones are heard."""
@@ -123,13 +131,14 @@ def dealt_slots(spark: SparkSession, streams: DataFrame) -> DataFrame:
     return sized_broadcast(reduce(DataFrame.union, portions), known_rows=n_blocks)
 
 
-def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
+def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int | None = None,
               source: str = "source", doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, str]:
     """``docs`` with a struct column of ``stream``, ``block``, ``slot`` and
     ``position``, and the name of that column.
 
     ``weights`` maps sources to positive target weights; sources without one
     get the smallest.  Without it, a source weighs the square root of its size.
+    ``block_docs`` is the size of a block, by default that of ``docs_per_block``.
     Positions order the documents; they skip numbers only where a source's
     last block is not full.
     """
@@ -139,6 +148,7 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
         unused_name(docs, n) for n in ("_in_stream", "_in_block", "_slot", "_of_stream", "_of_slice"))
     sizes = stored(docs.groupBy(stream_of(docs[source]).alias("stream")).count(), "source-sizes")
     total = sizes.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    block_docs = block_docs or docs_per_block(total)
     slots = dealt_slots(docs.sparkSession, weighted(sizes, weights).withColumn("blocks", F.ceil(F.col("count") / block_docs)))
     slots = slots.toDF(in_stream, in_block, slot)
 
@@ -163,7 +173,7 @@ def scheduled(docs: DataFrame, weights: dict[str, float] | None = None, block_do
         F.col(stream).alias("stream"), block.alias("block"), F.col(slot).alias("slot"), position.alias("position")).alias(plan)), plan
 
 
-def mixing_schedule(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
+def mixing_schedule(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int | None = None,
                     source: str = "source", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``doc_id``, ``source``, ``stream``, ``block``,
     ``slot`` and ``position``."""
@@ -171,7 +181,7 @@ def mixing_schedule(docs: DataFrame, weights: dict[str, float] | None = None, bl
     return planned.select(planned[doc_id].alias("doc_id"), planned[source].alias("source"), f"{plan}.*")
 
 
-def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
+def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int | None = None,
           source: str = "source", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` in scheduled order: each partition, and each file written from
     it, is a stretch of the mixture."""

@@ -45,6 +45,11 @@ def test_small_weights_are_kept_exactly(make_docs):
         assert abs(rare - (slot + 1) * 0.0005) < 1
 
 
+def test_blocks_grow_only_for_very_large_corpora():
+    assert [source_mixing.docs_per_block(total) for total in (0, 1000, 640_000_000)] == [64, 64, 64]
+    assert source_mixing.docs_per_block(50_000_000_000) == 5000
+
+
 def test_mixing_keeps_all_rows_and_columns(make_docs):
     docs = make_docs(["x", "x", None, ""] * 5, sources=("a", None))
     mixed = source_mixing.mixed(docs)
