@@ -122,7 +122,7 @@ def leaf_blocks(html: str) -> list[tuple[str, frozenset[str], int]]:
                 if name in containers or name in PARTS:
                     return
 
-    at, n = 0, len(html)
+    at, n, last_end = 0, len(html), html.rfind(">")
     while at < n:
         tag_at = html.find("<", at)
         if tag_at < 0:
@@ -141,7 +141,7 @@ def leaf_blocks(html: str) -> list[tuple[str, frozenset[str], int]]:
             end = html.find(">", tag_at)
             at = n if end < 0 else end + 1
             continue
-        match = TAG.match(html, tag_at)
+        match = TAG.match(html, tag_at) if tag_at < last_end else None
         if not match:
             parts.append("<")
             at = tag_at + 1
