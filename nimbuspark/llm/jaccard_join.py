@@ -3,9 +3,10 @@
 A document is the set of its distinct word n-grams.  Two documents link when
 the intersection holds at least a given percentage of the union.
 
-The join itself runs over blocks of sets that may be similar.  All sets of a
-block are written in one global order of their n-grams, the most frequent in
-the block first, and stored in a trie, so sets that begin alike share a path.
+The join itself runs over blocks of sets that may be similar.  A set is written
+as its differences from what most sets of its block hold, so near copies are
+short.  All are written in one order, the most frequent difference of the block
+first, and stored in a trie, so sets that begin alike share a path.
 Every set walks down the trie with its overlap so far; a path shared by many
 sets is compared once.  A subtree is left when the overlap and what remains on
 either side cannot reach the percentage for any set below, or when all sets
@@ -13,9 +14,13 @@ below already hang together with the one that walks.
 
 Blocks come from a rule that misses no link.  Similar sets of n n-grams differ
 in at most k of them.  The range of n-gram hashes is cut into k + 1 parts, so
-on at least one part the two sets are equal.  Sets that agree on a part hang
-together, and each set goes to the one block of all sets it hangs together
-with.  Only documents that are alike over much of their length share a part, so
+on at least one part the two sets are equal.  Parts with hardly any n-grams would
+bring unrelated sets together, the more the larger the table.  So there are some
+spare parts, and a set leaves out its slight ones.  Two similar sets could agree
+on nothing else only if both have more slight parts than spare ones; such sets
+are also cut in other ways, and in the last way leave out nothing.  Sets that
+agree on a part hang together, and each set goes to the one block of all sets it
+hangs together with.  Only documents that are alike over much of their length share a part, so
 blocks are small; a common passage does not join them.  Very large blocks are
 dealt into tiles, and every two tiles are joined by a task of their own.
 
@@ -30,13 +35,15 @@ result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nimbuspark.llm.common import identity, limit_text_batches, stored
@@ -56,17 +63,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def ngram_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct n-grams of a text, A-Z in lower case."""
-    found = (text or "").encode("utf-8", "surrogatepass").lower().split()  # ASCII letters and white space only
-    if not found:
-        return np.empty(0, np.uint64)
-    digest = xxhash.xxh3_64_intdigest
-    hashes = np.fromiter(map(digest, found), np.uint64, len(found))
-    grams = np.full(max(1, len(found) - words + 1), min(words, len(found)), np.uint64)
-    for i in range(min(words, len(found))):
+def ngram_sets(texts: pd.Series, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted 64-bit hashes of the distinct n-grams of each text, A-Z in lower
+    case, one text after the other, and how many each text has."""
+    found = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]  # ASCII letters and white space only
+    # No word is empty, so a text filled up to one n-gram equals no longer one.
+    found = [f + [b""] * (words - len(f)) if 0 < len(f) < words else f for f in found]
+    count = np.array([max(0, len(f) - words + 1) for f in found], np.int64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, chain.from_iterable(found))), np.uint64)
+    grams = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
+    for i in range(words):
         grams = mixed(grams + hashes[i:i + len(grams)])
-    return np.unique(grams)
+    first = np.cumsum([0, *map(len, found)])[:-1]
+    grams = grams[np.repeat(first, count) + places(count)]
+    ends = np.cumsum(count)
+    for start, end in zip((ends - count).tolist(), ends.tolist()):
+        grams[start:end].sort()
+    of_text = np.repeat(np.arange(len(count)), count)
+    new = np.append(True, (grams[1:] != grams[:-1]) | (of_text[1:] != of_text[:-1]))[:len(grams)]
+    return grams[new], np.bincount(of_text[new], minlength=len(count))
 
 
 @lru_cache(maxsize=1000)
@@ -79,49 +94,141 @@ def size_classes(percent: int, size: int) -> list[int]:
     return [*bounds, bounds[-1] * 100 // percent + 1]
 
 
-def part_signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A hash of the set's n-grams in each part of the hash range, for the
-    parts used by its own size class and by the next."""
-    if not len(grams):
-        return np.empty(0, np.int64)
-    bounds = size_classes(percent, 1 << (len(grams) - 1).bit_length())
-    own = int(np.searchsorted(bounds, len(grams), side="right"))
-    sums = np.append(np.uint64(0), np.cumsum(mixed(grams)))
-    found = []
+#: N-grams that a part needs to tell sets apart.
+TELLING = 2
+#: Ways to cut the hash range that are tried for a set with too many parts below that.
+CUTS = 4
+
+
+@lru_cache(maxsize=100)
+def slight_share(percent: int) -> float:
+    """Share of parts with fewer than ``TELLING`` n-grams to expect in the smallest sets of a class."""
+    mean, share = (percent / 100) ** 2 * (100 + percent) / (200 - 2 * percent) if percent < 100 else 100.0, 0.0
+    for _ in range(50):
+        held = mean / (1 + share)
+        share = (1 + held) * math.exp(-held)
+    return share
+
+
+def part_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of what each set holds in the parts of the hash range, for the
+    parts used by its own size class and by the next, and the set of each hash.
+
+    Similar sets that are not equal have a hash in common."""
+    bounds = np.array(size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length()))
+    own = np.searchsorted(bounds, sizes, side="right")
+    starts = np.cumsum(sizes) - sizes
+    found, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for upper in (own, own + 1):
-        # Two sets of less than this size differ in at most so many n-grams.
-        parts = 2 * (bounds[upper] - 1) * (100 - percent) // (100 + percent) + 1
-        edges = np.searchsorted(grams, (np.arange(1, parts) * (2.0 ** 64 / parts)).astype(np.uint64))
-        ends = sums[np.concatenate(([0], edges, [len(grams)]))]
-        found.append(mixed(mixed(ends[1:] - ends[:-1] + np.uint64(upper)) + np.arange(parts, dtype=np.uint64)))
-    return np.concatenate(found).view(np.int64)
+        # Two sets of less than this size differ in at most so many n-grams; if in none, they are equal.
+        differ = 2 * (bounds[upper] - 1) * (100 - percent) // (100 + percent)
+        slight = (differ + 1) * slight_share(percent)
+        spare = (slight + 2 * np.sqrt(slight)).astype(np.int64)
+        sets = np.flatnonzero((sizes > 0) & (differ > 0))
+        for cut in range(CUTS):
+            if not len(sets):
+                break
+            parts = (differ + 1 + spare)[sets]
+            held = grams[np.repeat(starts[sets], sizes[sets]) + places(sizes[sets])]
+            mix = mixed(held + np.uint64(cut))
+            where = mix if cut else held
+            where = (where >> np.uint64(32)) * np.repeat(parts, sizes[sets]).astype(np.uint64) >> np.uint64(32)
+            where = np.repeat(np.cumsum(parts) - parts, sizes[sets]) + where.astype(np.int64)
+            order = np.argsort(where, kind="stable")
+            opens = np.flatnonzero(np.append(True, np.diff(where[order]) != 0))
+            sums = np.zeros(int(parts.sum()), np.uint64)
+            sums[where[order][opens]] = np.add.reduceat(mix[order], opens)
+            telling = np.bincount(where, minlength=len(sums)) >= TELLING
+            owner = np.repeat(np.arange(len(sets)), parts)
+            again = parts - np.bincount(owner[telling], minlength=len(sets)) > spare[sets]
+            kept = telling | again[owner] if cut == CUTS - 1 else telling
+            salt = np.repeat(upper[sets] * CUTS + cut, parts).astype(np.uint64)
+            found.append(mixed(mixed(sums + salt) + places(parts).astype(np.uint64))[kept])
+            owners.append(sets[owner[kept]])
+            sets = sets[again]
+    return np.concatenate(found).view(np.int64), np.concatenate(owners)
+
+
+#: Texts whose sets are made together.
+TOGETHER = 50
 
 
 def described(text: Column, words: int, percent: int) -> Column:
     """Size, 128-bit hash and part signatures of a text's set."""
+    def describe_some(texts: pd.Series) -> pd.DataFrame:
+        grams, sizes = ngram_sets(texts, words)
+        signatures, owners = part_signatures(grams, sizes, percent)
+        signatures = signatures[np.argsort(owners, kind="stable")]
+        return pd.DataFrame({"n": sizes, "key": [xxhash.xxh3_128_digest(s) for s in split(grams, sizes)],
+                             "signatures": split(signatures, np.bincount(owners, minlength=len(sizes)))})
+
     def describe(texts: pd.Series) -> pd.DataFrame:
-        sets = [ngram_set(t, words) for t in texts]
-        return pd.DataFrame({"n": [len(s) for s in sets], "key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                             "signatures": [part_signatures(s, percent) for s in sets]})
+        return pd.concat([describe_some(texts[i:i + TOGETHER]) for i in range(0, max(1, len(texts)), TOGETHER)], ignore_index=True)
     return F.pandas_udf(describe, "n long, key binary, signatures array<long>")(text)
 
 
+def places(count: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each of the runs whose lengths are given."""
+    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+
+
+def split(values: np.ndarray, count: np.ndarray) -> list[np.ndarray]:
+    """The runs of ``values`` whose lengths are given."""
+    ends = np.cumsum(count)
+    return [values[start:end] for start, end in zip((ends - count).tolist(), ends.tolist())]
+
+
 # --- the trie of a task's blocks ------------------------------------------------------
 
 #: N-grams on trie edges that are looked at together; bounds the memory of a search.
 LOOKED_AT = 8_000_000
 
 
+def unusual(blocks: np.ndarray, sizes: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How each set differs from what is usual in its block, as numbers of
+    n-grams, and how many each set has.
+
+    An n-gram is usual when more than half of the block's sets hold it.  A set
+    differs by the usual n-grams it lacks and by the others it holds; two sets
+    differ from each other exactly where these differences do.  One more number
+    that all sets of a block share keeps every set from being empty.
+    """
+    block = np.unique(blocks, return_inverse=True)[1]
+    of_set = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((grams, block[of_set]))
+    opens = np.append(True, (np.diff(grams[order]) != 0) | (np.diff(block[of_set][order]) != 0))
+    kind = np.empty(len(grams), np.int64)
+    kind[order] = np.cumsum(opens) - 1
+    of_kind = block[of_set][order][opens]
+    usual = 2 * np.bincount(kind) > np.bincount(block)[of_kind]
+    # A field for each set and usual n-gram of its block, set by set.
+    n_usual = np.bincount(of_kind[usual], minlength=int(block.max()) + 1)
+    first = np.cumsum(n_usual) - n_usual
+    width = n_usual[block]
+    row = np.cumsum(width) - width
+    lacks = np.ones(int(width.sum()), bool)
+    common = usual[kind]
+    lacks[row[of_set[common]] + (np.cumsum(usual) - 1)[kind[common]] - first[block[of_set[common]]]] = False
+    lacking = np.repeat(np.arange(len(sizes)), width)[lacks]
+    lacked = np.flatnonzero(usual)[first[block[lacking]] + places(width)[lacks]]
+    sets = np.concatenate((of_set[~common], lacking, np.arange(len(sizes))))
+    kinds = np.concatenate((kind[~common], lacked, len(usual) + block))
+    return kinds[np.argsort(sets, kind="stable")], np.bincount(sets)
+
+
 class SetTrie:
     """The sets of several blocks in one compacted trie, sorted by path.
 
-    ``path`` holds the n-grams of all sets in order, as ranks; a block's ranks
-    follow those of the block before.  Nodes are sorted by level, then path:
+    A set is written as its differences from what is usual in its block
+    (:func:`unusual`), so near copies have short paths.  ``path`` holds those of
+    all sets in order, as ranks; a block's ranks follow those of the block before.  Nodes are sorted by level, then path:
     node i covers the sets ``first[i]`` to ``last[i]`` (exclusive) and the
     places ``low[i]`` to ``high[i]`` of their common path.
     """
 
     def __init__(self, blocks: np.ndarray, sizes: np.ndarray, grams: np.ndarray):
+        held = sizes
+        grams, sizes = unusual(blocks, sizes, grams)
         of_set = np.repeat(np.arange(len(sizes)), sizes)
         # Rank n-grams by block, then frequency, then hash.
         order = np.lexsort((grams, blocks[of_set]))
@@ -136,7 +243,7 @@ class SetTrie:
         starts = np.concatenate(([0], np.cumsum(sizes)))
         written = ranks.astype(">u4")
         self.original = np.array(sorted(range(len(sizes)), key=lambda i: written[starts[i]:starts[i + 1]].tobytes()))
-        self.sizes = sizes[self.original]
+        self.sizes, self.held = sizes[self.original], held[self.original]
         self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
         self.path = np.concatenate([ranks[starts[i]:starts[i + 1]] for i in self.original])
         block = blocks[self.original]
@@ -190,7 +297,7 @@ class SetTrie:
         self.top_first = self.first[:top]
         self.is_set = self.n_children == 0
         self.span = np.ravel(np.column_stack((self.first, self.last)))
-        self.smallest, self.largest = self.over(np.minimum, self.sizes), self.over(np.maximum, self.sizes)
+        self.largest = self.over(np.maximum, self.sizes)
 
     def over(self, best: np.ufunc, values: np.ndarray) -> np.ndarray:
         """The least or greatest value among the sets of each node."""
@@ -200,19 +307,25 @@ class SetTrie:
         """For each set the first one that links to it, directly or through others."""
         edge = np.add.reduceat(np.bincount(self.first, self.high - self.low, len(self.sizes)), self.block_first).astype(np.int64)
         cost = np.cumsum((edge + 1)[self.block_of])
-        labels = np.arange(len(self.sizes))
+        # Sets link when what their paths share outweighs the sum of their weights.
+        weight = (100 + percent) * self.sizes - (100 - percent) * self.held
+        worth = 2 * (100 + percent)
+        # All paths share one place.  Sets that need no more hang together through the lightest of their block.
+        lightest = np.lexsort((weight, self.block_of))[self.block_first][self.block_of]
+        near = np.flatnonzero(weight + weight[lightest] <= worth)
+        labels = merge(np.arange(len(self.sizes)), near, lightest[near])
         start = 0
         while start < len(self.sizes):
             stop = max(start + 1, int(np.searchsorted(cost, (cost[start - 1] if start else 0) + LOOKED_AT, side="right")))
-            labels = self.search(np.arange(start, stop), labels, percent)
+            labels = self.search(np.arange(start, stop), labels, weight, worth)
             start = stop
         return labels
 
-    def search(self, sets: np.ndarray, labels: np.ndarray, percent: int) -> np.ndarray:
+    def search(self, sets: np.ndarray, labels: np.ndarray, weight: np.ndarray, worth: int) -> np.ndarray:
         """Links of ``sets`` with those after them in their blocks."""
         blocks = self.block_of[sets]
         ends = np.append(self.block_first[1:], len(self.sizes))
-        # For each set and rank of its block: how many of the set's n-grams come before it.
+        # For each set and rank of its block: how many places of the set's path come before it.
         width = self.n_ranks[blocks] + 1
         row = np.cumsum(width) - width
         offset = row - self.first_rank[blocks]
@@ -226,6 +339,7 @@ class SetTrie:
         who, node = np.repeat(np.arange(len(sets)), count), np.repeat(low, count) + places(count)
         overlap = np.zeros(len(who), np.int64)
         lowest, highest = self.over(np.minimum, labels), self.over(np.maximum, labels)
+        least = self.over(np.minimum, weight)
         while len(who):
             own = labels[sets[who]]
             apart = (self.last[node] > sets[who] + 1) & ~((lowest[node] == own) & (highest[node] == own))
@@ -237,11 +351,11 @@ class SetTrie:
             end = np.cumsum(length)
             overlap = overlap + hits[end] - hits[end - length]
             size = self.sizes[sets[who]]
-            # What the set has beyond the last n-gram of the edge.
+            # What the set has beyond the last place of the edge.
             final = self.path[self.starts[self.first[node]] + self.high[node] - 1]
             passed = before[offset[who] + final + 1] - before[row[who]]
             most = overlap + np.minimum(size - passed, self.largest[node] - self.high[node])
-            may = (100 + percent) * most >= percent * (size + self.smallest[node])
+            may = worth * most >= weight[sets[who]] + least[node]
             found = may & self.is_set[node] & (self.first[node] > sets[who])
             labels = merge(labels, sets[who[found]], self.first[node[found]])
             go = may & ~self.is_set[node]
@@ -251,11 +365,6 @@ class SetTrie:
         return labels
 
 
-def places(count: np.ndarray) -> np.ndarray:
-    """0, 1, ... for each of the runs whose lengths are given."""
-    return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-
-
 def links_of_blocks(frames: Iterator[pd.DataFrame], percent: int, grams_at_once: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Links between the sets of whole blocks, which arrive in order."""
     def join(frame: pd.DataFrame) -> pd.DataFrame:
@@ -284,9 +393,10 @@ def links_of_blocks(frames: Iterator[pd.DataFrame], percent: int, grams_at_once:
 
 def candidate_blocks(marked: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every set that agrees with another on a part."""
-    parts = marked.select(F.xxhash64("key").alias("node"), F.explode("signatures").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other")
-    return connected_components(parts.join(shared.select("part", "hub"), "part").where("node != hub").select("node", "hub").distinct())
+    sets = marked.where(F.size("signatures") > 0).groupBy("key").agg(F.first("signatures").alias("signatures"))
+    parts = sets.select(F.xxhash64("key").alias("node"), F.explode("signatures").alias("part"))
+    hub = F.first("node").over(Window.partitionBy("part").orderBy("node"))
+    return connected_components(parts.select("node", hub.alias("hub")).where("node != hub"))
 
 
 def similar_sets(docs: DataFrame, marked: DataFrame, words: int, percent: int, tile_grams: int) -> DataFrame:
@@ -306,7 +416,8 @@ def similar_sets(docs: DataFrame, marked: DataFrame, words: int, percent: int, t
     members = members.join(F.broadcast(large), "block", "left").select("key", "own", "block", "tiles", tile.alias("tile"))
 
     def gram_arrays(texts: pd.Series) -> pd.Series:
-        return pd.Series([ngram_set(t, words).view(np.int64) for t in texts], dtype=object)
+        sets = [s for i in range(0, len(texts), TOGETHER) for s in split(*ngram_sets(texts[i:i + TOGETHER], words))]
+        return pd.Series([s.view(np.int64) for s in sets], dtype=object)
 
     whole = docs.join(sized_broadcast(members), "own").select("key", "block", "tiles", "tile", F.pandas_udf(gram_arrays, "array<long>")("text").alias("grams"))
     other = F.explode(F.coalesce(F.sequence(F.lit(0), F.col("tiles") - 1), F.array(F.lit(None).cast("int"))))

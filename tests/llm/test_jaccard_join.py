@@ -79,3 +79,36 @@ def test_trie_links_within_blocks(monkeypatch, looked_at):
         for i, root in enumerate(plain_components([{(blocks[i], x) for x in s.tolist()} for i, s in enumerate(sets)], percent)):
             want.setdefault(root, set()).add(i)
         assert sorted(map(sorted, got.values())) == sorted(map(sorted, want.values()))
+
+
+def flat(sets):
+    return np.concatenate(sets).astype(np.uint64), np.array([len(s) for s in sets])
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_similar_sets_share_a_signature(percent):
+    r = np.random.default_rng(percent)
+    pairs = []
+    for size in [*range(2, 60), *r.integers(60, 3000, 60)]:
+        base = np.unique(r.integers(0, 2 ** 64, size, np.uint64))
+        lost = int(len(base) * (100 - percent) // 100)
+        pairs += [base, np.sort(r.permutation(base)[lost:])]
+    signatures, owners = jaccard_join.part_signatures(*flat(pairs), percent)
+    found = [set(signatures[owners == i].tolist()) for i in range(len(pairs))]
+    assert all(len(a) == len(b) or found[i] & found[i + 1] for i, (a, b) in enumerate(zip(pairs, pairs[1:])) if i % 2 == 0)
+
+
+def test_gaps_at_the_same_place_do_not_bring_sets_together():
+    r = np.random.default_rng(1)
+    sets = [np.unique(r.integers(2 ** 60, 2 ** 64, 500, np.uint64)) for _ in range(50)]
+    signatures, owners = jaccard_join.part_signatures(*flat(sets), 90)
+    assert len(np.unique(signatures)) == len(signatures) and len(np.unique(owners)) == 50
+
+
+def test_near_copies_have_short_paths():
+    r = np.random.default_rng(2)
+    base = np.arange(1000, 1400)
+    sets = [np.unique(np.append(r.permutation(base)[5:], r.integers(2000, 10 ** 9, 5))) for _ in range(100)]
+    grams, sizes = flat(sets)
+    trie = jaccard_join.SetTrie(np.zeros(100, np.int64), sizes, grams)
+    assert len(trie.path) <= 11 * 100 and len(np.unique(trie.linked_labels(90))) == 1
