@@ -144,6 +144,20 @@ def test_replayed_dedupe_batch_keeps_its_rows_once(spark, tmp_path):
     assert rows_of(stored) == rows_of(rows((1, 1), (2, 1), (3, 2), (None, None)))
 
 
+def test_dedupe_batch_writes_one_file_per_small_day(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write = upserts.append_new_rows(table, "t")
+    days = [dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2), None]
+    schema = "v int, name string, t timestamp_ntz"
+    stored = [(v if v % 5 else None, None if v % 2 else "a", day) for v in range(60) for day in days]
+    later = [(v, "b", day) for v in range(60) for day in days]
+    write(spark.createDataFrame(stored * 2, schema).repartition(6), 0)
+    write(spark.createDataFrame(stored + later * 2, schema).repartition(6), 1)  # NULLs equal each other
+    table = spark.read.parquet(table)
+    assert rows_of(table.select("v", "name", "t")) == rows_of(spark.createDataFrame([*set(stored), *later], schema))
+    assert len(table.inputFiles()) == 2 * len(days)
+
+
 @pytest.mark.parametrize("first", ["forecast_history_hour", "history_hour"])
 def test_verification_is_right_when_either_side_is_late(spark, tmp_path, first):
     src, staged, feed = data_dir("odd"), str(tmp_path / "staged"), tmp_path / "feed"
